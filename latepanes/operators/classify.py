@@ -79,28 +79,56 @@ def classify(
     )
 
 
-def accepted_records(
+def first_classified(
     typed: DataFrame,
     policy: WindowPolicy,
     order: Sequence[str] = SEQ_ORDER,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Only the accepted records, without flagging every row.
+    """The non-duplicate records, classified, without flagging every row.
 
-    An accepted record is always the first of its key, so it is enough to
-    aggregate each key's first record (map-side combined, skew-proof) and test
-    that one.  Columns: merchant_id, window bounds, event_us, arrival_us,
-    amount, and the order columns.
+    A non-duplicate record is the first of its key, so it is enough to
+    aggregate each key's first record (map-side combined, skew-proof) and
+    classify that one.  Columns: merchant_id, event_id, window bounds,
+    event_us, arrival_us, amount, confirmed, the order columns, ``extra``,
+    too_late, accepted, revision and reason.
     """
-    values = ["event_us", "arrival_us", "amount", "status", "window_start_us", "window_end_us", *order]
+    values = ["event_us", "arrival_us", "amount", "window_start_us", "window_end_us", *extra, *order]
+    base = typed.withColumn("confirmed", is_confirmed())
     if policy.deduplicate:
         keys = dedup_keys(policy)
-        values = [v for v in values if v not in keys]
-        # Fixed-width stand-in for the status so the aggregate stays hashed.
-        base = typed.withColumn("_confirmed", is_confirmed())
-        vals = [v for v in values if v != "status"] + ["_confirmed"]
-        firsts = first_records(base, keys, order, vals).withColumnRenamed("_confirmed", "confirmed")
+        vals = [v for v in values if v not in keys] + ["confirmed"]
+        firsts = first_records(base, keys, order, vals)
     else:
-        firsts = typed.withColumn("confirmed", is_confirmed())
-    return firsts.where(F.col("confirmed") & ~too_late(policy)).select(
-        "merchant_id", "window_start_us", "window_end_us", "event_us", "arrival_us", "amount", *order
+        firsts = base
+    late = too_late(policy)
+    accepted = F.col("confirmed") & ~late
+    return firsts.select(
+        "merchant_id",
+        "event_id",
+        "window_start_us",
+        "window_end_us",
+        "event_us",
+        "arrival_us",
+        "amount",
+        "confirmed",
+        *[c for c in (*extra, *order) if c not in ("merchant_id", "event_id")],
+    ).withColumns(
+        {
+            "too_late": late,
+            "accepted": accepted,
+            "revision": accepted & (F.col("arrival_us") >= F.col("window_end_us")),
+            "reason": F.when(late, F.lit(TOO_LATE))
+            .when(~F.col("confirmed"), F.lit(NOT_CONFIRMED))
+            .otherwise(F.lit(ACCEPTED)),
+        }
     )
+
+
+def accepted_records(
+    typed: DataFrame,
+    policy: WindowPolicy,
+    order: Sequence[str] = SEQ_ORDER,
+) -> DataFrame:
+    """Only the accepted records (see ``first_classified``)."""
+    return first_classified(typed, policy, order).where("accepted")
