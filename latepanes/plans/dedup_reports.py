@@ -160,7 +160,7 @@ DUPLICATE_GROUPS_SQL = _VALID_W + """
 SELECT merchant_id, event_id, count(*) AS copies, count(DISTINCT seq) AS records,
   count(DISTINCT amount) AS amounts,
   count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS statuses,
-  count(DISTINCT ws) AS windows, min(seq) AS first_seq, arg_min(status, seq) AS first_status
+  count(DISTINCT ws) AS windows, min(seq) AS first_seq, list(status ORDER BY seq)[1] AS first_status
 FROM v GROUP BY merchant_id, event_id HAVING count(*) >= 2"""
 
 SHARED_EVENT_IDS_SQL = "WITH " + valid_cte() + """
@@ -175,7 +175,7 @@ FROM classified WHERE duplicate GROUP BY merchant_id"""
 
 STATUS_UPGRADES_SQL = _VALID_W + """,
 g AS (
-  SELECT merchant_id, event_id, min(seq) AS first_seq, arg_min(status, seq) AS first_status,
+  SELECT merchant_id, event_id, min(seq) AS first_seq, list(status ORDER BY seq)[1] AS first_status,
     min(seq) FILTER (WHERE status = 'CONFIRMED') AS confirmed_seq
   FROM v GROUP BY merchant_id, event_id
 )

@@ -45,7 +45,7 @@ def _field(obj: Column, name: str) -> Column:
 
 def _string_ok(obj: Column, name: str) -> Column:
     v = _field(obj, name)
-    return v.isNull() | _vtype(v).isin("STRING", "VOID")
+    return F.coalesce(v.isNull() | _vtype(v).isin("STRING", "VOID"), F.lit(False))
 
 
 def _amount(obj: Column) -> tuple[Column, Column]:
@@ -58,7 +58,7 @@ def _amount(obj: Column) -> tuple[Column, Column]:
     digit_text = (t == "STRING") & text.rlike(r"^-?[0-9]+\z")
     missing = v.isNull() | (t == "VOID")
     value = F.when(numeric | digit_text, as_long)
-    ok = missing | ((numeric | digit_text) & as_long.isNotNull())
+    ok = F.coalesce(missing | ((numeric | digit_text) & as_long.isNotNull()), F.lit(False))
     return value, ok
 
 
@@ -71,10 +71,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     sentinel = F.sha2(line, 256)
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), sentinel, F.lit('"]')))
     obj = F.try_variant_get(F.col("_v"), "$[0]", "variant")
-    one_value = (
+    one_value = F.coalesce(
         F.col("_v").isNotNull()
         & (F.try_variant_get(F.col("_v"), "$[1]", "string") == sentinel)
-        & F.try_variant_get(F.col("_v"), "$[2]", "variant").isNull()
+        & F.try_variant_get(F.col("_v"), "$[2]", "variant").isNull(),
+        F.lit(False),
     )
     is_object = F.coalesce(_vtype(obj).startswith("OBJECT"), F.lit(False))
     strings_ok = F.lit(True)
