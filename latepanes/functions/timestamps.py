@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 # 1-6 fraction digits after the seconds, and a capital Z with nothing after.
 UTC_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?Z\z"
 
-# Parser for text that already matched UTC_TEXT_PATTERN (space turned into T).
-# The resolver is strict, so impossible dates and hours give null; 'X' reads
-# the Z as a zero offset, independent of the session time zone.
-_UTC_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]X"
+# Length of the minute-only form YYYY-MM-DDTHH:MMZ, which gets ':00' added
+# before the cast.
+_MINUTE_FORM_LENGTH = 17
 
 # Window bounds and ticks are printed like 2026-03-02T10:15:00+00:00.
 BOUND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'+00:00'"
@@ -30,12 +29,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_utc(text: Column | str) -> Column:
-    """The instant a UTC time text names, or null when the text is invalid."""
+    """The instant a UTC time text names, or null when the text is invalid.
+
+    The pattern fixes the shape; Spark's string-to-timestamp cast then checks
+    the calendar (no 30 February, hour 24 or second 60) and reads the Z as
+    UTC whatever the session time zone.
+    """
     t = _col(text)
-    return F.when(
-        t.rlike(UTC_TEXT_PATTERN),
-        F.try_to_timestamp(F.translate(t, " ", "T"), F.lit(_UTC_PARSE_FORMAT)),
-    )
+    padded = F.when(
+        F.length(t) == _MINUTE_FORM_LENGTH, F.concat(F.substring(t, 1, _MINUTE_FORM_LENGTH - 1), F.lit(":00Z"))
+    ).otherwise(t)
+    return F.when(t.rlike(UTC_TEXT_PATTERN), padded.try_cast("timestamp"))
 
 
 def epoch_micros(ts: Column | str) -> Column:

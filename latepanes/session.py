@@ -13,6 +13,7 @@ error, because a machine-local folder would be lost with its executor.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -59,3 +60,28 @@ def new_scratch_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED_KEY = "latepanes.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (stateful pandas
+    operators pickle their functions by module reference).
+
+    The package is zipped once per session into the shared scratch folder and
+    added with ``addPyFile``; a deployment that installs the package on every
+    executor can skip this by setting ``latepanes.package.shipped=true``.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import latepanes
+
+    package_dir = os.path.dirname(os.path.abspath(latepanes.__file__))
+    target = new_scratch_dir(spark, "python-package")
+    local_target = target.removeprefix("file:")
+    archive = shutil.make_archive(
+        os.path.join(local_target, "latepanes"), "zip", root_dir=os.path.dirname(package_dir), base_dir="latepanes"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")

@@ -1,0 +1,118 @@
+"""Stateful window-scoped dedup of the payment stream.
+
+The dedup key is (merchant, id, window).  Keys are hashed into a fixed number
+of buckets and the state is kept per bucket, so each micro-batch makes one
+vectorised pandas call per bucket instead of one call per key.  A bucket's
+state is the list of its live keys; a key is dropped once the watermark
+passes its ``window_end + L`` (any later record of that window is too late
+anyway), so state stays bounded by the lateness horizon.
+
+Within a micro-batch, records are taken in seq order, so the earliest record
+of a key wins even when copies differ.  Every record is emitted with its
+flags:
+
+* too_late: arrival after ``window_end + L``, judged on the record's own
+  arrival time;
+* duplicate: an earlier record of the key was seen.  With
+  ``too_late_first`` (the stream audit) only records that were not too late
+  count and too_late outranks duplicate; without it (the totals job) every
+  record uses up its id, exactly as the batch window-scoped dedup does;
+* accepted: neither, and status exactly CONFIRMED; revision: accepted and
+  arrived at or after the window end.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from latepanes.policy import WindowPolicy
+from latepanes.session import ship_package
+
+CLASSIFIED_SCHEMA = (
+    "seq long, event_id string, merchant_id string, event_time string, arrival_time string, amount long, "
+    "status string, event_us long, arrival_us long, window_start_us long, window_end_us long, "
+    "too_late boolean, duplicate boolean, accepted boolean, revision boolean, reason string"
+)
+_COLUMNS = [c.strip().split(" ")[0] for c in CLASSIFIED_SCHEMA.split(",")]
+_INPUT = _COLUMNS[:11]
+STATE_SCHEMA = "merchant_id array<string>, event_id array<string>, window_start_us array<long>"
+
+DEFAULT_BUCKETS = 256
+
+
+def _key(m: pd.Series, e: pd.Series, w: pd.Series) -> pd.Series:
+    return m.astype(str) + "\x00" + e.astype(str) + "\x00" + w.astype("int64").astype(str)
+
+
+def _flagger(window_micros: int, lateness_micros: int, too_late_first: bool):
+    def flag(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        if state.exists:
+            m, e, w = state.get
+            live = pd.DataFrame({"merchant_id": m, "event_id": e, "window_start_us": pd.Series(w, dtype="int64")})
+        else:
+            live = pd.DataFrame({"merchant_id": [], "event_id": [], "window_start_us": pd.Series([], dtype="int64")})
+        # Free keys whose window is past its horizon.
+        live = live[live["window_start_us"] + window_micros + lateness_micros >= wm_us]
+        out = None
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+            too_late = pdf["arrival_us"] > pdf["window_end_us"] + lateness_micros
+            key = _key(pdf["merchant_id"], pdf["event_id"], pdf["window_start_us"])
+            seen_before = key.isin(set(_key(live["merchant_id"], live["event_id"], live["window_start_us"])))
+            kept = ~too_late if too_late_first else pd.Series(True, index=pdf.index)
+            first_in_batch = ~key[kept].duplicated()
+            duplicate = kept & (seen_before | ~first_in_batch.reindex(pdf.index, fill_value=False))
+            confirmed = pdf["status"].eq("CONFIRMED").fillna(False)
+            accepted = ~too_late & ~duplicate & confirmed
+            out = pdf[_INPUT].copy()
+            out["too_late"] = too_late
+            out["duplicate"] = duplicate
+            out["accepted"] = accepted
+            out["revision"] = accepted & (pdf["arrival_us"] >= pdf["window_end_us"])
+            out["reason"] = "accepted"
+            out.loc[~confirmed, "reason"] = "not_confirmed"
+            if too_late_first:
+                out.loc[duplicate, "reason"] = "duplicate"
+                out.loc[too_late, "reason"] = "too_late"
+            else:
+                out.loc[too_late, "reason"] = "too_late"
+                out.loc[duplicate, "reason"] = "duplicate"
+            new = pdf.loc[kept & ~duplicate, ["merchant_id", "event_id", "window_start_us"]]
+            live = pd.concat([live, new], ignore_index=True)
+        if len(live):
+            state.update(
+                (live["merchant_id"].tolist(), live["event_id"].tolist(), [int(x) for x in live["window_start_us"]])
+            )
+            expiry_us = int(live["window_start_us"].min()) + window_micros + lateness_micros
+            state.setTimeoutTimestamp(max(expiry_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        if out is not None:
+            yield out
+
+    return flag
+
+
+def classify_stream(
+    typed: DataFrame, policy: WindowPolicy, too_late_first: bool = True, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Flag every record of a watermarked typed stream (see module doc)."""
+    ship_package(typed.sparkSession)
+    bucket = F.pmod(F.xxhash64("merchant_id", "event_id", "window_start_us"), F.lit(buckets)).alias("bucket")
+    return (
+        typed.select(*_INPUT, "arrival_ts", bucket)
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            _flagger(policy.window_micros, policy.lateness_micros, too_late_first),
+            CLASSIFIED_SCHEMA,
+            STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )

@@ -1,0 +1,162 @@
+"""Labelled accumulating panes on a stream of window-accepted records.
+
+Per merchant and window: the on-time pane is emitted when the watermark
+passes the window end (the watermark follows arrival times, so every record
+that arrived before the end has been seen); each late record is held until
+the watermark passes its arrival time, then late panes are emitted in
+arrival order (ties by seq), each with the running total.  A window's state
+is freed when the watermark passes ``window_end + L``, emitting nothing.
+
+Windows are hashed into buckets and state is kept per bucket (a table of
+open windows and a table of held late records), so each micro-batch makes
+one vectorised pandas call per bucket.
+
+Windows still open when a bounded input ends stay in state until something
+moves the watermark past them (a later record, or an end-of-input record).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from latepanes.policy import WindowPolicy
+from latepanes.session import ship_package
+
+PANE_SCHEMA = "merchant_id string, window_start_us long, window_end_us long, pane_index int, pane_timing string, total long"
+STATE_SCHEMA = (
+    "w_merchant array<string>, w_start array<long>, w_on_time array<long>, w_has_on_time array<boolean>, "
+    "w_done array<boolean>, w_running array<long>, w_index array<int>, "
+    "l_merchant array<string>, l_start array<long>, l_arrival array<long>, l_seq array<long>, l_amount array<long>"
+)
+_WIN = ["merchant_id", "window_start_us", "on_time", "has_on_time", "done", "running", "pane_index"]
+_LATE = ["merchant_id", "window_start_us", "arrival_us", "seq", "amount"]
+_OUT = ["merchant_id", "window_start_us", "window_end_us", "pane_index", "pane_timing", "total"]
+
+DEFAULT_BUCKETS = 256
+
+
+def _ints(s: pd.Series) -> list[int]:
+    return [int(x) for x in s]
+
+
+def _paner(window_micros: int, lateness_micros: int):
+    def panes(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        if state.exists:
+            s = state.get
+            wins = pd.DataFrame(dict(zip(_WIN, s[:7])))
+            late = pd.DataFrame(dict(zip(_LATE, s[7:])))
+        else:
+            wins = pd.DataFrame({c: [] for c in _WIN})
+            late = pd.DataFrame({c: [] for c in _LATE})
+        wins = wins.astype({"window_start_us": "int64", "on_time": "int64", "running": "int64", "pane_index": "int64",
+                            "has_on_time": bool, "done": bool})
+        late = late.astype({"window_start_us": "int64", "arrival_us": "int64", "seq": "int64", "amount": "int64"})
+        if not state.hasTimedOut:
+            pdf = pd.concat(list(batches), ignore_index=True)
+            pdf = pdf[pdf["accepted"].fillna(False).astype(bool)].copy()
+            pdf["amount"] = pdf["amount"].fillna(0).astype("int64")
+            on_time = pdf["arrival_us"] < pdf["window_start_us"] + window_micros
+            sums = pdf[on_time].groupby(["merchant_id", "window_start_us"], as_index=False)["amount"].sum()
+            keys = pdf[["merchant_id", "window_start_us"]].drop_duplicates()
+            wins = wins.merge(keys, on=["merchant_id", "window_start_us"], how="outer")
+            wins = wins.merge(sums, on=["merchant_id", "window_start_us"], how="left")
+            add = wins["amount"].fillna(0).astype("int64")
+            done = wins["done"].astype("boolean").fillna(False).astype(bool)
+            wins["on_time"] = wins["on_time"].fillna(0).astype("int64") + add
+            # An on-time record after the on-time pane counts from the next pane on.
+            wins["running"] = wins["running"].fillna(0).astype("int64") + np.where(done, add, 0)
+            wins["has_on_time"] = wins["has_on_time"].astype("boolean").fillna(False).astype(bool) | wins["amount"].notna()
+            wins["done"] = done
+            wins["pane_index"] = wins["pane_index"].fillna(0).astype("int64")
+            wins = wins.drop(columns="amount")
+            late = pd.concat([late, pdf.loc[~on_time, _LATE]], ignore_index=True)
+        out = []
+        # On-time panes of windows the watermark has passed.
+        closing = ~wins["done"] & (wins["window_start_us"] + window_micros <= wm_us)
+        wins.loc[closing, "running"] = wins.loc[closing, "on_time"]
+        wins.loc[closing, "done"] = True
+        emit = wins[closing & wins["has_on_time"]].copy()
+        if len(emit):
+            emit["pane_timing"] = "ON_TIME"
+            emit["total"] = emit["on_time"]
+            out.append(emit)
+            wins.loc[closing & wins["has_on_time"], "pane_index"] += 1
+        # Late panes of held records the watermark has passed, in arrival order.
+        if len(late):
+            done = wins.loc[wins["done"], ["merchant_id", "window_start_us"]]
+            ready_keys = late.merge(done, on=["merchant_id", "window_start_us"], how="left", indicator=True)["_merge"].eq("both")
+            ready = ready_keys.values & (late["arrival_us"] < wm_us).values
+            go = late[ready].sort_values(["merchant_id", "window_start_us", "arrival_us", "seq"], kind="stable")
+            late = late[~ready]
+            if len(go):
+                go = go.merge(wins[["merchant_id", "window_start_us", "running", "pane_index"]], on=["merchant_id", "window_start_us"])
+                grp = go.groupby(["merchant_id", "window_start_us"], sort=False)
+                go["total"] = go["running"] + grp["amount"].cumsum()
+                go["pane_index"] = go["pane_index"] + grp.cumcount()
+                go["pane_timing"] = "LATE"
+                out.append(go)
+                last = grp.agg(total=("total", "last"), pane_index=("pane_index", "last")).reset_index()
+                wins = wins.merge(last, on=["merchant_id", "window_start_us"], how="left")
+                has = wins["total"].notna()
+                wins.loc[has, "running"] = wins.loc[has, "total"].astype("int64")
+                wins.loc[has, "pane_index"] = wins.loc[has, "pane_index_y"].astype("int64") + 1
+                wins["pane_index"] = np.where(has, wins["pane_index"], wins["pane_index_x"]) if "pane_index_x" in wins else wins["pane_index"]
+                wins = wins.drop(columns=[c for c in ("total", "pane_index_x", "pane_index_y") if c in wins])
+        # Free windows past their horizon with nothing held.
+        held = late[["merchant_id", "window_start_us"]].drop_duplicates()
+        is_held = wins.merge(held, on=["merchant_id", "window_start_us"], how="left", indicator=True)["_merge"].eq("both").values
+        expired = wins["done"].values & ~is_held & (wins["window_start_us"] + window_micros + lateness_micros <= wm_us).values
+        wins = wins[~expired]
+        if len(wins) or len(late):
+            state.update(
+                (wins["merchant_id"].tolist(), _ints(wins["window_start_us"]), _ints(wins["on_time"]),
+                 [bool(x) for x in wins["has_on_time"]], [bool(x) for x in wins["done"]], _ints(wins["running"]),
+                 _ints(wins["pane_index"]),
+                 late["merchant_id"].tolist(), _ints(late["window_start_us"]), _ints(late["arrival_us"]),
+                 _ints(late["seq"]), _ints(late["amount"]))
+            )
+            nxt = []
+            open_w = wins[~wins["done"]]
+            if len(open_w):
+                nxt.append(int(open_w["window_start_us"].min()) + window_micros)
+            if len(late):
+                nxt.append(int(late["arrival_us"].min()) + 1)
+            closed = wins[wins["done"]]
+            if len(closed):
+                nxt.append(int(closed["window_start_us"].min()) + window_micros + lateness_micros)
+            state.setTimeoutTimestamp(max(min(nxt) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            res = pd.concat(out, ignore_index=True)
+            res["window_end_us"] = res["window_start_us"] + window_micros
+            res["pane_index"] = res["pane_index"].astype("int32")
+            yield res[_OUT]
+
+    return panes
+
+
+def pane_stream(classified: DataFrame, policy: WindowPolicy, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Panes of a watermarked stream of classified records (see module doc).
+
+    Every record is passed in and only accepted ones are counted: a filter
+    placed before the operator would be pushed below the watermark, and the
+    records it removes would then not move the watermark on.
+    """
+    ship_package(classified.sparkSession)
+    bucket = F.pmod(F.xxhash64("merchant_id", "window_start_us"), F.lit(buckets)).alias("bucket")
+    return (
+        classified.select("merchant_id", "window_start_us", "arrival_us", "seq", "amount", "accepted", "arrival_ts", bucket)
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            _paner(policy.window_micros, policy.lateness_micros), PANE_SCHEMA, STATE_SCHEMA, "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
