@@ -131,14 +131,8 @@ class PaymentStreamJob:
             rows = _totals_rows(batch)
             sink.publish(rows, batch_id)
             if append_sink:
-                rows.withColumns(
-                    {
-                        "batch_id": F.lit(batch_id).cast("long"),
-                        "pane_timing": F.when(F.col("last_arrival_us") < F.col("window_end_us"), "EARLY").otherwise("UPDATE")
-                        if "last_arrival_us" in batch.columns
-                        else F.lit("UPDATE"),
-                    }
-                ).write.mode("append").parquet(append_path)
+                # Append-only: every emission adds rows, a retried batch too.
+                rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(append_path)
 
         writer = (
             totals.writeStream.outputMode("update")
@@ -147,6 +141,34 @@ class PaymentStreamJob:
         )
         return _start(writer, available_now, self.every)
 
+    def start_early_panes(self, available_now: bool = True) -> StreamingQuery:
+        """Provisional totals of windows that have not closed yet, emitted on
+        every trigger (every ``every`` of processing time): each micro-batch
+        appends the updated totals of windows whose end lies after the latest
+        arrival seen, labelled EARLY, to the early-pane log."""
+        totals = (
+            self.accepted_stream()
+            .groupBy("merchant_id", "window_start_us", "window_end_us")
+            .agg(
+                F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"),
+                F.max("arrival_us").alias("last_arrival_us"),
+            )
+        )
+        early_path = self.path("early_panes")
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            clock = batch.agg(F.max("last_arrival_us")).first()[0]
+            if clock is None:
+                return
+            _totals_rows(batch.where(F.col("window_end_us") > F.lit(clock))).withColumns(
+                {"batch_id": F.lit(batch_id).cast("long"), "pane_timing": F.lit("EARLY")}
+            ).write.mode("overwrite").parquet(f"{early_path}/batch={batch_id}")
+
+        writer = totals.writeStream.outputMode("update").foreachBatch(write).option(
+            "checkpointLocation", self.checkpoint("early")
+        )
+        return _start(writer, available_now, self.every)
+
     def start_panes(self, available_now: bool = True) -> StreamingQuery:
         classified = (
             self.classified_stream()
@@ -173,6 +195,33 @@ class PaymentStreamJob:
     def panes(self) -> DataFrame:
         return self.spark.read.parquet(self.path("panes"))
 
+    def appended(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("append_sink"))
+
+    def early_panes(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("early_panes")).drop("batch")
+
+    def dedup_state_sizes(self, batches: int) -> DataFrame:
+        """Live dedup keys held after each micro-batch, read back from the
+        classify query's state store: they rise with new windows and fall as
+        windows pass their horizon."""
+        parts = []
+        for b in range(batches):
+            state = (
+                self.spark.read.format("statestore")
+                .option("batchId", b)
+                .load(self.checkpoint("classify"))
+            )
+            parts.append(
+                state.select(F.lit(b).cast("long").alias("batch_id"), F.size("value.groupState.merchant_id").alias("keys")).groupBy(
+                    "batch_id"
+                ).agg(F.count(F.lit(1)).alias("buckets"), F.coalesce(F.sum("keys"), F.lit(0)).cast("long").alias("live_keys"))
+            )
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
 
 def run(*queries: StreamingQuery) -> None:
     """Wait for available-now queries to finish, raising the first failure."""
