@@ -54,11 +54,12 @@ def classify(
     policy: WindowPolicy,
     order: Sequence[str] = SEQ_ORDER,
     position: str | None = None,
+    rows_upper_bound: int | None = None,
 ) -> DataFrame:
     """Every typed record with ``duplicate``, ``too_late``, ``accepted``,
     ``revision`` and ``reason`` (one output row per input row)."""
     if policy.deduplicate:
-        flagged = mark_duplicates(typed, dedup_keys(policy), order, position)
+        flagged = mark_duplicates(typed, dedup_keys(policy), order, position, rows_upper_bound=rows_upper_bound)
     else:
         flagged = typed.withColumn("duplicate", F.lit(False))
     if position and position in flagged.columns:

@@ -80,18 +80,23 @@ def mark_duplicates(
     flag: str = "duplicate",
     hot_key_rows: int = HOT_KEY_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    rows_upper_bound: int | None = None,
 ) -> DataFrame:
     """Every row of ``df`` plus a boolean ``flag``: true when an earlier row
     (by ``order``, then ``position``) has the same ``keys``.
 
     Key columns must be non-null.  ``position`` must be deterministic across
     repeated evaluation of ``df`` (see ``sources.tables.read_payments``).
+    ``rows_upper_bound`` (for example the row count of the source table)
+    skips looking for hot keys when no key can reach ``hot_key_rows``.
     """
     ranked = df.withColumn("_rank", rank_column(order, position))
     stats = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_rows"))
 
-    hot = stats.where(F.col("_rows") >= hot_key_rows).select(*keys, "_first")
-    hot_list = hot.limit(max_hot_keys + 1).collect()
+    hot_list = []
+    if rows_upper_bound is None or rows_upper_bound >= hot_key_rows:
+        hot = stats.where(F.col("_rows") >= hot_key_rows).select(*keys, "_first")
+        hot_list = hot.limit(max_hot_keys + 1).collect()
     if hot_list and len(hot_list) <= max_hot_keys:
         spark = df.sparkSession
         hot_df = F.broadcast(spark.createDataFrame(hot_list, hot.schema))

@@ -37,7 +37,9 @@ AUDIT_COLUMNS = [
 def audited_records(spark: SparkSession, data_dir: str, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every valid payment record, typed and classified (internal columns kept)."""
     raw = common.payments(spark, data_dir, with_position=True)
-    return classify(typed_records(raw, policy.window_seconds), policy, position=POSITION)
+    # The table's row count (read from Parquet footers) bounds any key's rows.
+    bound = common.payments(spark, data_dir).count()
+    return classify(typed_records(raw, policy.window_seconds), policy, position=POSITION, rows_upper_bound=bound)
 
 
 def totals_for_policy(raw: DataFrame, policy: WindowPolicy) -> DataFrame:
