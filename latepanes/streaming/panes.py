@@ -55,9 +55,10 @@ def _paner(window_micros: int, lateness_micros: int):
         else:
             wins = pd.DataFrame({c: [] for c in _WIN})
             late = pd.DataFrame({c: [] for c in _LATE})
-        wins = wins.astype({"window_start_us": "int64", "on_time": "int64", "running": "int64", "pane_index": "int64",
-                            "has_on_time": bool, "done": bool})
-        late = late.astype({"window_start_us": "int64", "arrival_us": "int64", "seq": "int64", "amount": "int64"})
+        wins = wins.astype({"merchant_id": object, "window_start_us": "int64", "on_time": "int64", "running": "int64",
+                            "pane_index": "int64", "has_on_time": bool, "done": bool})
+        late = late.astype({"merchant_id": object, "window_start_us": "int64", "arrival_us": "int64", "seq": "int64",
+                            "amount": "int64"})
         if not state.hasTimedOut:
             pdf = pd.concat(list(batches), ignore_index=True)
             pdf = pdf[pdf["accepted"].fillna(False).astype(bool)].copy()
