@@ -94,12 +94,14 @@ def first_classified(
     event_us, arrival_us, amount, confirmed, the order columns, ``extra``,
     too_late, accepted, revision and reason.
     """
-    values = ["event_us", "arrival_us", "amount", "window_start_us", "window_end_us", *extra, *order]
+    values = ["event_us", "arrival_us", "amount", "window_start_us", *extra, *order]
     base = typed.withColumn("confirmed", is_confirmed())
     if policy.deduplicate:
         keys = dedup_keys(policy)
         vals = [v for v in values if v not in keys] + ["confirmed"]
-        firsts = first_records(base, keys, order, vals)
+        firsts = first_records(base, keys, order, vals).withColumn(
+            "window_end_us", F.col("window_start_us") + F.lit(policy.window_micros)
+        )
     else:
         firsts = base
     late = too_late(policy)

@@ -6,12 +6,11 @@ has the same key"):
 * ``first_records`` keeps one row per key, the earliest.  It is a plain
   aggregation, so Spark combines map-side before the shuffle and a key that
   holds a third of the data costs no more than any other key.
-* ``mark_duplicates`` flags every row.  It aggregates the earliest rank per
-  key the same way and joins it back.  Keys with very many rows are split off
-  first and joined through a broadcast of just those keys, whose number is
-  bounded (``max_hot_keys``) and checked before broadcasting; all other keys
-  go through an ordinary shuffle join.  So no single task receives a hot
-  key's rows.
+* ``mark_duplicates`` flags every row.  Keys with very many rows are found
+  first (a count combined map-side) and flagged through a broadcast of just
+  those keys' first rank, whose number is bounded (``max_hot_keys``) and
+  checked before broadcasting, so their rows never meet in one task; all
+  other keys are ranked after one shuffle by key.
 
 The order is given by ``order`` columns (``seq`` for the payment log).  When
 two rows tie on it (a record delivered twice) a ``position`` column breaks the
@@ -22,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is "hot" from this many rows on; such keys bypass the shuffle join.
@@ -85,26 +84,31 @@ def mark_duplicates(
     """Every row of ``df`` plus a boolean ``flag``: true when an earlier row
     (by ``order``, then ``position``) has the same ``keys``.
 
+    Ordinary keys are flagged by ranking each key's rows (one shuffle by key).
+    Keys with at least ``hot_key_rows`` rows are found first by a map-side
+    combined count; if there are at most ``max_hot_keys`` of them, their first
+    rank is broadcast and their rows are flagged where they are, without a
+    shuffle.  ``rows_upper_bound`` (for example the row count of the source
+    table) skips the search when no key can be that large.
+
     Key columns must be non-null.  ``position`` must be deterministic across
     repeated evaluation of ``df`` (see ``sources.tables.read_payments``).
-    ``rows_upper_bound`` (for example the row count of the source table)
-    skips looking for hot keys when no key can reach ``hot_key_rows``.
     """
     ranked = df.withColumn("_rank", rank_column(order, position))
-    stats = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    by_key = Window.partitionBy(*keys).orderBy("_rank")
 
     hot_list = []
     if rows_upper_bound is None or rows_upper_bound >= hot_key_rows:
+        stats = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_rows"))
         hot = stats.where(F.col("_rows") >= hot_key_rows).select(*keys, "_first")
         hot_list = hot.limit(max_hot_keys + 1).collect()
     if hot_list and len(hot_list) <= max_hot_keys:
         spark = df.sparkSession
         hot_df = F.broadcast(spark.createDataFrame(hot_list, hot.schema))
-        hot_part = ranked.join(hot_df, list(keys))
-        cold_stats = stats.where(F.col("_rows") < hot_key_rows).select(*keys, "_first")
-        cold_part = ranked.join(hot_df.select(*keys), list(keys), "left_anti").join(cold_stats, list(keys))
-        joined = hot_part.unionByName(cold_part)
+        hot_part = ranked.join(hot_df, list(keys)).withColumn(flag, F.col("_rank") != F.col("_first")).drop("_first")
+        cold = ranked.join(hot_df.select(*keys), list(keys), "left_anti")
+        cold_part = cold.withColumn(flag, F.row_number().over(by_key) > 1)
+        out = hot_part.unionByName(cold_part)
     else:
-        joined = ranked.join(stats.select(*keys, "_first"), list(keys))
-
-    return joined.withColumn(flag, F.col("_rank") != F.col("_first")).drop("_rank", "_first")
+        out = ranked.withColumn(flag, F.row_number().over(by_key) > 1)
+    return out.drop("_rank")

@@ -36,13 +36,22 @@ def problem(event_us: Column | str = "event_us", arrival_us: Column | str = "arr
 
 def with_checks(raw: DataFrame) -> DataFrame:
     """Add ``event_us`` and ``arrival_us`` (epoch microseconds, null when the
-    text is invalid) and ``problem``.  Parsing happens once per column."""
-    return raw.withColumns(
-        {
-            "event_us": epoch_micros(parse_utc("event_time")),
-            "arrival_us": epoch_micros(parse_utc("arrival_time")),
-        }
-    ).withColumn("problem", problem())
+    text is invalid) and ``problem``.
+
+    The parsed times come out of a one-row generator: a filter on them then
+    stays above it instead of being rewritten onto the raw text, so each time
+    is parsed once per record rather than once in the filter and again in the
+    projection (the whole step stays in one code-generated stage).
+    """
+    parsed = F.inline(
+        F.array(
+            F.struct(
+                epoch_micros(parse_utc("event_time")).alias("event_us"),
+                epoch_micros(parse_utc("arrival_time")).alias("arrival_us"),
+            )
+        )
+    )
+    return raw.select("*", parsed).withColumn("problem", problem())
 
 
 def quarantined(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from latepanes.functions.timestamps import format_bound
 from latepanes.operators.classify import first_classified
 from latepanes.operators.totals import format_totals, window_totals
-from latepanes.operators.typed import typed_records
+from latepanes.operators.typed import typed_records, with_window
+from latepanes.operators.validate import valid_records
+from latepanes.session import new_scratch_dir
 from latepanes.plans import common
 from latepanes.plans.sql_common import bound_sql, classified_cte, valid_cte
 from latepanes.policy import DEFAULT_POLICY, WindowPolicy
@@ -64,11 +66,18 @@ def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for bad in policy_problems(policies).collect():
         log.warning("skipping policy %s: %s", bad["policy_id"], bad["problem"])
     valid = policies.where((F.col("window_seconds") > 0) & (F.col("allowed_lateness_seconds") >= 0))
-    raw = common.payments(spark, data_dir)
+    # Validate and parse the log once into a narrow table in the shared
+    # scratch folder; every policy then only windows and aggregates it.
+    narrow = valid_records(common.payments(spark, data_dir)).select(
+        "seq", "merchant_id", "event_id", "event_us", "arrival_us", "amount", "status"
+    )
+    staged = new_scratch_dir(spark, "sweep-input")
+    narrow.write.mode("overwrite").parquet(staged)
+    parsed = spark.read.parquet(staged)
     parts = []
     for row in valid.orderBy("policy_id").collect():
         policy = policy_from_row(row)
-        typed = typed_records(raw, policy.window_seconds)
+        typed = with_window(parsed, policy.window_seconds)
         accepted = first_classified(typed, policy).where("accepted")
         parts.append(
             format_totals(window_totals(accepted, policy.window_seconds)).select(
