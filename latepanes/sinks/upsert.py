@@ -8,7 +8,10 @@ Plain Parquet has no MERGE, so the sink is a log of published batches:
   batches that have a marker, so a half-written batch is never visible.
 * ``read()`` takes, per key, the row of the newest committed version (by the
   version columns), so an old batch replayed later cannot undo a newer row.
-* ``compact()`` rewrites the committed log as one snapshot of newest rows.
+* ``compact()`` writes the newest rows of the committed log as a snapshot
+  tagged with the last batch it covers; later reads combine the newest
+  snapshot with the batches committed after it, so reading stays bounded by
+  the batches since the last compaction.
 
 Every publish can also be logged in an append-only attempt log, written
 before the data, with the attempt number taken from earlier log entries of
@@ -76,6 +79,29 @@ class UpsertSink:
         rows.write.mode("overwrite").parquet(f"{self.data_path}/batch_id={batch_id}")
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self._marker_path())
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def _latest_snapshot(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(self.snapshots_path).agg(F.max("upto")).first()
+        except Exception:
+            return None
+        return None if row is None else row[0]
+
+    def compact(self) -> int | None:
+        """Write the current newest rows as a snapshot; returns the last batch
+        it covers (None when nothing is committed)."""
+        upto = self.committed_batches().agg(F.max("batch_id")).first()[0]
+        if upto is None:
+            return None
+        current = self.read()
+        current.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
+            f"{self.snapshots_path}/upto={upto}"
+        )
+        return upto
+
     def read(self) -> DataFrame:
         """Newest committed row per key."""
         try:
@@ -83,6 +109,12 @@ class UpsertSink:
         except Exception:
             return None
         committed = data.join(self.committed_batches(), "batch_id", "left_semi")
+        upto = self._latest_snapshot()
+        if upto is not None:
+            snap = self.spark.read.parquet(f"{self.snapshots_path}/upto={upto}")
+            committed = committed.where(F.col("batch_id") > F.lit(upto)).unionByName(
+                snap.select(*committed.columns)
+            )
         cols = [c for c in data.columns if c not in ("batch_id",)]
         version = F.struct(*[F.col(c) for c in self.version], *[F.col(c) for c in cols if c not in self.version])
         return (

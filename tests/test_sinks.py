@@ -54,3 +54,18 @@ def test_delivery_views(spark):
     assert append_view(d).count() == 6
     attempts = sorted((r.batch_id, r.attempt) for r in attempt_log(d).where(F.col("idempotency_key") == "m-a|" + W0).collect())
     assert attempts == [(1, 1), (1, 2), (1, 2), (2, 1), (3, 1)]
+
+
+def test_compaction_keeps_newest_rows(spark):
+    def batch(key, total):
+        return spark.createDataFrame([(key, W0, W1, total)], "merchant_id string, window_start string, window_end string, total long").withColumn(
+            "idempotency_key", idempotency_key()
+        )
+    sink = UpsertSink(spark, new_scratch_dir(spark, "sink-test"))
+    sink.publish(batch("m-a", 10), batch_id=1)
+    sink.publish(batch("m-b", 20), batch_id=2)
+    assert sink.compact() == 2
+    sink.publish(batch("m-a", 15), batch_id=3)
+    sink.publish(batch("m-b", 99), batch_id=1)  # an old batch replayed after compaction
+    got = {r.merchant_id: r.total for r in sink.read().collect()}
+    assert got == {"m-a": 15, "m-b": 20}
