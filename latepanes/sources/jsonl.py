@@ -89,7 +89,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~strings_ok, F.lit(BAD_FIELD))
         .when(~amount_ok, F.lit(BAD_AMOUNT))
     )
-    staged = one.withColumn("_v", wrapped)
+    # The parsed value comes out of a one-row generator so that filters on
+    # the outcome stay above it: each line is parsed once, not once per use.
+    staged = one.select("*", F.inline(F.array(F.struct(wrapped.alias("_v")))))
     fields = {name: F.try_variant_get(obj, f"$.{name}", "string") for name in STRING_FIELDS}
     return staged.select(
         "file_name",
