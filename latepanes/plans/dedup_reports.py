@@ -70,10 +70,17 @@ def dedup_scope_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids seen more than once per merchant: copies, distinct records and how
-    far the copies disagree."""
+    far the copies disagree.
+
+    Repeated ids are found first with a plain count (combined map-side), and
+    the exact distinct counts, which expand each row once per counted column,
+    run only over the records of those ids.
+    """
     typed = _typed(spark, data_dir)
+    repeated = typed.groupBy(*ID_KEYS).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*ID_KEYS)
     return (
-        typed.groupBy(*ID_KEYS)
+        typed.join(repeated, ID_KEYS, "left_semi")
+        .groupBy(*ID_KEYS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("seq").alias("records"),
