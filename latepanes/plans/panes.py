@@ -19,13 +19,22 @@ from latepanes.plans import common
 from latepanes.plans.flagship import totals_window_dedup
 from latepanes.plans.sql_common import bound_sql, classified_cte
 from latepanes.policy import WINDOW_SCOPE, WindowPolicy
+from latepanes.session import new_scratch_dir
 
 PANE_POLICY = WindowPolicy(dedup_scope=WINDOW_SCOPE)
 
 
 def window_accepted(spark: SparkSession, data_dir: str, policy: WindowPolicy = PANE_POLICY) -> DataFrame:
+    """The window-accepted records, staged once as a narrow table in the
+    shared scratch folder: every pane kind reads them, and the staged table
+    also cuts the lineage back to the raw log."""
     typed = typed_records(common.payments(spark, data_dir), policy.window_seconds)
-    return first_classified(typed, policy).where("accepted")
+    accepted = first_classified(typed, policy).where("accepted").select(
+        "merchant_id", "window_start_us", "window_end_us", "arrival_us", "amount", "seq"
+    )
+    staged = new_scratch_dir(spark, "window-accepted")
+    accepted.write.mode("overwrite").parquet(staged)
+    return spark.read.parquet(staged)
 
 
 def _bounds() -> list[F.Column]:
