@@ -15,7 +15,6 @@ from latepanes.operators.totals import format_totals, window_totals
 from latepanes.operators.typed import typed_records
 from latepanes.operators.validate import quarantined
 from latepanes.plans import common
-from latepanes.plans.sql_common import totals_sql
 from latepanes.policy import DEFAULT_POLICY, WindowPolicy
 from latepanes.sources.jsonl import BLANK, MALFORMED, PARSED, malformed_lines, parse_lines, parsed_payments
 

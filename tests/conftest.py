@@ -1,14 +1,11 @@
 import os
-import sys
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from latepanes import schema  # noqa: E402
-from latepanes.sources.tables import add_row_position  # noqa: E402
+from latepanes import schema
+from latepanes.sources.tables import add_row_position
 
 BASE = datetime(2026, 7, 24, 13, 0, 0, tzinfo=timezone.utc)
 

@@ -1,4 +1,4 @@
-from conftest import at, bound, payments_df, timed_rows
+from conftest import bound, payments_df, timed_rows
 from latepanes.operators import panes
 from latepanes.operators.classify import first_classified
 from latepanes.operators.typed import typed_records

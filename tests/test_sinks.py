@@ -37,8 +37,11 @@ def test_newer_batch_wins_and_replay_does_not_undo(spark):
     assert sink.read().first().total == 30
 
 
+def t(second):
+    return datetime(2026, 7, 24, 13, 2, second)
+
+
 def test_delivery_views(spark):
-    t = lambda s: datetime(2026, 7, 24, 13, 2, s)
     rows = [
         (1, "m-a", W0, W1, 10, 0, "ON_TIME", t(1)),
         (1, "m-a", W0, W1, 11, 0, "ON_TIME", t(5)),  # retry with another total
