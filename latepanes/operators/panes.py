@@ -41,28 +41,42 @@ def on_time_panes(accepted: DataFrame) -> DataFrame:
     )
 
 
-def late_panes(accepted: DataFrame) -> DataFrame:
+def late_panes(accepted: DataFrame, bucket_micros: int = 1_000) -> DataFrame:
     """One pane per late record: merchant_id, window bounds, seq, arrival_us,
-    late_rank (1-based) and the accumulated total."""
-    late = accepted.where(F.col("arrival_us") >= F.col("window_end_us"))
-    base = on_time_panes(accepted).select(*WINDOW_KEY, F.col("total").alias("on_time_total"))
-    order = Window.partitionBy(*WINDOW_KEY).orderBy("arrival_us", "seq")
-    running = late.withColumns(
-        {
-            "late_rank": F.row_number().over(order),
-            "late_sum": F.sum(_nz(F.col("amount"))).over(
-                order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        }
+    late_rank (1-based) and the accumulated total.
+
+    The running sum is a two-level prefix sum, so a window with very many
+    late records is not ranked in one task: records are first summed per
+    arrival bucket (``bucket_micros``, combined map-side); a running sum over
+    a window's buckets gives each bucket its offset (a window has at most
+    ``L / bucket`` buckets, however many records it holds); records are then
+    ranked only within their bucket.
+    """
+    late = accepted.where(F.col("arrival_us") >= F.col("window_end_us")).withColumn(
+        "_b", F.col("arrival_us") - F.pmod(F.col("arrival_us"), F.lit(bucket_micros))
+    )
+    on_time = on_time_panes(accepted).select(*WINDOW_KEY, F.col("total").alias("_on_time"))
+    buckets = late.groupBy(*WINDOW_KEY, "_b").agg(
+        F.sum(_nz(F.col("amount"))).alias("_bsum"), F.count(F.lit(1)).alias("_bn")
     )
-    return running.join(base, WINDOW_KEY, "left").select(
+    before = Window.partitionBy(*WINDOW_KEY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.join(on_time, WINDOW_KEY, "left").select(
         *WINDOW_KEY,
-        "window_end_us",
-        "seq",
-        "arrival_us",
-        "late_rank",
-        (_nz(F.col("on_time_total")) + F.col("late_sum")).cast("long").alias("total"),
+        "_b",
+        (_nz(F.col("_on_time")) + _nz(F.sum("_bsum").over(before))).alias("_sum_before"),
+        _nz(F.sum("_bn").over(before)).alias("_n_before"),
     )
+    within = Window.partitionBy(*WINDOW_KEY, "_b").orderBy("arrival_us", "seq")
+    ranked = late.join(offsets, [*WINDOW_KEY, "_b"]).withColumns(
+        {
+            "late_rank": F.col("_n_before") + F.row_number().over(within),
+            "total": (
+                F.col("_sum_before")
+                + F.sum(_nz(F.col("amount"))).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            ).cast("long"),
+        }
+    )
+    return ranked.select(*WINDOW_KEY, "window_end_us", "seq", "arrival_us", "late_rank", "total")
 
 
 def early_panes(accepted: DataFrame, early_delay_seconds: int = 10) -> DataFrame:
@@ -85,31 +99,39 @@ def early_panes(accepted: DataFrame, early_delay_seconds: int = 10) -> DataFrame
 
 def pane_history(accepted: DataFrame, early_delay_seconds: int | None = 10) -> DataFrame:
     """All panes per merchant and window in order, numbered from 0:
-    merchant_id, window bounds, pane_index, pane_timing, total."""
-    parts = []
+    merchant_id, window bounds, pane_index, pane_timing, total.
+
+    Pane numbers are computed, not ranked over a window's panes: early panes
+    are ranked among their ticks (a few per window), the on-time pane follows
+    them, and a late pane's number is its late rank after those.
+    """
+    cols = [*WINDOW_KEY, "window_end_us", "pane_index", "pane_timing", "total"]
+    on_time = on_time_panes(accepted)
+    late = late_panes(accepted)
     if early_delay_seconds is not None:
-        parts.append(
-            early_panes(accepted, early_delay_seconds).select(
-                *WINDOW_KEY, "window_end_us", F.lit(0).alias("_phase"), F.col("tick_end_us").alias("_o1"),
-                F.lit(0).cast("long").alias("_o2"), F.lit(EARLY).alias("pane_timing"), "total",
-            )
-        )
-    parts.append(
-        on_time_panes(accepted).select(
-            *WINDOW_KEY, "window_end_us", F.lit(1).alias("_phase"), F.lit(0).cast("long").alias("_o1"),
-            F.lit(0).cast("long").alias("_o2"), F.lit(ON_TIME).alias("pane_timing"), "total",
-        )
+        early = early_panes(accepted, early_delay_seconds)
+        by_tick = Window.partitionBy(*WINDOW_KEY).orderBy("tick_end_us")
+        early = early.withColumn("pane_index", F.row_number().over(by_tick) - 1)
+        n_early = early.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("_n_early"))
+    else:
+        early = None
+        n_early = on_time.select(*WINDOW_KEY, F.lit(0).cast("long").alias("_n_early")).limit(0)
+    counts = (
+        on_time.select(*WINDOW_KEY, F.lit(1).alias("_on"))
+        .join(n_early, WINDOW_KEY, "full_outer")
+        .select(*WINDOW_KEY, _nz(F.col("_on")).alias("_on"), _nz(F.col("_n_early")).alias("_n_early"))
     )
-    parts.append(
-        late_panes(accepted).select(
-            *WINDOW_KEY, "window_end_us", F.lit(2).alias("_phase"), F.col("arrival_us").alias("_o1"),
-            F.col("seq").alias("_o2"), F.lit(LATE).alias("pane_timing"), "total",
-        )
+    on_time_part = on_time.join(counts, WINDOW_KEY).select(
+        *WINDOW_KEY, "window_end_us", F.col("_n_early").alias("pane_index"), F.lit(ON_TIME).alias("pane_timing"), "total"
     )
-    panes = parts[0]
-    for p in parts[1:]:
-        panes = panes.unionByName(p)
-    order = Window.partitionBy(*WINDOW_KEY).orderBy("_phase", "_o1", "_o2")
-    return panes.withColumn("pane_index", (F.row_number().over(order) - 1).cast("int")).drop(
-        "_phase", "_o1", "_o2"
+    late_part = late.join(counts, WINDOW_KEY, "left").select(
+        *WINDOW_KEY,
+        "window_end_us",
+        (_nz(F.col("_n_early")) + _nz(F.col("_on")) + F.col("late_rank") - 1).alias("pane_index"),
+        F.lit(LATE).alias("pane_timing"),
+        "total",
     )
+    panes = on_time_part.unionByName(late_part)
+    if early is not None:
+        panes = early.select(*WINDOW_KEY, "window_end_us", "pane_index", F.lit(EARLY).alias("pane_timing"), "total").unionByName(panes)
+    return panes.select(*cols).withColumn("pane_index", F.col("pane_index").cast("int"))

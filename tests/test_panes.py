@@ -1,5 +1,6 @@
 from conftest import bound, payments_df, timed_rows
 from latepanes.operators import panes
+from latepanes.operators import panes as panes_mod
 from latepanes.operators.classify import first_classified
 from latepanes.operators.typed import typed_records
 from latepanes.policy import WindowPolicy
@@ -26,3 +27,16 @@ def test_early_panes_accumulate_per_tick(spark):
     assert hist[-1].total == 43
     assert all(r.window_start_us == hist[0].window_start_us for r in hist)
     assert bound(0).startswith("2026-07-24T13:00:00")
+
+
+def test_late_pane_buckets_do_not_change_results(spark):
+    rows = [(1, "a", "m", 5, 6, 10, "CONFIRMED")]
+    # Many late records, several sharing an arrival instant (ties by seq).
+    for n in range(2, 30):
+        rows.append((n, f"x{n}", "m", 10, 60 + (n % 7) * 0.0005 + (n // 7), n, "CONFIRMED"))
+    acc = _accepted(spark, rows)
+    def panes(b):
+        return sorted((r.seq, r.late_rank, r.total) for r in panes_mod.late_panes(acc, bucket_micros=b).collect())
+    assert panes(1) == panes(1_000) == panes(10**9)
+    hist = [r.total for r in panes_mod.pane_history(acc, None).orderBy("pane_index").collect()]
+    assert hist == sorted(hist) and hist[-1] == 10 + sum(range(2, 30))
