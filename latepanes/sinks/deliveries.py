@@ -53,14 +53,29 @@ def append_view(keyed_deliveries: DataFrame) -> DataFrame:
 
 def attempt_log(keyed_deliveries: DataFrame) -> DataFrame:
     """One row per delivery with its attempt number within its pane:
-    1 + deliveries of the same pane delivered strictly earlier."""
-    per_pane = Window.partitionBy(*PANE_KEY).orderBy("delivered_at")
-    return keyed_deliveries.select(
+    1 + deliveries of the same pane delivered strictly earlier.
+
+    Counted without ranking a pane's deliveries in one task: deliveries are
+    counted per (pane, time) and per (pane, second), combined map-side; a
+    running count over a pane's seconds gives each second its offset, the
+    times within one second are ranked on their own, and the attempt number
+    is joined back to the deliveries by (pane, time).
+    """
+    second = F.date_trunc("second", F.col("delivered_at"))
+    per_time = keyed_deliveries.groupBy(*PANE_KEY, "delivered_at").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_s", second
+    )
+    per_second = per_time.groupBy(*PANE_KEY, "_s").agg(F.sum("_n").alias("_sn"))
+    before_second = Window.partitionBy(*PANE_KEY).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_second.withColumn("_offset", F.coalesce(F.sum("_sn").over(before_second), F.lit(0)))
+    before_time = Window.partitionBy(*PANE_KEY, "_s").orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
+    attempts = per_time.join(offsets, [*PANE_KEY, "_s"]).select(
         *PANE_KEY,
-        "total",
         "delivered_at",
-        F.rank().over(per_pane).cast("int").alias("attempt"),
-        F.lit(UPSERT).alias("operation"),
+        (F.col("_offset") + F.coalesce(F.sum("_n").over(before_time), F.lit(0)) + 1).cast("int").alias("attempt"),
+    )
+    return keyed_deliveries.join(attempts, [*PANE_KEY, "delivered_at"]).select(
+        *PANE_KEY, "total", "delivered_at", "attempt", F.lit(UPSERT).alias("operation")
     )
 
 
