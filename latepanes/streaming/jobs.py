@@ -99,14 +99,22 @@ class PaymentStreamJob:
         )
         return _start(writer, available_now, self.every)
 
-    def classified_stream(self) -> DataFrame:
-        # All files an upstream micro-batch wrote are read together: they
-        # cover the same stretch of the log, so splitting them would let the
-        # watermark run ahead of rows still to come.
-        return self.spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(self.path("classified"))
-
-    def accepted_stream(self) -> DataFrame:
-        return self.classified_stream().where("accepted").withColumn("arrival_ts", F.timestamp_micros("arrival_us"))
+    def classified_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        # By default all landed classified files are read together: the files
+        # of one upstream micro-batch cover the same stretch of the log, so
+        # splitting them would let a watermark run ahead of rows still to
+        # come.  Queries without a watermark may read fewer files per batch.
+        reader = self.spark.readStream.schema(CLASSIFIED_SCHEMA)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.path("classified"))
+
+    def accepted_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return (
+            self.classified_stream(files_per_batch)
+            .where("accepted")
+            .withColumn("arrival_ts", F.timestamp_micros("arrival_us"))
+        )
 
     def sink(self) -> UpsertSink:
         return UpsertSink(self.spark, self.path("totals_sink"))
@@ -146,8 +154,11 @@ class PaymentStreamJob:
         every trigger (every ``every`` of processing time): each micro-batch
         appends the updated totals of windows whose end lies after the latest
         arrival seen, labelled EARLY, to the early-pane log."""
+        # No watermark here, so the classified files can be taken about one
+        # upstream micro-batch (one file per shuffle partition) at a time.
+        per_batch = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         totals = (
-            self.accepted_stream()
+            self.accepted_stream(per_batch)
             .groupBy("merchant_id", "window_start_us", "window_end_us")
             .agg(
                 F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"),
