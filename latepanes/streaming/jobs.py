@@ -32,14 +32,11 @@ from latepanes.sinks.upsert import UpsertSink
 from latepanes.streaming.dedup import CLASSIFIED_SCHEMA, classify_stream
 from latepanes.streaming.panes import pane_stream
 from latepanes.streaming.source import DEFAULT_SLACK_SECONDS, payment_stream, quarantine_stream, typed_stream
+from latepanes.streaming.triggers import default_state_partitions, start_query
 
 STREAM_POLICY = WindowPolicy(dedup_scope=WINDOW_SCOPE)
 
 
-def _start(writer, available_now: bool, every: str):
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
-
-
 def _totals_rows(batch: DataFrame) -> DataFrame:
     return batch.select(
         idempotency_key("merchant_id", format_bound("window_start_us")).alias("idempotency_key"),
@@ -61,6 +58,7 @@ class PaymentStreamJob:
         slack_seconds: int = DEFAULT_SLACK_SECONDS,
         every: str = "10 seconds",
         too_late_first: bool = False,
+        state_partitions: int | None = None,
     ) -> None:
         if policy.dedup_scope != WINDOW_SCOPE:
             raise ValueError("the stream keeps dedup state per merchant and window")
@@ -70,6 +68,7 @@ class PaymentStreamJob:
         self.slack = slack_seconds
         self.every = every
         self.too_late_first = too_late_first
+        self.partitions = state_partitions or default_state_partitions(spark)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -88,7 +87,7 @@ class PaymentStreamJob:
             .option("checkpointLocation", self.checkpoint("classify"))
             .outputMode("append")
         )
-        return _start(writer, available_now, self.every)
+        return start_query(writer, available_now, self.every, self.spark, self.partitions)
 
     def start_quarantine(self, landing_dir: str, available_now: bool = True) -> StreamingQuery:
         writer = (
@@ -97,7 +96,7 @@ class PaymentStreamJob:
             .option("path", self.path("quarantine"))
             .option("checkpointLocation", self.checkpoint("quarantine"))
         )
-        return _start(writer, available_now, self.every)
+        return start_query(writer, available_now, self.every, self.spark, self.partitions)
 
     def classified_stream(self, files_per_batch: int | None = None) -> DataFrame:
         # By default all landed classified files are read together: the files
@@ -147,7 +146,7 @@ class PaymentStreamJob:
             .foreachBatch(write)
             .option("checkpointLocation", self.checkpoint("totals"))
         )
-        return _start(writer, available_now, self.every)
+        return start_query(writer, available_now, self.every, self.spark, self.partitions)
 
     def start_early_panes(self, available_now: bool = True) -> StreamingQuery:
         """Provisional totals of windows that have not closed yet, emitted on
@@ -156,7 +155,7 @@ class PaymentStreamJob:
         arrival seen, labelled EARLY, to the early-pane log."""
         # No watermark here, so the classified files can be taken about one
         # upstream micro-batch (one file per shuffle partition) at a time.
-        per_batch = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        per_batch = self.partitions
         totals = (
             self.accepted_stream(per_batch)
             .groupBy("merchant_id", "window_start_us", "window_end_us")
@@ -178,7 +177,7 @@ class PaymentStreamJob:
         writer = totals.writeStream.outputMode("update").foreachBatch(write).option(
             "checkpointLocation", self.checkpoint("early")
         )
-        return _start(writer, available_now, self.every)
+        return start_query(writer, available_now, self.every, self.spark, self.partitions)
 
     def start_panes(self, available_now: bool = True) -> StreamingQuery:
         classified = (
@@ -193,7 +192,7 @@ class PaymentStreamJob:
             .option("checkpointLocation", self.checkpoint("panes"))
             .outputMode("append")
         )
-        return _start(writer, available_now, self.every)
+        return start_query(writer, available_now, self.every, self.spark, self.partitions)
 
     # -- results ---------------------------------------------------------------
 
@@ -259,7 +258,7 @@ def start_plain_totals(
         .foreachBatch(lambda batch, batch_id: sink.publish(_totals_rows(batch), batch_id))
         .option("checkpointLocation", f"{root}/_checkpoints/plain")
     )
-    return _start(writer, available_now, "10 seconds")
+    return start_query(writer, available_now, "10 seconds", spark, default_state_partitions(spark))
 
 
 def start_watermark_totals(
@@ -290,4 +289,4 @@ def start_watermark_totals(
         .foreachBatch(lambda batch, batch_id: sink.publish(_totals_rows(batch), batch_id))
         .option("checkpointLocation", f"{root}/_checkpoints/watermark")
     )
-    return _start(writer, available_now, "10 seconds")
+    return start_query(writer, available_now, "10 seconds", spark, default_state_partitions(spark))
