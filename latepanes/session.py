@@ -48,40 +48,38 @@ def scratch_root(spark: SparkSession) -> str:
                 "for checkpoints and intermediate tables"
             )
         root = tempfile.mkdtemp(prefix="latepanes-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under the scratch root (not created)."""
-    path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, unique folder path under the scratch root; Spark's writers create it."""
+    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED_KEY = "latepanes.package.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (stateful pandas
-    operators pickle their functions by module reference).
+    """Make this package importable in Python workers, whose functions are
+    pickled by module reference.
 
-    The package is zipped once per session into the shared scratch folder and
-    added with ``addPyFile``; a deployment that installs the package on every
-    executor can skip this by setting ``latepanes.package.shipped=true``.
+    The package is zipped once per session and handed to ``addPyFile``, which
+    serves it from the submitting process to every executor.  A deployment that
+    installs the package on every executor can skip this by setting
+    ``latepanes.package.shipped=true``.
     """
     if spark.conf.get(_SHIPPED_KEY, "false") == "true":
         return
     import latepanes
 
     package_dir = os.path.dirname(os.path.abspath(latepanes.__file__))
-    target = new_scratch_dir(spark, "python-package")
-    local_target = target.removeprefix("file:")
     archive = shutil.make_archive(
-        os.path.join(local_target, "latepanes"), "zip", root_dir=os.path.dirname(package_dir), base_dir="latepanes"
+        os.path.join(tempfile.mkdtemp(prefix="latepanes-package-"), "latepanes"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir="latepanes",
     )
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, "true")
