@@ -66,30 +66,28 @@ def preceding(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([tokens[-1:], tokens[:-1]])
 
 
-def gram_counts(docs: DataFrame, orders: tuple[int, ...]) -> DataFrame:
-    """(words, gram, n) for the n-grams of ``docs`` of 1 or 2 words, summed
-    within each task first."""
+def gram_counts(docs: DataFrame, words: int) -> DataFrame:
+    """(gram, n) for the n-grams of ``docs`` of 1 or 2 words, summed within each
+    task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def summed() -> Iterator[pa.RecordBatch]:
+        def summed() -> pa.RecordBatch:
             tokens = np.concatenate(held) if held else np.zeros(0, np.uint64)
-            for words in orders:
-                gram, n = np.unique(tokens if words == 1 else pairs(tokens, preceding(tokens)), return_counts=True)
-                order = pa.array(np.full(len(gram), words, np.int8))
-                yield pa.RecordBatch.from_arrays([order, pa.array(gram.view(np.int64)), pa.array(n)], ["words", "gram", "n"])
+            gram, n = np.unique(tokens if words == 1 else pairs(tokens, preceding(tokens)), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
         for batch in batches:
             for tokens in hashed_texts(batch.column(0)):
                 held.append(tokens)
                 size += len(tokens)
                 if size >= TOKENS_AT_ONCE:
-                    yield from summed()
+                    yield summed()
                     held, size = [], 0
-        yield from summed()
+        yield summed()
 
-    return docs.select("text").mapInArrow(count, "words byte, gram long, n long")
+    return docs.select("text").mapInArrow(count, "gram long, n long")
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
@@ -109,7 +107,7 @@ def bit_positions(grams: np.ndarray, level: np.ndarray | int, turn: int) -> np.n
     return (mixed >> np.uint64(20)) & np.uint64(8 * SEGMENT_BYTES - 1)
 
 
-def build_filter(counts: DataFrame, segments: int, least_count: int) -> np.ndarray:
+def build_filter(words: DataFrame, pairs: DataFrame, segments: int, least_count: int) -> np.ndarray:
     """The filter over pairs seen ``least_count`` times or more, and over words
     seen half as often.
 
@@ -132,12 +130,13 @@ def build_filter(counts: DataFrame, segments: int, least_count: int) -> np.ndarr
         packed = [np.packbits(bits, bitorder="little").tobytes() for bits in filled.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(filled), pa.int64()), pa.array(packed, pa.binary())], ["segment", "bits"])
 
-    dealt = counts.withColumn("segment", F.pmod("gram", F.lit(segments))).repartition("segment")
-    grams = dealt.groupBy("segment", "words", "gram").agg(F.sum("n").alias("n")).where(F.col("n") * 2 >= least_count * F.col("words"))
-    grams = grams.select("segment", "gram", "n")
+    dealt = lambda counts: counts.withColumn("segment", F.pmod("gram", F.lit(segments))).repartition("segment")
+    known_pairs = dealt(pairs).groupBy("segment", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    known_words = dealt(words.where(F.col("n") * 2 >= least_count)).select("segment", "gram", "n")
     result = np.zeros((segments, SEGMENT_BYTES), np.uint8)
-    for row in grams.mapInArrow(fill, "segment long, bits binary").toLocalIterator():
-        result[row.segment] = np.frombuffer(row.bits, np.uint8)
+    for grams in (known_pairs, known_words):
+        for row in grams.mapInArrow(fill, "segment long, bits binary").collect():
+            result[row.segment] |= np.frombuffer(row.bits, np.uint8)
     return result.ravel()
 
 
@@ -192,7 +191,7 @@ def learn_model(docs: DataFrame) -> tuple[Model, DataFrame]:
     corpora so large that the size limit binds, what was seen fewer times than
     in proportion to the corpus: a limited model keeps its best-known n-grams.
     """
-    words = stored(gram_counts(docs, (1,)).groupBy("gram").agg(F.sum("n").alias("n")))
+    words = stored(gram_counts(docs, 1).groupBy("gram").agg(F.sum("n").alias("n")))
     # Groups of about equal counts, to choose how many are frequent.
     group = F.floor(4 * F.log2("n")).alias("group")
     sizes = words.groupBy(group).agg(F.count("*").alias("words"), F.sum("n").alias("tokens"), F.min("n").alias("least")).collect()
@@ -208,7 +207,7 @@ def learn_model(docs: DataFrame) -> tuple[Model, DataFrame]:
     order = np.argsort(gram)
     size = min(MAX_FILTER_BYTES, max(SEGMENT_BYTES, total // 2))
     least_count = max(2, total // (2 * MAX_FILTER_BYTES))
-    bits = build_filter(gram_counts(docs, (1, 2)), -(-size // SEGMENT_BYTES), least_count)
+    bits = build_filter(words, gram_counts(docs, 2), -(-size // SEGMENT_BYTES), least_count)
     return Model(bits, gram[order], frequent["n"].to_numpy()[order], total, distinct), words
 
 
