@@ -22,9 +22,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents below the quality threshold, learned from ``labels`` of
-    the documents that are still there."""
-    ranking = pairwise_quality.learn_ranking(docs, table(spark, data_dir, "labels"))
+    """Drop documents below the quality threshold.  It is learned from labels of
+    all raw documents, as few poor ones are left here to learn from."""
+    ranking = pairwise_quality.learn_ranking(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
     return pairwise_quality.keep_preferred(docs, ranking)
 
 

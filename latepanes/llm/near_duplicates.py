@@ -149,8 +149,10 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> Da
             mask &= ~(0xFF << 8 * byte)
         signed = mask - (1 << 64) if mask >> 63 else mask
         keys.append(F.struct(F.lit(number).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(signed)).alias("kept")))
+    # Each row becomes many, so they are dealt to all tasks however few they are.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = (
-        fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+        fingerprints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*keys)).alias("key"))
         .groupBy("key")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)

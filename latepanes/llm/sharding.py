@@ -22,6 +22,8 @@ from latepanes.llm.common import running_total, stored, table
 
 SHARDS = 24
 MAX_ROUNDS = 12
+#: While links gather, a shard may hold one document in this many beyond its quota.
+SLACK = 8
 #: Bytes that a stored document takes besides its text.
 DOCUMENT_OVERHEAD = 8
 
@@ -30,30 +32,58 @@ def by_shard(values: list[int], shard: str) -> Column:
     return F.array(*map(F.lit, values))[F.col(shard)]
 
 
+def room_by_shard(cells: DataFrame, quotas: list[int]) -> list[int]:
+    """What each shard can still take; below 0 if it holds too much."""
+    used = {row.shard: row.used for row in cells.groupBy("shard").agg(F.sum("n").alias("used")).collect()}
+    return [quota - used.get(shard, 0) for shard, quota in enumerate(quotas)]
+
+
+def after_moves(cells: DataFrame, moves: DataFrame) -> DataFrame:
+    """``cells`` after ``moves`` (link, shard, to, moved)."""
+    changes = moves.select("link", "shard", (-F.col("moved")).alias("n")).union(moves.select("link", "to", "moved"))
+    return stored(cells.union(changes).groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0"))
+
+
 def gather_links(cells: DataFrame, quotas: list[int], rounds: int = MAX_ROUNDS) -> DataFrame:
     """Move documents between shards until no neighbour attracts one.
 
     ``cells`` (link, shard, n) counts the documents of each link in each shard.
-    In a round, each link chooses its fullest shard that has room, and its
-    documents in less full ones ask to go there.  A shard accepts as many as
-    its quota allows, in an order drawn by hashing.
+    In a round, each link chooses its fullest shard, after the first round one
+    with room, and its documents in less full ones ask to go there.  A shard
+    accepts as many as its quota has room for and as ask to leave it, in an
+    order drawn by hashing.  Quotas are loose until the end, when shards above their quota pass whole links on.
     """
-    for _ in range(rounds):
-        used = {row.shard: row.used for row in cells.groupBy("shard").agg(F.sum("n").alias("used")).collect()}
-        room = [max(0, quota - used.get(shard, 0)) for shard, quota in enumerate(quotas)]
+    for turn in range(rounds):
+        room = room_by_shard(cells, [quota + -(-quota // SLACK) for quota in quotas])
+        open_to_all = F.lit(turn == 0) | (by_shard(room, "shard") > 0)
         weight = F.struct("n", F.xxhash64("link", "shard").alias("draw"), "shard")
-        target = cells.groupBy("link").agg(F.max(F.when(by_shard(room, "shard") > 0, weight)).alias("target"))
-        asking = cells.join(target, "link").where(weight < F.col("target")).select("link", "shard", "n", F.col("target.shard").alias("to"))
+        target = cells.groupBy("link").agg(F.max(F.when(open_to_all, weight)).alias("target"))
+        asking = cells.join(target, "link").where(weight < F.col("target"))
+        asking = stored(asking.select("link", "shard", "n", F.col("target.shard").alias("to")))
+        leaving = {row.shard: row.n for row in asking.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        accepted = [max(0, free + leaving.get(shard, 0)) for shard, free in enumerate(room)]
         asking = running_total(asking, ["to"], ["link", "shard"], F.col("n"), "before")
-        free = by_shard(room, "to") - F.col("before")
-        moves = stored(asking.select("link", "shard", "to", F.least("n", free).alias("moved")).where("moved > 0"))
+        moved = F.least("n", by_shard(accepted, "to") - F.col("before")).alias("moved")
+        moves = stored(asking.select("link", "shard", "to", moved).where("moved > 0"))
         if moves.isEmpty():
             break
-        changes = moves.select("link", "shard", (-F.col("moved")).alias("n")).union(moves.select("link", "to", "moved"))
-        cells = stored(cells.union(changes).groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0"))
+        cells = after_moves(cells, moves)
+    room = room_by_shard(cells, quotas)
+    if min(room) < 0:
+        excess, ends = [max(0, -free) for free in room], list(accumulate(max(0, free) for free in room))
+        passing = running_total(cells, ["shard"], ["link"], F.col("n"), "before")
+        passing = passing.withColumn("moved", F.least("n", by_shard(excess, "shard") - F.col("before"))).where("moved > 0")
+        passing = running_total(stored(passing.select("link", "shard", "moved")), [], ["link", "shard"], F.col("moved"), "at")
+        cells = after_moves(cells, stored(passing.withColumn("to", shard_at("at", ends))))
     return cells
 
 
+def shard_at(number: str, ends: list[int]) -> Column:
+    """The shard in whose stretch of numbers, up to its end, a number lies."""
+    stretches = F.array(*[F.struct(F.lit(end).alias("end"), F.lit(shard).alias("shard")) for shard, end in enumerate(ends)])
+    return F.filter(stretches, lambda one: F.col(number) < one["end"])[0]["shard"]
+
+
 def shard_rows(rows: DataFrame, order: list[str], shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot`` to ``rows``, which have a non-null ``link``.
 
@@ -85,8 +115,7 @@ def shard_rows(rows: DataFrame, order: list[str], shards: int = SHARDS) -> DataF
     fits = F.col("slot") < by_shard(quotas, "shard")
     rest = with_places.where("cells IS NULL").select(*rows.columns).union(settled.where(~fits).select(*rows.columns))
     rest = running_total(stored(rest), [], order, F.lit(1), "number")
-    free = F.array(*[F.struct(F.lit(end).alias("end"), F.lit(shard).alias("shard")) for shard, end in enumerate(ends)])
-    rest = rest.withColumn("shard", F.filter(free, lambda one: F.col("number") < one["end"])[0]["shard"])
+    rest = rest.withColumn("shard", shard_at("number", ends))
     slot = by_shard(quotas, "shard") - by_shard(ends, "shard") + F.col("number")
     columns = [*rows.columns, "shard", "slot"]
     return settled.where(fits).select(*columns).union(rest.withColumn("slot", slot).select(*columns))

@@ -41,10 +41,11 @@ def single_token_words(model_path: str) -> list[str]:
     pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
     if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
         raise ValueError(f"{model_path} has tokens with a space inside; its texts can't be counted by words")
-    if "".join(model.encode("a  b ", out_type=str)) != f"{SPACE}a{SPACE * 2}b{SPACE}":
+    if model.encode("a  b ", out_type=str) != [f"{SPACE}a", SPACE, f"{SPACE}b", SPACE]:
         raise ValueError(f"{model_path} changes white space; its texts can't be counted by words")
     words = [piece[1:] for piece in pieces if piece[0] == SPACE and piece[1:] and piece[1] != SPACE]
-    return [word for word, ids in zip(words, model.encode(words)) if len(ids) == 1]
+    # The empty word stands for a single space at the end of a text.
+    return ["", *(word for word, ids in zip(words, model.encode(words)) if len(ids) == 1)]
 
 
 def space_separated(text: bytes) -> list[str]:
