@@ -6,11 +6,11 @@ has the same key"):
 * ``first_records`` keeps one row per key, the earliest.  It is a plain
   aggregation, so Spark combines map-side before the shuffle and a key that
   holds a third of the data costs no more than any other key.
-* ``mark_duplicates`` flags every row.  Keys with very many rows are found
-  first (a count combined map-side) and flagged through a broadcast of just
-  those keys' first rank, whose number is bounded (``max_hot_keys``) and
-  checked before broadcasting, so their rows never meet in one task; all
-  other keys are ranked after one shuffle by key.
+* ``mark_duplicates`` flags every row in two steps.  Rows are first ranked
+  within their key and one of a fixed number of salts; those that are not
+  first there are duplicates.  Then the first rows of the salts are ranked by
+  key alone.  However many rows a key has, few of them meet in one task, and
+  the plan is the same for every table.
 
 The order is given by ``order`` columns (``seq`` for the payment log).  When
 two rows tie on it (a record delivered twice) a ``position`` column breaks the
@@ -24,11 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is "hot" from this many rows on; such keys bypass the shuffle join.
-HOT_KEY_ROWS = 1_000_000
-# Most hot keys broadcast at once; beyond it every key takes the shuffle join
-# (with that many keys of a million rows each, no single key dominates).
-MAX_HOT_KEYS = 50_000
+# Parts that the rows of one key are spread over.
+SALTS = 64
 
 
 def rank_column(order: Sequence[str], position: str | None = None) -> Column:
@@ -77,38 +74,18 @@ def mark_duplicates(
     order: Sequence[str],
     position: str | None = None,
     flag: str = "duplicate",
-    hot_key_rows: int = HOT_KEY_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    rows_upper_bound: int | None = None,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Every row of ``df`` plus a boolean ``flag``: true when an earlier row
     (by ``order``, then ``position``) has the same ``keys``.
 
-    Ordinary keys are flagged by ranking each key's rows (one shuffle by key).
-    Keys with at least ``hot_key_rows`` rows are found first by a map-side
-    combined count; if there are at most ``max_hot_keys`` of them, their first
-    rank is broadcast and their rows are flagged where they are, without a
-    shuffle.  ``rows_upper_bound`` (for example the row count of the source
-    table) skips the search when no key can be that large.
-
     Key columns must be non-null.  ``position`` must be deterministic across
     repeated evaluation of ``df`` (see ``sources.tables.read_payments``).
     """
     ranked = df.withColumn("_rank", rank_column(order, position))
-    by_key = Window.partitionBy(*keys).orderBy("_rank")
-
-    hot_list = []
-    if rows_upper_bound is None or rows_upper_bound >= hot_key_rows:
-        stats = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-        hot = stats.where(F.col("_rows") >= hot_key_rows).select(*keys, "_first")
-        hot_list = hot.limit(max_hot_keys + 1).collect()
-    if hot_list and len(hot_list) <= max_hot_keys:
-        spark = df.sparkSession
-        hot_df = F.broadcast(spark.createDataFrame(hot_list, hot.schema))
-        hot_part = ranked.join(hot_df, list(keys)).withColumn(flag, F.col("_rank") != F.col("_first")).drop("_first")
-        cold = ranked.join(hot_df.select(*keys), list(keys), "left_anti")
-        cold_part = cold.withColumn(flag, F.row_number().over(by_key) > 1)
-        out = hot_part.unionByName(cold_part)
-    else:
-        out = ranked.withColumn(flag, F.row_number().over(by_key) > 1)
-    return out.drop("_rank")
+    ranked = ranked.withColumn("_salt", F.pmod(F.xxhash64("_rank"), F.lit(salts)))
+    in_salt = F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy("_rank"))
+    # The first rows meet under one salt; known duplicates stay where they are.
+    ranked = ranked.withColumn("_known", in_salt > 1).withColumn("_salt", F.when(F.col("_known"), F.col("_salt")).otherwise(-1))
+    among_first = F.row_number().over(Window.partitionBy(*keys, "_salt").orderBy("_rank"))
+    return ranked.withColumn(flag, F.col("_known") | (among_first > 1)).drop("_rank", "_salt", "_known")

@@ -21,15 +21,15 @@ def _rows():
     return rows
 
 
-def test_hot_key_split_matches_plain_join(spark):
+def test_salted_ranking_matches_plain_ranking(spark):
     typed = typed_records(payments_df(spark, _rows()), 60)
     keys, order = ["merchant_id", "event_id"], ["seq"]
-    plain = mark_duplicates(typed, keys, order, POSITION, hot_key_rows=10**9)
-    split = mark_duplicates(typed, keys, order, POSITION, hot_key_rows=5)
-    capped = mark_duplicates(typed, keys, order, POSITION, hot_key_rows=2, max_hot_keys=1)
+    plain = mark_duplicates(typed, keys, order, POSITION, salts=1)
+    split = mark_duplicates(typed, keys, order, POSITION)
+    coarse = mark_duplicates(typed, keys, order, POSITION, salts=3)
     def summary(df):
         return sorted(df.groupBy("seq", "duplicate").count().collect())
-    assert summary(plain) == summary(split) == summary(capped)
+    assert summary(plain) == summary(split) == summary(coarse)
     # Exactly one original per key; everything else is a duplicate.
     originals = plain.where(~F.col("duplicate")).groupBy("merchant_id", "event_id").count()
     assert originals.where("count != 1").count() == 0
