@@ -2,10 +2,9 @@
 
 Plain Parquet has no MERGE, so the sink is a log of published batches:
 
-* ``publish(df, batch_id)`` writes the batch into its own folder
-  ``data/batch_id=<id>`` in overwrite mode, then writes a commit marker.  A
-  retried publish of the same batch replaces its own files; readers only see
-  batches that have a marker, so a half-written batch is never visible.
+* ``publish(df, batch_id)`` writes every attempt into a folder of its own and
+  then a commit marker that names the folder.  Readers follow the markers, so
+  a half-written attempt is never visible and never disturbs an earlier one.
 * ``read()`` takes, per key, the row of the newest committed version (by the
   version columns), so an old batch replayed later cannot undo a newer row.
 * ``compact()`` writes the newest rows of the committed log as a snapshot
@@ -20,12 +19,17 @@ the same batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latepanes.functions.keys import require_key_fields
+from latepanes.session import path_exists
+
+COMMITS = "batch_id long, attempt int, folder string"
+SNAPSHOTS = "upto long, folder string"
 
 
 class UpsertSink:
@@ -51,22 +55,25 @@ class UpsertSink:
     def attempts_path(self) -> str:
         return f"{self.path}/attempts"
 
-    def _marker_path(self) -> str:
-        return f"{self.path}/commits"
+    def _table(self, name: str, schema: str) -> DataFrame:
+        """A small table of the sink; empty while nothing has been written to it."""
+        path = f"{self.path}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _mark(self, name: str, schema: str, row: tuple) -> None:
+        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{self.path}/{name}")
 
     def committed_batches(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._marker_path()).select("batch_id").distinct()
-        except Exception:
-            return self.spark.createDataFrame([], "batch_id long")
+        return self._table("commits", COMMITS).select("batch_id").distinct()
+
+    def has_committed(self, batch_id: int) -> bool:
+        return not self.committed_batches().where(F.col("batch_id") == batch_id).isEmpty()
 
     def next_attempt(self, batch_id: int) -> int:
-        try:
-            log = self.spark.read.parquet(self.attempts_path)
-        except Exception:
-            return 1
-        row = log.where(F.col("_batch_id") == batch_id).agg(F.max("attempt")).first()
-        return 1 if row is None or row[0] is None else int(row[0]) + 1
+        log = self._table("attempts", "_batch_id long, attempt int")
+        return (log.where(F.col("_batch_id") == batch_id).agg(F.max("attempt")).first()[0] or 0) + 1
 
     def publish(self, df: DataFrame, batch_id: int, operation: str = "UPSERT") -> None:
         """Write one batch atomically and idempotently (see module doc)."""
@@ -76,19 +83,13 @@ class UpsertSink:
         rows.withColumns({"attempt": F.lit(attempt), "operation": F.lit(operation)}).write.mode("append").parquet(
             self.attempts_path
         )
-        rows.write.mode("overwrite").parquet(f"{self.data_path}/batch_id={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self._marker_path())
+        folder = f"batch={batch_id}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.data_path}/{folder}")
+        self._mark("commits", COMMITS, (batch_id, attempt, folder))
 
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.path}/snapshots"
-
-    def _latest_snapshot(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.snapshots_path).agg(F.max("upto")).first()
-        except Exception:
-            return None
-        return None if row is None else row[0]
+    def _newest_snapshot(self) -> tuple[int, str] | None:
+        row = self._table("snapshots", SNAPSHOTS).orderBy(F.desc("upto"), F.desc("folder")).first()
+        return (row.upto, row.folder) if row else None
 
     def compact(self) -> int | None:
         """Write the current newest rows as a snapshot; returns the last batch
@@ -96,26 +97,27 @@ class UpsertSink:
         upto = self.committed_batches().agg(F.max("batch_id")).first()[0]
         if upto is None:
             return None
-        current = self.read()
-        current.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
-            f"{self.snapshots_path}/upto={upto}"
-        )
+        folder = f"upto={upto}-{uuid.uuid4().hex}"
+        self.read().write.parquet(f"{self.data_path}/{folder}")
+        self._mark("snapshots", SNAPSHOTS, (upto, folder))
         return upto
 
-    def read(self) -> DataFrame:
-        """Newest committed row per key."""
-        try:
-            data = self.spark.read.parquet(self.data_path)
-        except Exception:
+    def read(self) -> DataFrame | None:
+        """Newest committed row per key; None while nothing is committed.
+
+        The markers after the newest snapshot are read first; compaction keeps
+        their number small.
+        """
+        snapshot = self._newest_snapshot()
+        commits = self._table("commits", COMMITS)
+        if snapshot:
+            commits = commits.where(F.col("batch_id") > snapshot[0])
+        newest = commits.groupBy("batch_id").agg(F.max_by("folder", "attempt").alias("folder")).collect()
+        folders = [row.folder for row in newest] + ([snapshot[1]] if snapshot else [])
+        if not folders:
             return None
-        committed = data.join(self.committed_batches(), "batch_id", "left_semi")
-        upto = self._latest_snapshot()
-        if upto is not None:
-            snap = self.spark.read.parquet(f"{self.snapshots_path}/upto={upto}")
-            committed = committed.where(F.col("batch_id") > F.lit(upto)).unionByName(
-                snap.select(*committed.columns)
-            )
-        cols = [c for c in data.columns if c not in ("batch_id",)]
+        committed = self.spark.read.parquet(*[f"{self.data_path}/{f}" for f in folders])
+        cols = committed.columns
         version = F.struct(*[F.col(c) for c in self.version], *[F.col(c) for c in cols if c not in self.version])
         return (
             committed.groupBy(self.key)

@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from latepanes.functions.keys import idempotency_key
@@ -72,3 +73,16 @@ def test_compaction_keeps_newest_rows(spark):
     sink.publish(batch("m-b", 99), batch_id=1)  # an old batch replayed after compaction
     got = {r.merchant_id: r.total for r in sink.read().collect()}
     assert got == {"m-a": 15, "m-b": 20}
+
+
+def test_interrupted_publish_leaves_the_first_one_readable(spark):
+    rows = [("m-a", W0, W1, 10)]
+    schema = "merchant_id string, window_start string, window_end string, total long"
+    sink = UpsertSink(spark, new_scratch_dir(spark, "sink-test"))
+    sink.publish(spark.createDataFrame(rows, schema).withColumn("idempotency_key", idempotency_key()), batch_id=1)
+    fails = spark.createDataFrame(rows, schema).withColumn("idempotency_key", idempotency_key()).withColumn(
+        "total", F.raise_error(F.lit("made up: the job dies while writing")).cast("long")
+    )
+    with pytest.raises(Exception, match="made up"):
+        sink.publish(fails, batch_id=1)
+    assert [row.total for row in sink.read().collect()] == [10]
