@@ -4,12 +4,12 @@ Each run covers the next consecutive range of ``seq``.  State lives in a
 folder:
 
 * ``seen/run=<k>/bucket=<b>``: the (merchant_id, event_id) pairs first seen
-  in run k, bucketed by key hash so a run reads only the buckets its own
-  keys fall in;
+  in run k, bucketed by key hash;
 * ``totals/day=<d>``: the stored totals, partitioned by UTC day of the
   window, with the run that last merged each day;
-* ``progress``: one row per finished run with its last ``seq``, written
-  last, so a run counts as done only once everything else is stored.
+* ``begun`` and ``progress``: one row per run with its last ``seq``, written
+  before anything else and after everything else, so a run that died is
+  finished over the same rows.
 
 A run drops rows at or below the stored last ``seq`` (rerunning a finished
 run changes nothing), classifies the rest exactly like the flagship job,
@@ -28,16 +28,15 @@ from latepanes.operators.totals import format_totals
 from latepanes.operators.typed import typed_records
 from latepanes.plans import common
 from latepanes.policy import DEFAULT_POLICY, WindowPolicy
-from latepanes.session import new_scratch_dir
+from latepanes.session import new_scratch_dir, path_exists
 
 SEEN_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+SEEN = "merchant_id string, event_id string, run int, bucket int"
+TOTALS = "merchant_id string, window_start_us long, total long, last_run int, day date"
+DELTAS = "merchant_id string, window_start_us long, delta long, day date"
+PROGRESS = "run int, last_seq long"
 
 
 class IncrementalTotals:
@@ -51,74 +50,80 @@ class IncrementalTotals:
     def _p(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def progress(self) -> DataFrame | None:
-        return self.spark.read.parquet(self._p("progress")) if _exists(self.spark, self._p("progress")) else None
+    def _table(self, name: str, schema: str) -> DataFrame:
+        """A stored table, empty while nothing has been written to it."""
+        if not path_exists(self.spark, self._p(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._p(name))
 
-    def last_seq(self) -> int | None:
-        prog = self.progress()
-        if prog is None:
-            return None
-        return prog.agg(F.max("last_seq")).first()[0]
+    def _newest(self, name: str) -> tuple[int, int | None]:
+        """The newest run in a progress table, and its last seq."""
+        row = self._table(name, PROGRESS).orderBy(F.desc("run")).first()
+        return (row.run, row.last_seq) if row else (-1, None)
 
-    def next_run(self) -> int:
-        prog = self.progress()
-        if prog is None:
-            return 0
-        return int(prog.agg(F.max("run")).first()[0]) + 1
+    def last_seq(self) -> int | None:
+        return self._newest("progress")[1]
 
     def stored_totals(self) -> DataFrame:
-        return self.spark.read.parquet(self._p("totals"))
+        return self._table("totals", TOTALS)
 
     def process(self, rows: DataFrame) -> int:
         """Process one run of raw payment rows; returns the run number, or -1
-        when every row was already processed."""
-        spark, policy = self.spark, self.policy
-        last = self.last_seq()
+        when every row was already processed.
+
+        A run that began but did not end is finished first, over exactly the
+        range of ``seq`` that it began with; rows beyond it make a run of
+        their own.
+        """
+        done, last = self._newest("progress")
+        begun, run_last = self._newest("begun")
         if last is not None:
-            rows = rows.where(F.col("seq") > F.lit(last))
+            rows = rows.where(F.col("seq") > last)
+        if begun > done:
+            self._run(rows.where(F.col("seq") <= run_last), begun, run_last)
+            return max(begun, self.process(rows.where(F.col("seq") > run_last)))
         run_last = rows.agg(F.max("seq")).first()[0]
         if run_last is None:
             return -1
-        run = self.next_run()
+        self._note("begun", done + 1, run_last)
+        self._run(rows, done + 1, run_last)
+        return done + 1
 
+    def _note(self, name: str, run: int, last_seq: int) -> None:
+        self.spark.createDataFrame([(run, int(last_seq))], PROGRESS).write.mode("append").parquet(self._p(name))
+
+    def _run(self, rows: DataFrame, run: int, run_last: int) -> None:
+        policy = self.policy
         bucket = F.pmod(F.xxhash64("merchant_id", "event_id"), F.lit(SEEN_BUCKETS)).cast("int")
         firsts = first_classified(typed_records(rows, policy.window_seconds), policy).withColumn("bucket", bucket)
-        if _exists(spark, self._p("seen")):
-            seen = spark.read.parquet(self._p("seen")).where(F.col("run") < run).select(
-                "merchant_id", "event_id", "bucket"
-            )
-            firsts = firsts.join(seen, ["merchant_id", "event_id", "bucket"], "left_anti")
-        # Store this run's new keys (a retry of the run overwrites its own folder).
+        seen = self._table("seen", SEEN).where(F.col("run") < run).drop("run")
+        firsts = firsts.join(seen, ["merchant_id", "event_id", "bucket"], "left_anti")
+        # Store this run's first records once (a retry overwrites its own
+        # folder); their keys and amounts both come from there.
+        staged = f"{self._p('staging')}/first-{run}"
+        firsts.write.mode("overwrite").parquet(staged)
+        firsts = self.spark.read.schema(firsts.schema).parquet(staged)
         firsts.select("merchant_id", "event_id", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
             f"{self._p('seen')}/run={run}"
         )
-        new_keys = spark.read.parquet(f"{self._p('seen')}/run={run}")
-        accepted = firsts.join(new_keys, ["merchant_id", "event_id", "bucket"], "left_semi").where("accepted")
+        accepted = firsts.where("accepted")
         run_totals = accepted.groupBy("merchant_id", "window_start_us").agg(
             F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("delta")
         ).withColumn("day", F.to_date(F.timestamp_micros("window_start_us")))
 
         self._merge(run_totals, run)
-        spark.createDataFrame([(run, int(run_last))], "run int, last_seq long").write.mode("append").parquet(
-            self._p("progress")
-        )
-        return run
+        self._note("progress", run, run_last)
 
     def _merge(self, run_totals: DataFrame, run: int) -> None:
         spark = self.spark
         staged_path = f"{self._p('staging')}/run={run}"
         run_totals.write.mode("overwrite").parquet(staged_path)
-        delta = spark.read.parquet(staged_path)
-        if _exists(spark, self._p("totals")):
-            stored = self.stored_totals()
-            touched = delta.select("day").distinct()
-            current = stored.join(touched, "day", "left_semi")
-            # Days this run already merged (a retried run) are left as they are.
-            done = current.where(F.col("last_run") >= run).select("day").distinct()
-            delta = delta.join(done, "day", "left_anti")
-            current = current.join(done, "day", "left_anti")
-        else:
-            current = spark.createDataFrame([], "merchant_id string, window_start_us long, total long, last_run int, day date")
+        delta = spark.read.schema(DELTAS).parquet(staged_path)
+        current = self.stored_totals().join(delta.select("day").distinct(), "day", "left_semi")
+        # Days this run already merged (a retried run) are left as they are.
+        done = current.where(F.col("last_run") >= run).select("day").distinct()
+        delta = delta.join(done, "day", "left_anti")
+        current = current.join(done, "day", "left_anti")
         merged = current.select("merchant_id", "window_start_us", "day", "total").join(
             delta.select("merchant_id", "window_start_us", "day", "delta"), ["merchant_id", "window_start_us", "day"], "full_outer"
         ).select(
@@ -133,7 +138,7 @@ class IncrementalTotals:
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            spark.read.parquet(merged_path).write.mode("overwrite").partitionBy("day").parquet(self._p("totals"))
+            spark.read.schema(merged.schema).parquet(merged_path).write.mode("overwrite").partitionBy("day").parquet(self._p("totals"))
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
