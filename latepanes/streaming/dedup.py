@@ -4,8 +4,9 @@ The dedup key is (merchant, id, window).  Keys are hashed into a fixed number
 of buckets and the state is kept per bucket, so each micro-batch makes one
 vectorised pandas call per bucket instead of one call per key.  A bucket's
 state is the list of its live keys; a key is dropped once the watermark
-passes its ``window_end + L`` (any later record of that window is too late
-anyway), so state stays bounded by the lateness horizon.
+passes its ``window_end + L``, so state stays bounded by the lateness horizon.
+The watermark only frees state: no timeout is set, so Spark passes on records
+behind it, and they are judged like all others.
 
 Within a micro-batch, records are taken in seq order, so the earliest record
 of a key wins even when copies differ.  Every record is emitted with its
@@ -46,7 +47,7 @@ DEFAULT_BUCKETS = 256
 
 
 def _key(m: pd.Series, e: pd.Series, w: pd.Series) -> pd.Series:
-    return m.astype(str) + "\x00" + e.astype(str) + "\x00" + w.astype("int64").astype(str)
+    return pd.Series(list(zip(m, e, w.astype("int64"))), index=m.index, dtype=object)
 
 
 def _flagger(window_micros: int, lateness_micros: int, too_late_first: bool):
@@ -59,42 +60,37 @@ def _flagger(window_micros: int, lateness_micros: int, too_late_first: bool):
             live = pd.DataFrame({"merchant_id": [], "event_id": [], "window_start_us": pd.Series([], dtype="int64")})
         # Free keys whose window is past its horizon.
         live = live[live["window_start_us"] + window_micros + lateness_micros >= wm_us]
-        out = None
-        if not state.hasTimedOut:
-            pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-            too_late = pdf["arrival_us"] > pdf["window_end_us"] + lateness_micros
-            key = _key(pdf["merchant_id"], pdf["event_id"], pdf["window_start_us"])
-            seen_before = key.isin(set(_key(live["merchant_id"], live["event_id"], live["window_start_us"])))
-            kept = ~too_late if too_late_first else pd.Series(True, index=pdf.index)
-            first_in_batch = ~key[kept].duplicated()
-            duplicate = kept & (seen_before | ~first_in_batch.reindex(pdf.index, fill_value=False))
-            confirmed = pdf["status"].eq("CONFIRMED").fillna(False)
-            accepted = ~too_late & ~duplicate & confirmed
-            out = pdf[_INPUT].copy()
-            out["too_late"] = too_late
-            out["duplicate"] = duplicate
-            out["accepted"] = accepted
-            out["revision"] = accepted & (pdf["arrival_us"] >= pdf["window_end_us"])
-            out["reason"] = "accepted"
-            out.loc[~confirmed, "reason"] = "not_confirmed"
-            if too_late_first:
-                out.loc[duplicate, "reason"] = "duplicate"
-                out.loc[too_late, "reason"] = "too_late"
-            else:
-                out.loc[too_late, "reason"] = "too_late"
-                out.loc[duplicate, "reason"] = "duplicate"
-            new = pdf.loc[kept & ~duplicate, ["merchant_id", "event_id", "window_start_us"]]
-            live = pd.concat([live, new], ignore_index=True)
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        too_late = pdf["arrival_us"] > pdf["window_end_us"] + lateness_micros
+        key = _key(pdf["merchant_id"], pdf["event_id"], pdf["window_start_us"])
+        seen_before = key.isin(set(_key(live["merchant_id"], live["event_id"], live["window_start_us"])))
+        kept = ~too_late if too_late_first else pd.Series(True, index=pdf.index)
+        first_in_batch = ~key[kept].duplicated()
+        duplicate = kept & (seen_before | ~first_in_batch.reindex(pdf.index, fill_value=False))
+        confirmed = pdf["status"].eq("CONFIRMED").fillna(False)
+        accepted = ~too_late & ~duplicate & confirmed
+        out = pdf[_INPUT].copy()
+        out["too_late"] = too_late
+        out["duplicate"] = duplicate
+        out["accepted"] = accepted
+        out["revision"] = accepted & (pdf["arrival_us"] >= pdf["window_end_us"])
+        out["reason"] = "accepted"
+        out.loc[~confirmed, "reason"] = "not_confirmed"
+        if too_late_first:
+            out.loc[duplicate, "reason"] = "duplicate"
+            out.loc[too_late, "reason"] = "too_late"
+        else:
+            out.loc[too_late, "reason"] = "too_late"
+            out.loc[duplicate, "reason"] = "duplicate"
+        new = pdf.loc[kept & ~duplicate, ["merchant_id", "event_id", "window_start_us"]]
+        live = pd.concat([live, new], ignore_index=True)
         if len(live):
             state.update(
                 (live["merchant_id"].tolist(), live["event_id"].tolist(), [int(x) for x in live["window_start_us"]])
             )
-            expiry_us = int(live["window_start_us"].min()) + window_micros + lateness_micros
-            state.setTimeoutTimestamp(max(expiry_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        if out is not None:
-            yield out
+        yield out
 
     return flag
 
@@ -113,6 +109,6 @@ def classify_stream(
             CLASSIFIED_SCHEMA,
             STATE_SCHEMA,
             "append",
-            GroupStateTimeout.EventTimeTimeout,
+            GroupStateTimeout.NoTimeout,
         )
     )

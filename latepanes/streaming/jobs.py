@@ -6,10 +6,9 @@ The pipeline is a chain of queries joined by Parquet tables in one folder:
   window-scoped dedup -> the classified table (every valid record with its
   flags and reason; the stream audit);
 * ``quarantine``: invalid records with their problem;
-* ``totals``: accepted records -> sum per merchant and window (Spark's
-  streaming aggregation, state evicted by a window-start watermark) -> each
-  micro-batch upserts the changed totals into the idempotent sink and logs
-  the attempt; optionally also appends them to an append-only sink;
+* ``totals``: accepted records -> sum per merchant and window -> each
+  micro-batch adds its sums to the totals in the idempotent sink and logs the
+  attempt; optionally also appends them to an append-only sink;
 * ``panes``: accepted records -> labelled on-time and late panes.
 
 Every query checkpoints its offsets and state under ``_checkpoints``, and
@@ -119,33 +118,31 @@ class PaymentStreamJob:
         return UpsertSink(self.spark, self.path("totals_sink"))
 
     def start_totals(self, available_now: bool = True, append_sink: bool = False) -> StreamingQuery:
-        p = self.policy
-        horizon = p.window_seconds + p.allowed_lateness_seconds + 2 * self.slack
-        totals = (
-            self.accepted_stream()
-            .withColumn("window_start_ts", F.timestamp_micros("window_start_us"))
-            .withWatermark("window_start_ts", f"{horizon} seconds")
-            .groupBy("merchant_id", "window_start_ts", "window_start_us", "window_end_us")
-            .agg(
-                F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"),
-                F.max("arrival_us").alias("last_arrival_us"),
-            )
-        )
+        """Add each micro-batch's accepted amounts to the totals in the sink.
+
+        The stream holds no window state and needs no watermark, so no record
+        is too late for its total.  A batch that the sink has committed is
+        complete and is not added again.
+        """
         sink = self.sink()
         append_path = self.path("append_sink")
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            rows = _totals_rows(batch)
-            sink.publish(rows, batch_id)
+            if sink.has_committed(batch_id):
+                return
+            amount = F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total")
+            rows = _totals_rows(batch.groupBy("merchant_id", "window_start_us", "window_end_us").agg(amount))
+            stored = sink.read()
+            if stored is not None:
+                before = stored.select("idempotency_key", F.col("total").alias("before"))
+                total = F.col("total") + F.coalesce("before", F.lit(0))
+                rows = rows.join(before, "idempotency_key", "left").withColumn("total", total).drop("before")
             if append_sink:
                 # Append-only: every emission adds rows, a retried batch too.
                 rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(append_path)
+            sink.publish(rows, batch_id)
 
-        writer = (
-            totals.writeStream.outputMode("update")
-            .foreachBatch(write)
-            .option("checkpointLocation", self.checkpoint("totals"))
-        )
+        writer = self.accepted_stream().writeStream.foreachBatch(write).option("checkpointLocation", self.checkpoint("totals"))
         return start_query(writer, available_now, self.every, self.spark, self.partitions)
 
     def start_early_panes(self, available_now: bool = True) -> StreamingQuery:

@@ -86,3 +86,23 @@ def test_retried_micro_batch_publishes_once(spark):
     assert sink.read().count() == 1
     assert sorted(r.attempt for r in sink.attempts().collect()) == [1, 2]
     assert os.path.isdir(sink.data_path.removeprefix("file:"))
+
+
+def test_records_behind_others_and_far_future_times_are_all_counted(spark):
+    """A record far behind the newest, and wrong times far ahead, cost no payment."""
+    batches = [
+        [(1, "a", "m", at(0), at(1), 1, "CONFIRMED"), (2, "b", "m", at(200), at(210), 2, "CONFIRMED")],
+        [(3, "c", "m", at(100), at(107), 4, "CONFIRMED"), (4, "d", "m", at(205), "2100-01-01T00:00:00Z", 8, "CONFIRMED")],
+        [(5, "e", "m", "2100-01-01T00:00:00Z", at(220), 16, "CONFIRMED"), (6, "a", "m", at(0), at(2), 1, "CONFIRMED")],
+        [(7, "f", "m", at(215), at(221), 32, "CONFIRMED"), (8, "b", "m", at(200), at(211), 2, "CONFIRMED")],
+    ]
+    root = _root(spark)
+    job = jobs.PaymentStreamJob(spark, root)
+    for batch in batches:
+        _land(spark, batch, f"{root}/landing")
+        jobs.run(job.start_classify(f"{root}/landing"))
+        jobs.run(job.start_totals())
+    rows = [row for batch in batches for row in batch]
+    whole = totals_for_policy(payments_df(spark, rows), POLICY)
+    assert {(r.window_start, r.total) for r in job.totals().collect()} == {(r.window_start, r.total) for r in whole.collect()}
+    assert job.classified().count() == len(rows)
