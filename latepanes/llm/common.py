@@ -45,6 +45,8 @@ def running_total(df: DataFrame, within: list[str], order: list[str], value: Col
     """
     buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets))).withColumn("_value", value)
+    # Said outright, as rows that are dealt by group already would stay so.
+    dealt = dealt.repartition(*within, "_bucket")
     earlier = (Window.unboundedPreceding, -1)
     zero = F.lit(0)
     starts = (
