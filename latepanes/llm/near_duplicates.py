@@ -152,7 +152,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> Da
     # Each row becomes many, so they are dealt to all tasks however few they are.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = (
-        fingerprints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+        fingerprints.repartition(tasks, F.xxhash64("fingerprint")).select("fingerprint", F.explode(F.array(*keys)).alias("key"))
         .groupBy("key")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
