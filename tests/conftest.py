@@ -49,7 +49,7 @@ def payments_df(spark, rows):
     return add_row_position(spark.createDataFrame(rows, schema.PAYMENTS))
 
 
-# The reference's nine sample payments (seconds after 13:00 UTC).
+# Nine sample payments (seconds after 13:00 UTC).
 NINE = [
     (1, "p-001", "m-azul", 5, 6, 120000, "CONFIRMED"),
     (2, "p-002", "m-verde", 18, 20, 80000, "CONFIRMED"),

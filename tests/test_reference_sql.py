@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from latepanes.plans import audit_reports, dedup_reports, flagship, lateness_reports, panes, sink_jobs, totals_paths
+from latepanes.plans import audit_reports, dedup_reports, flagship, lateness_reports, panes, sink_jobs, skew_reports, totals_paths
 
 CASES = [
     (flagship, "payment_totals"), (flagship, "event_audit"), (flagship, "audit_summary"),
@@ -24,7 +24,7 @@ CASES = [
     (lateness_reports, "revision_impact"),
     (audit_reports, "rejected_events"), (audit_reports, "window_reason_counts"),
     (audit_reports, "merchant_reason_counts"), (audit_reports, "hourly_audit_counts"),
-    (audit_reports, "merchant_daily_totals"), (audit_reports, "status_profile"),
+    (audit_reports, "merchant_daily_totals"), (audit_reports, "status_profile"), (skew_reports, "hot_key_profile"),
     (audit_reports, "merchant_id_variants"), (audit_reports, "path_reconciliation"),
     (panes, "panes_on_time"), (panes, "panes_late"), (panes, "panes_early"), (panes, "pane_history"),
     (sink_jobs, "sink_upsert"), (sink_jobs, "sink_append"), (sink_jobs, "sink_attempt_log"),
