@@ -113,25 +113,27 @@ FURTHER_RULES: tuple[Rule, ...] = (full_of_symbols, shouting, repeated_lines, od
 def by_rejections_per_cost(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
     """The rules in the order in which they reject most per second of work.
 
-    A rule's cost includes the counts it needs.  With no rows, the order stays.
+    They are measured on the first rows that a task reads; only as many tasks
+    run as it takes to find some.  A rule's cost includes the counts it needs.
+    With no rows, the order stays.
     """
     ship_package(docs.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = list(utf8(batch.column(0)))
-            figures = []
+            texts = list(utf8(batch.column(0).slice(0, sample_rows)))
+            values = []
             for rule in rules:
                 began = time.perf_counter()
                 rejected = sum(rule(Text(text)) for text in texts)
-                figures.append((time.perf_counter() - began, rejected))
-            seconds, rejections = zip(*figures)
-            columns = [pa.array(range(len(rules)), pa.int32()), pa.array(seconds), pa.array(rejections, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["rule", "seconds", "rejected"])
-
-    sample = docs.select("text").limit(sample_rows).mapInArrow(measure, "rule int, seconds double, rejected long")
-    value = {r.rule: r.value for r in sample.groupBy("rule").agg((F.sum("rejected") / F.sum("seconds")).alias("value")).collect()}
-    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -(value.get(i) or 0)))
+                values.append(rejected / (time.perf_counter() - began))
+            if texts:
+                columns = [pa.array(range(len(rules)), pa.int32()), pa.array(values)]
+                yield pa.RecordBatch.from_arrays(columns, ["rule", "value"])
+
+    found = docs.select("text").mapInArrow(measure, "rule int, value double").take(len(rules))
+    value = {row.rule: row.value for row in found}
+    return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -value.get(i, 0)))
 
 
 def passes(text: Text, rules: tuple[Rule, ...]) -> bool:
