@@ -24,6 +24,9 @@ SHARDS = 24
 MAX_ROUNDS = 12
 #: While links gather, a shard may hold one document in this many beyond its quota.
 SLACK = 8
+#: A link of more than one in this many documents is common.  There are fewer
+#: common links than this, so their places go to every worker.
+COMMON_LINK = 1000
 #: Bytes that a stored document takes besides its text.
 DOCUMENT_OVERHEAD = 8
 
@@ -101,8 +104,11 @@ def shard_rows(rows: DataFrame, order: list[str], shards: int = SHARDS) -> DataF
     # Documents of a link take its places shard after shard.
     until = F.sum("n").over(Window.partitionBy("link").orderBy("shard"))
     places = cells.select("link", F.struct(until.alias("until"), "shard").alias("cell"))
-    places = places.groupBy("link").agg(F.array_sort(F.collect_list("cell")).alias("cells"))
-    with_places = stored(rows.join(places, "link", "left"))
+    places = stored(places.groupBy("link").agg(F.array_sort(F.collect_list("cell")).alias("cells")))
+    common = F.element_at("cells", -1)["until"] > total // COMMON_LINK
+    of_common = rows.join(F.broadcast(places.where(common)), "link", "left")
+    others = of_common.where("cells IS NULL").drop("cells").join(places.where(~common), "link", "left")
+    with_places = stored(of_common.where("cells IS NOT NULL").unionByName(others))
     numbered = running_total(with_places.where("cells IS NOT NULL"), ["link"], order, F.lit(1), "number")
     shard = F.filter("cells", lambda cell: F.col("number") < cell["until"])[0]["shard"]
     settled = running_total(numbered.withColumn("shard", shard).drop("cells", "number"), ["shard"], order, F.lit(1), "slot")
