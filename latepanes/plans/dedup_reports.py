@@ -8,18 +8,20 @@ group of copies does not land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latepanes.functions.timestamps import format_bound
-from latepanes.operators.classify import is_confirmed
-from latepanes.operators.dedup import first_full_records
+from latepanes.functions.timestamps import floor_to_window, format_bound, micros_to_timestamp
+from latepanes.operators.classify import dedup_keys, is_confirmed, too_late
+from latepanes.operators.dedup import first_full_records, first_records
 from latepanes.operators.typed import typed_records
 from latepanes.plans import common
 from latepanes.plans.flagship import audited_records
 from latepanes.plans.sql_common import bound_sql, classified_cte, valid_cte
+from latepanes.policy import WINDOW_SCOPE, WindowPolicy
 from latepanes.schema import PAYMENT_COLUMNS
 
+STREAM_POLICY = WindowPolicy(dedup_scope=WINDOW_SCOPE)
 ID_KEYS = ["merchant_id", "event_id"]
 
 
@@ -41,6 +43,27 @@ def dedup_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return firsts.select(*PAYMENT_COLUMNS, format_bound("window_start_us").alias("window_start"))
 
 
+def dedup_state_timeline(spark: SparkSession, data_dir: str, policy: WindowPolicy = STREAM_POLICY) -> DataFrame:
+    """Per minute, the ids that enter and leave the state of stream dedup, and
+    those held at its end.
+
+    An id is held within its merchant and window from the arrival of its first
+    record until the lateness horizon.
+    """
+    typed = typed_records(common.payments(spark, data_dir), policy.window_seconds)
+    entries = first_records(typed.where(~too_late(policy)), dedup_keys(policy), ["seq"], ["arrival_us"])
+    expiry = F.col("window_start_us") + F.lit(policy.window_micros + policy.lateness_micros)
+    change = lambda at, entered: F.struct(
+        floor_to_window(at, 60).alias("at"), F.lit(entered).alias("entered"), F.lit(1 - entered).alias("expired")
+    )
+    changes = entries.select(F.inline(F.array(change(F.col("arrival_us"), 1), change(expiry, 0))))
+    per_minute = changes.groupBy("at").agg(F.sum("entered").alias("entered"), F.sum("expired").alias("expired"))
+    # One row per minute, however many payments it has.
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = F.sum(F.col("entered") - F.col("expired")).over(so_far)
+    return per_minute.select(micros_to_timestamp("at").alias("minute"), "entered", "expired", held.alias("held"))
+
+
 def dedup_scope_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that merchant-scoped dedup drops but window-scoped dedup keeps:
     ids resent into another window.
@@ -170,6 +193,19 @@ SELECT merchant_id, event_id, count(*) AS copies, count(DISTINCT seq) AS records
   count(DISTINCT ws) AS windows, min(seq) AS first_seq, list(status ORDER BY seq)[1] AS first_status
 FROM v GROUP BY merchant_id, event_id HAVING count(*) >= 2"""
 
+DEDUP_STATE_TIMELINE_SQL = "WITH " + classified_cte() + """,
+entry AS (
+  SELECT merchant_id, event_id, we, arg_min(arrival_us, seq) AS arrival_us
+  FROM classified WHERE NOT too_late GROUP BY merchant_id, event_id, we
+),
+change AS (
+  SELECT date_trunc('minute', make_timestamp(arrival_us)) AS minute, 1 AS entered, 0 AS expired FROM entry
+  UNION ALL SELECT make_timestamp(we + 120000000), 0, 1 FROM entry
+)
+SELECT minute, sum(entered) AS entered, sum(expired) AS expired,
+  sum(sum(entered) - sum(expired)) OVER (ORDER BY minute) AS held
+FROM change GROUP BY minute"""
+
 SHARED_EVENT_IDS_SQL = "WITH " + valid_cte() + """
 SELECT event_id, count(DISTINCT merchant_id) AS merchants, count(*) AS rows
 FROM valid GROUP BY event_id HAVING count(DISTINCT merchant_id) >= 2"""

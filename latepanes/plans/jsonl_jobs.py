@@ -16,7 +16,8 @@ from latepanes.operators.typed import typed_records
 from latepanes.operators.validate import quarantined
 from latepanes.plans import common
 from latepanes.policy import DEFAULT_POLICY, WindowPolicy
-from latepanes.sources.jsonl import BLANK, MALFORMED, PARSED, malformed_lines, parse_lines, parsed_payments
+from latepanes.session import use_utc
+from latepanes.sources.jsonl import BLANK, MALFORMED, PARSED, malformed_lines, parse_lines, parsed_payments, read_landed_files
 
 LINE_ORDER = ("file_name", "line_no")
 
@@ -50,6 +51,14 @@ def jsonl_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jsonl_totals(common.payment_lines(spark, data_dir))
 
 
+def landed_folder_totals(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """From a folder of JSON-lines files to audited confirmed totals, with all
+    tables of ``run_jsonl_job`` written under ``out_dir``."""
+    use_utc(spark)
+    paths = run_jsonl_job(spark, read_landed_files(spark, folder), out_dir)
+    return spark.read.parquet(paths["totals"])
+
+
 def run_jsonl_job(spark: SparkSession, lines: DataFrame, out_dir: str, policy: WindowPolicy = DEFAULT_POLICY) -> dict:
     """Write malformed lines, invalid payments, the event audit and the totals."""
     out = out_dir.rstrip("/")

@@ -8,19 +8,21 @@ to flag every copy.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latepanes.functions.timestamps import format_bound
 from latepanes.operators.classify import first_classified
+from latepanes.operators.dedup import first_records
 from latepanes.operators.totals import format_totals, window_totals
 from latepanes.operators.typed import typed_records, with_window
 from latepanes.operators.validate import valid_records
 from latepanes.session import new_scratch_dir
 from latepanes.plans import common
 from latepanes.plans.sql_common import bound_sql, classified_cte, valid_cte
-from latepanes.policy import DEFAULT_POLICY, WindowPolicy
+from latepanes.policy import DEFAULT_POLICY, MERCHANT_SCOPE, WindowPolicy
 from latepanes.schema import WINDOW_TOTAL
 
 log = logging.getLogger(__name__)
@@ -66,18 +68,28 @@ def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for bad in policy_problems(policies).collect():
         log.warning("skipping policy %s: %s", bad["policy_id"], bad["problem"])
     valid = policies.where((F.col("window_seconds") > 0) & (F.col("allowed_lateness_seconds") >= 0))
-    # Validate and parse the log once into a narrow table in the shared
-    # scratch folder; every policy then only windows and aggregates it.
+    # Validate and parse the log once into a narrow table in the shared scratch
+    # folder.  The first record of an id within its merchant is the same for all
+    # windows and latenesses, so these are found once too; policies of that
+    # scope then only window and sum them.
     narrow = valid_records(common.payments(spark, data_dir)).select(
         "seq", "merchant_id", "event_id", "event_us", "arrival_us", "amount", "status"
     )
     staged = new_scratch_dir(spark, "sweep-input")
     narrow.write.mode("overwrite").parquet(staged)
     parsed = spark.read.parquet(staged)
+    first_path = new_scratch_dir(spark, "sweep-firsts")
+    first_records(parsed, ["merchant_id", "event_id"], ["seq"], ["event_us", "arrival_us", "amount", "status"]).write.parquet(
+        first_path
+    )
+    firsts = spark.read.parquet(first_path)
     parts = []
     for row in valid.orderBy("policy_id").collect():
         policy = policy_from_row(row)
-        typed = with_window(parsed, policy.window_seconds)
+        source = parsed
+        if policy.deduplicate and policy.dedup_scope == MERCHANT_SCOPE:
+            source, policy = firsts, replace(policy, deduplicate=False)
+        typed = with_window(source, policy.window_seconds)
         accepted = first_classified(typed, policy).where("accepted")
         parts.append(
             format_totals(window_totals(accepted, policy.window_seconds)).select(

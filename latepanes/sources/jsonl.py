@@ -117,13 +117,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON-lines files as (file_name, line_no, line).
+    """Raw JSON-lines files of a folder and its subfolders as (file_name,
+    line_no, line).
 
     Each file is read whole (a landed file holds a bounded number of lines)
     and split on newlines, so line numbers are exact; files are spread over
     tasks.  A final newline does not start an extra line.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     body = F.regexp_replace("value", r"\r?\n\z", "")

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from latepanes.plans import audit_reports, dedup_reports, flagship, lateness_reports, panes, sink_jobs, skew_reports, totals_paths
+from latepanes.plans import audit_reports, dedup_reports, exports, flagship, lateness_reports, panes, sink_jobs, skew_reports, totals_paths
 
 CASES = [
     (flagship, "payment_totals"), (flagship, "event_audit"), (flagship, "audit_summary"),
@@ -17,7 +17,7 @@ CASES = [
     (totals_paths, "windowed_totals"),
     (dedup_reports, "dedup_payments"), (dedup_reports, "dedup_in_window"), (dedup_reports, "dedup_scope_diff"),
     (dedup_reports, "duplicate_groups"), (dedup_reports, "shared_event_ids"), (dedup_reports, "dedup_savings"),
-    (dedup_reports, "status_upgrades"),
+    (dedup_reports, "status_upgrades"), (dedup_reports, "dedup_state_timeline"), (exports, "ordered_totals_export"),
     (lateness_reports, "lateness_sweep"), (lateness_reports, "lateness_for_target"),
     (lateness_reports, "too_late_amounts"), (lateness_reports, "late_revisions"),
     (lateness_reports, "clock_skew_events"), (lateness_reports, "merchant_lateness_profile"),
