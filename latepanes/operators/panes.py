@@ -41,9 +41,12 @@ def on_time_panes(accepted: DataFrame) -> DataFrame:
     )
 
 
-def late_panes(accepted: DataFrame, bucket_micros: int = 1_000) -> DataFrame:
+def late_panes(accepted: DataFrame, bucket_micros: int = 1_000, earlier: DataFrame | None = None) -> DataFrame:
     """One pane per late record: merchant_id, window bounds, seq, arrival_us,
-    late_rank (1-based) and the accumulated total.
+    late_rank (1-based), pane_index and the accumulated total.
+
+    ``earlier`` holds, per merchant and window, the ``total`` and number of
+    ``panes`` before the late ones; by default those of the on-time pane.
 
     The running sum is a two-level prefix sum, so a window with very many
     late records is not ranked in one task: records are first summed per
@@ -55,16 +58,19 @@ def late_panes(accepted: DataFrame, bucket_micros: int = 1_000) -> DataFrame:
     late = accepted.where(F.col("arrival_us") >= F.col("window_end_us")).withColumn(
         "_b", F.col("arrival_us") - F.pmod(F.col("arrival_us"), F.lit(bucket_micros))
     )
-    on_time = on_time_panes(accepted).select(*WINDOW_KEY, F.col("total").alias("_on_time"))
+    if earlier is None:
+        earlier = on_time_panes(accepted).withColumn("panes", F.lit(1))
+    earlier = earlier.select(*WINDOW_KEY, F.col("total").alias("_earlier"), F.col("panes").alias("_panes"))
     buckets = late.groupBy(*WINDOW_KEY, "_b").agg(
         F.sum(_nz(F.col("amount"))).alias("_bsum"), F.count(F.lit(1)).alias("_bn")
     )
     before = Window.partitionBy(*WINDOW_KEY).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.join(on_time, WINDOW_KEY, "left").select(
+    offsets = buckets.join(earlier, WINDOW_KEY, "left").select(
         *WINDOW_KEY,
         "_b",
-        (_nz(F.col("_on_time")) + _nz(F.sum("_bsum").over(before))).alias("_sum_before"),
+        (_nz(F.col("_earlier")) + _nz(F.sum("_bsum").over(before))).alias("_sum_before"),
         _nz(F.sum("_bn").over(before)).alias("_n_before"),
+        _nz(F.col("_panes")).alias("_panes"),
     )
     within = Window.partitionBy(*WINDOW_KEY, "_b").orderBy("arrival_us", "seq")
     ranked = late.join(offsets, [*WINDOW_KEY, "_b"]).withColumns(
@@ -76,7 +82,8 @@ def late_panes(accepted: DataFrame, bucket_micros: int = 1_000) -> DataFrame:
             ).cast("long"),
         }
     )
-    return ranked.select(*WINDOW_KEY, "window_end_us", "seq", "arrival_us", "late_rank", "total")
+    pane_index = (F.col("_panes") + F.col("late_rank") - 1).alias("pane_index")
+    return ranked.select(*WINDOW_KEY, "window_end_us", "seq", "arrival_us", "late_rank", pane_index, "total")
 
 
 def early_panes(accepted: DataFrame, early_delay_seconds: int = 10) -> DataFrame:
@@ -103,35 +110,23 @@ def pane_history(accepted: DataFrame, early_delay_seconds: int | None = 10) -> D
 
     Pane numbers are computed, not ranked over a window's panes: early panes
     are ranked among their ticks (a few per window), the on-time pane follows
-    them, and a late pane's number is its late rank after those.
+    them, and a late pane's number is its late rank after those.  A window with
+    early panes always has an on-time pane.
     """
-    cols = [*WINDOW_KEY, "window_end_us", "pane_index", "pane_timing", "total"]
     on_time = on_time_panes(accepted)
-    late = late_panes(accepted)
-    if early_delay_seconds is not None:
-        early = early_panes(accepted, early_delay_seconds)
+    if early_delay_seconds is None:
+        early = None
+        on_time = on_time.withColumn("pane_index", F.lit(0))
+    else:
         by_tick = Window.partitionBy(*WINDOW_KEY).orderBy("tick_end_us")
-        early = early.withColumn("pane_index", F.row_number().over(by_tick) - 1)
+        early = early_panes(accepted, early_delay_seconds).withColumn("pane_index", F.row_number().over(by_tick) - 1)
         n_early = early.groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("_n_early"))
-    else:
-        early = None
-        n_early = on_time.select(*WINDOW_KEY, F.lit(0).cast("long").alias("_n_early")).limit(0)
-    counts = (
-        on_time.select(*WINDOW_KEY, F.lit(1).alias("_on"))
-        .join(n_early, WINDOW_KEY, "full_outer")
-        .select(*WINDOW_KEY, _nz(F.col("_on")).alias("_on"), _nz(F.col("_n_early")).alias("_n_early"))
-    )
-    on_time_part = on_time.join(counts, WINDOW_KEY).select(
-        *WINDOW_KEY, "window_end_us", F.col("_n_early").alias("pane_index"), F.lit(ON_TIME).alias("pane_timing"), "total"
-    )
-    late_part = late.join(counts, WINDOW_KEY, "left").select(
-        *WINDOW_KEY,
-        "window_end_us",
-        (_nz(F.col("_n_early")) + _nz(F.col("_on")) + F.col("late_rank") - 1).alias("pane_index"),
-        F.lit(LATE).alias("pane_timing"),
-        "total",
-    )
-    panes = on_time_part.unionByName(late_part)
-    if early is not None:
-        panes = early.select(*WINDOW_KEY, "window_end_us", "pane_index", F.lit(EARLY).alias("pane_timing"), "total").unionByName(panes)
-    return panes.select(*cols).withColumn("pane_index", F.col("pane_index").cast("int"))
+        on_time = on_time.join(n_early, WINDOW_KEY, "left").withColumn("pane_index", _nz(F.col("_n_early")))
+    late = late_panes(accepted, earlier=on_time.withColumn("panes", F.col("pane_index") + 1))
+
+    def labelled(panes: DataFrame, timing: str) -> DataFrame:
+        index = F.col("pane_index").cast("int").alias("pane_index")
+        return panes.select(*WINDOW_KEY, "window_end_us", index, F.lit(timing).alias("pane_timing"), "total")
+
+    panes = labelled(on_time, ON_TIME).unionByName(labelled(late, LATE))
+    return panes if early is None else labelled(early, EARLY).unionByName(panes)

@@ -46,6 +46,18 @@ def _totals_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+def _raised_totals(sink: UpsertSink, records: DataFrame) -> DataFrame:
+    """The totals in ``sink`` of the windows of ``records``, with their amounts added."""
+    amount = F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total")
+    rows = _totals_rows(records.groupBy("merchant_id", "window_start_us", "window_end_us").agg(amount))
+    stored = sink.read()
+    if stored is None:
+        return rows
+    before = stored.select("idempotency_key", F.col("total").alias("before"))
+    total = F.col("total") + F.coalesce("before", F.lit(0))
+    return rows.join(before, "idempotency_key", "left").withColumn("total", total).drop("before")
+
+
 class PaymentStreamJob:
     """The streaming payment pipeline rooted at one folder."""
 
@@ -130,13 +142,7 @@ class PaymentStreamJob:
         def write(batch: DataFrame, batch_id: int) -> None:
             if sink.has_committed(batch_id):
                 return
-            amount = F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total")
-            rows = _totals_rows(batch.groupBy("merchant_id", "window_start_us", "window_end_us").agg(amount))
-            stored = sink.read()
-            if stored is not None:
-                before = stored.select("idempotency_key", F.col("total").alias("before"))
-                total = F.col("total") + F.coalesce("before", F.lit(0))
-                rows = rows.join(before, "idempotency_key", "left").withColumn("total", total).drop("before")
+            rows = _raised_totals(sink, batch)
             if append_sink:
                 # Append-only: every emission adds rows, a retried batch too.
                 rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(append_path)
@@ -241,20 +247,17 @@ def run(*queries: StreamingQuery) -> None:
 def start_plain_totals(
     spark: SparkSession, landing_dir: str, root: str, window_seconds: int = 60, available_now: bool = True
 ) -> StreamingQuery:
-    """Plain confirmed totals on the stream: no dedup and no lateness test, so
-    every window's state is kept; each micro-batch upserts changed totals."""
-    raw = payment_stream(spark, landing_dir)
-    totals = (
-        confirmed_windowed(raw, window_seconds)
-        .groupBy("merchant_id", "window_start_us", "window_end_us")
-        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"))
-    )
+    """Plain confirmed totals on the stream: no dedup and no lateness test, so a
+    window never closes.  Each micro-batch adds its sums to the totals in the
+    sink, and the stream itself holds no state."""
+    records = confirmed_windowed(payment_stream(spark, landing_dir), window_seconds)
     sink = UpsertSink(spark, f"{root}/plain_sink")
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: sink.publish(_totals_rows(batch), batch_id))
-        .option("checkpointLocation", f"{root}/_checkpoints/plain")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not sink.has_committed(batch_id):
+            sink.publish(_raised_totals(sink, batch), batch_id)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/plain")
     return start_query(writer, available_now, "10 seconds", spark, default_state_partitions(spark))
 
 

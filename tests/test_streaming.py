@@ -106,3 +106,18 @@ def test_records_behind_others_and_far_future_times_are_all_counted(spark):
     whole = totals_for_policy(payments_df(spark, rows), POLICY)
     assert {(r.window_start, r.total) for r in job.totals().collect()} == {(r.window_start, r.total) for r in whole.collect()}
     assert job.classified().count() == len(rows)
+
+
+def test_plain_totals_over_several_runs_equal_batch_and_hold_no_state(spark):
+    from latepanes.plans.totals_paths import plain_totals
+    from latepanes.sinks.upsert import UpsertSink
+
+    rows, root = _rows(), _root(spark)
+    for part in (rows[:20], rows[20:21], rows[21:]):
+        _land(spark, part, f"{root}/landing")
+        query = jobs.start_plain_totals(spark, f"{root}/landing", root)
+        jobs.run(query)
+        assert not query.lastProgress["stateOperators"]
+    key = lambda r: (r.merchant_id, r.window_start, r.window_end, r.total)
+    got = UpsertSink(spark, f"{root}/plain_sink").read()
+    assert sorted(map(key, got.collect())) == sorted(map(key, plain_totals(payments_df(spark, rows)).collect()))
