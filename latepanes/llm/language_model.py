@@ -3,8 +3,10 @@
 Counts of words and word pairs are quantised on a logarithmic scale.  A count
 of level q is stored by putting the pair (n-gram, level) into a Bloom filter
 for all levels up to q; probing the levels in turn until one is missing gives
-the count back.  The filter has a fixed size limit whatever the corpus, goes
-to every worker, and scores texts where they are read.
+the count back.  The filter grows with the corpus and holds every n-gram.  One
+that fits goes to every worker and scores texts where they are read.  A larger
+one stays in its segments: texts are dealt to blocks, each block sends its
+distinct n-grams to their segments, and gets the levels back.
 
 Beside the model's probability, each text gets its exact unigram score.  The
 counts of frequent words go to every worker as a small table; the other words
@@ -13,7 +15,8 @@ of a text, few but of endless variety, are joined with their counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from latepanes.llm.common import remainder_of_id, stored, table, utf8
 from latepanes.session import ship_package
@@ -32,8 +36,12 @@ END = b"\n"
 
 #: Words whose exact counts every worker holds, at most.
 FREQUENT_WORDS = 1 << 17
-#: The filter takes half a byte for each training token, up to this size.
-MAX_FILTER_BYTES = 64 << 20
+#: What the filter takes for each training token.
+BYTES_PER_TOKEN = 1
+#: A filter up to this size goes to every worker.
+BROADCAST_BYTES = 128 << 20
+#: Texts of about so many tokens ask a larger filter together.
+BLOCK_TOKENS = 1 << 21
 #: A power of two.
 SEGMENT_BYTES = 1 << 18
 HASHES = 3
@@ -47,6 +55,9 @@ PAIR_WEIGHT = 0.1
 TOKENS_AT_ONCE = 1 << 22
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+#: Gives the filter's level of each gram.
+Levels = Callable[[np.ndarray], np.ndarray]
+
 
 def hashed_texts(batch: pa.Array) -> Iterator[np.ndarray]:
     """Each text as token hashes, the last of them END's."""
@@ -107,9 +118,13 @@ def bit_positions(grams: np.ndarray, level: np.ndarray | int, turn: int) -> np.n
     return (mixed >> np.uint64(20)) & np.uint64(8 * SEGMENT_BYTES - 1)
 
 
-def build_filter(words: DataFrame, pairs: DataFrame, segments: int, least_count: int) -> np.ndarray:
-    """The filter over pairs seen ``least_count`` times or more, and over words
-    seen half as often.
+def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
+    """The segment that holds each gram, as Spark's pmod finds it for the signed number."""
+    return np.mod(grams.view(np.int64), np.int64(segments))
+
+
+def filter_segments(words: DataFrame, pairs: DataFrame, segments: int) -> DataFrame:
+    """(segment, bits) of the filter over all words and pairs.
 
     A gram's bits lie in one segment, and one task fills a segment whole, so
     that only finished segments travel.
@@ -122,47 +137,41 @@ def build_filter(words: DataFrame, pairs: DataFrame, segments: int, least_count:
             order = np.argsort(segment, kind="stable")
             ends = np.flatnonzero(np.diff(segment[order], append=-1)) + 1
             for own in np.split(order, ends[:-1]) if len(order) else []:
-                bits = filled.setdefault(int(segment[own[0]]), np.zeros(8 * SEGMENT_BYTES, bool))
+                bits = filled.setdefault(int(segment[own[0]]), np.zeros(SEGMENT_BYTES, np.uint8))
                 grams, levels = gram[own].view(np.uint64), levels_of(n[own])
                 for level in range(1, int(levels.max()) + 1):
                     for turn in range(HASHES):
-                        bits[bit_positions(grams[levels >= level], level, turn)] = True
-        packed = [np.packbits(bits, bitorder="little").tobytes() for bits in filled.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(filled), pa.int64()), pa.array(packed, pa.binary())], ["segment", "bits"])
-
-    dealt = lambda counts: counts.withColumn("segment", F.pmod("gram", F.lit(segments))).repartition("segment")
-    known_pairs = dealt(pairs).groupBy("segment", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    known_words = dealt(words.where(F.col("n") * 2 >= least_count)).select("segment", "gram", "n")
-    result = np.zeros((segments, SEGMENT_BYTES), np.uint8)
-    for grams in (known_pairs, known_words):
-        for row in grams.mapInArrow(fill, "segment long, bits binary").collect():
-            result[row.segment] |= np.frombuffer(row.bits, np.uint8)
-    return result.ravel()
+                        at = bit_positions(grams[levels >= level], level, turn)
+                        np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+        for segment, bits in filled.items():
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([bits.tobytes()])], ["segment", "bits"])
+
+    dealt = words.unionByName(pairs).withColumn("segment", F.pmod("gram", F.lit(segments))).repartition("segment")
+    return dealt.groupBy("segment", "gram").agg(F.sum("n").alias("n")).mapInArrow(fill, "segment long, bits binary")
+
+
+def probed(bits: np.ndarray, starts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The level of each gram, 0 if not held, by probing level after level.
+    ``starts`` has the first byte of each gram's segment in ``bits``."""
+    levels, asked = np.zeros(len(grams), np.int64), np.arange(len(grams))
+    for level in range(1, MAX_LEVELS + 1):
+        for turn in range(HASHES):
+            at = bit_positions(grams[asked], level, turn)
+            byte = bits[starts[asked] + (at >> np.uint64(3)).astype(np.int64)]
+            asked = asked[(byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+        if not len(asked):
+            break
+        levels[asked] = level
+    return levels
 
 
 @dataclass(frozen=True)
 class Model:
-    bits: np.ndarray
     frequent: np.ndarray
     frequent_counts: np.ndarray
     tokens: int
     words: int
-
-    def estimated(self, grams: np.ndarray) -> np.ndarray:
-        """Quantised counts, by probing level after level."""
-        segments = np.uint64(len(self.bits) // SEGMENT_BYTES)
-        # As Spark's pmod does for the signed number.
-        segment = np.mod(grams.view(np.int64), np.int64(segments)).astype(np.uint64) * np.uint64(SEGMENT_BYTES)
-        levels, asked = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        for level in range(1, MAX_LEVELS + 1):
-            for turn in range(HASHES):
-                at = bit_positions(grams[asked], level, turn)
-                byte = self.bits[segment[asked] + (at >> np.uint64(3))]
-                asked = asked[(byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-            if not len(asked):
-                break
-            levels[asked] = level
-        return counts_of(levels)
+    segments: int
 
     def exact(self, tokens: np.ndarray) -> np.ndarray:
         """Counts of frequent words, 0 for others."""
@@ -174,23 +183,19 @@ class Model:
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
-    def log10(self, tokens: np.ndarray, exact: np.ndarray) -> np.ndarray:
+    def log10(self, tokens: np.ndarray, exact: np.ndarray, level: Levels) -> np.ndarray:
         """log10 probability of each token after the one before it."""
         counts = exact.astype(float)
         rare = np.flatnonzero(exact == 0)
-        counts[rare] = self.estimated(tokens[rare])
+        counts[rare] = counts_of(level(tokens[rare]))
         before = preceding(counts)
-        both = np.minimum(self.estimated(pairs(tokens, preceding(tokens))), np.minimum(before, counts))
+        both = np.minimum(counts_of(level(pairs(tokens, preceding(tokens)))), np.minimum(before, counts))
         return np.log10(PAIR_WEIGHT * both / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * self.unigram(counts))
 
 
-def learn_model(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all texts of ``docs``, and the exact (gram, n) of its words.
-
-    Every text is counted.  The filter leaves out pairs seen once, and in
-    corpora so large that the size limit binds, what was seen fewer times than
-    in proportion to the corpus: a limited model keeps its best-known n-grams.
-    """
+def learn_model(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """The model of all texts of ``docs``, the exact (gram, n) of its words, and
+    the segments of its filter, which holds every word and pair of the texts."""
     words = stored(gram_counts(docs, 1).groupBy("gram").agg(F.sum("n").alias("n")))
     # Groups of about equal counts, to choose how many are frequent.
     group = F.floor(4 * F.log2("n")).alias("group")
@@ -205,55 +210,116 @@ def learn_model(docs: DataFrame) -> tuple[Model, DataFrame]:
     frequent = words.where(F.col("n") >= least).toArrow()
     gram = frequent["gram"].to_numpy().view(np.uint64)
     order = np.argsort(gram)
-    size = min(MAX_FILTER_BYTES, max(SEGMENT_BYTES, total // 2))
-    least_count = max(2, total // (2 * MAX_FILTER_BYTES))
-    bits = build_filter(words, gram_counts(docs, 2), -(-size // SEGMENT_BYTES), least_count)
-    return Model(bits, gram[order], frequent["n"].to_numpy()[order], total, distinct), words
+    segments = max(1, math.ceil(total * BYTES_PER_TOKEN / SEGMENT_BYTES))
+    model = Model(gram[order], frequent["n"].to_numpy()[order], total, distinct, segments)
+    return model, words, filter_segments(words, gram_counts(docs, 2), segments)
+
+
+MEASURES = "n_tokens: long, n_known: long, log_counts: double, score: double, rare: array<struct<gram: long, times: long>>"
+
+
+def measures(texts: pa.Array | pa.ChunkedArray, model: Model, level: Levels) -> pa.StructArray:
+    """MEASURES of each text; ``rare`` has its words that are not frequent."""
+    rows, grams, times, ends = [], [], [], [0]
+
+    def add(texts: list[np.ndarray]) -> None:
+        """Score several texts at once."""
+        sizes = np.array([len(text) for text in texts])
+        tokens = np.concatenate(texts)
+        exact = model.exact(tokens)
+        logs = np.where(exact > 0, np.log10(exact + 0.5), 0)
+        starts = np.cumsum(sizes) - sizes
+        sums = [np.add.reduceat(x, starts) for x in ((exact > 0).astype(np.int64), logs, model.log10(tokens, exact, level))]
+        rows.extend(zip(sizes.tolist(), *(x.tolist() for x in sums)))
+        for start, size in zip(starts, sizes):
+            gram, n = np.unique(tokens[start : start + size][exact[start : start + size] == 0], return_counts=True)
+            grams.append(gram)
+            times.append(n)
+            ends.append(ends[-1] + len(gram))
+
+    held, size = [], 0
+    for tokens in hashed_texts(texts):
+        held.append(tokens)
+        size += len(tokens)
+        if size >= TOKENS_AT_ONCE // 8:
+            add(held)
+            held, size = [], 0
+    if held:
+        add(held)
+    parts = [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(times))]
+    rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(parts, ["gram", "times"]))
+    columns = [pa.array(column) for column in zip(*rows)]
+    return pa.StructArray.from_arrays([*columns, rare], ["n_tokens", "n_known", "log_counts", "score", "rare"])
+
+
+def measured_where_read(docs: DataFrame, model: Model, segments: DataFrame) -> DataFrame:
+    """``docs`` with the measures of each text as ``of``; every worker gets the filter."""
+    bits = np.zeros((model.segments, SEGMENT_BYTES), np.uint8)
+    for row in segments.collect():
+        bits[row.segment] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast((model, bits.ravel()))
+
+    @F.arrow_udf(f"struct<{MEASURES}>")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model, bits = shared.value
+        level = lambda grams: probed(bits, segment_of(grams, model.segments) * SEGMENT_BYTES, grams)
+        for batch in batches:
+            yield measures(batch, model, level)
 
+    return docs.withColumn("of", measure("text")).drop("text")
 
-def score_texts(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
-    """Add to each row of ``docs`` (text and others) its n_tokens, n_known,
-    base_score and score; the text itself is dropped."""
+
+def measured_in_blocks(docs: DataFrame, model: Model, segments: DataFrame) -> DataFrame:
+    """The same for a filter of any size, whose segments stay where they are."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = "n_tokens: long, n_known: long, log_counts: double, score: double, rare: array<struct<gram: long, times: long>>"
+    others = [name for name in docs.columns if name != "text"]
+    in_block = F.pmod(F.xxhash64(*docs.columns), F.lit(-(-model.tokens // BLOCK_TOKENS))).alias("_block")
+    blocks = docs.select("*", in_block).groupBy("_block")
 
-    @F.arrow_udf(f"struct<{fields}>")
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def distinct(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams that texts ask for, in order, and the segment of each."""
         model = shared.value
-        for batch in batches:
-            rows, grams, times, ends = [], [], [], [0]
-
-            def add(texts: list[np.ndarray]) -> None:
-                """Score several texts at once."""
-                sizes = np.array([len(text) for text in texts])
-                tokens = np.concatenate(texts)
-                exact = model.exact(tokens)
-                logs = np.where(exact > 0, np.log10(exact + 0.5), 0)
-                starts = np.cumsum(sizes) - sizes
-                sums = [np.add.reduceat(x, starts) for x in ((exact > 0).astype(np.int64), logs, model.log10(tokens, exact))]
-                rows.extend(zip(sizes.tolist(), *(x.tolist() for x in sums)))
-                for start, size in zip(starts, sizes):
-                    gram, n = np.unique(tokens[start : start + size][exact[start : start + size] == 0], return_counts=True)
-                    grams.append(gram)
-                    times.append(n)
-                    ends.append(ends[-1] + len(gram))
-
-            held, size = [], 0
-            for tokens in hashed_texts(batch):
-                held.append(tokens)
-                size += len(tokens)
-                if size >= TOKENS_AT_ONCE // 8:
-                    add(held)
-                    held, size = [], 0
-            if held:
-                add(held)
-            parts = [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(times))]
-            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(parts, ["gram", "times"]))
-            columns = [pa.array(column) for column in zip(*rows)]
-            yield pa.StructArray.from_arrays([*columns, rare], ["n_tokens", "n_known", "log_counts", "score", "rare"])
-
+        tokens = np.concatenate(list(hashed_texts(texts)))
+        words = np.unique(tokens)
+        grams = np.unique(np.concatenate([words[model.exact(words) == 0], pairs(tokens, preceding(tokens))]))
+        return grams, segment_of(grams, model.segments)
+
+    def ask(block: tuple[pa.Scalar], texts: pa.Table) -> pa.Table:
+        grams, segment = distinct(texts["text"])
+        order = np.argsort(segment, kind="stable")
+        ends = np.flatnonzero(np.diff(segment[order], append=-1)) + 1
+        asked = [grams[own].tobytes() for own in np.split(order, ends[:-1])]
+        return pa.table({"_block": pa.array([block[0].as_py()] * len(ends)), "segment": segment[order][ends - 1], "grams": pa.array(asked, pa.binary())})
+
+    def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
+        bits = np.frombuffer(segment["bits"][0].as_py(), np.uint8) if len(segment) else np.zeros(SEGMENT_BYTES, np.uint8)
+        found = []
+        for grams in asked["grams"]:
+            grams = np.frombuffer(grams.as_py(), np.uint64)
+            found.append(probed(bits, np.zeros(len(grams), np.int64), grams).astype(np.uint8).tobytes())
+        return asked.select(["_block", "segment"]).append_column("levels", pa.array(found, pa.binary()))
+
+    def measure(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, segment = distinct(texts["text"])
+        levels = np.zeros(len(grams), np.int64)
+        in_order = answers.sort_by("segment")["levels"]
+        levels[np.argsort(segment, kind="stable")] = np.frombuffer(b"".join(in_order.to_pylist()), np.uint8)
+        of = measures(texts["text"], shared.value, lambda asked: levels[np.searchsorted(grams, asked)])
+        return texts.select(others).append_column("of", of)
+
+    asked = blocks.applyInArrow(ask, "_block long, segment long, grams binary")
+    answered = asked.groupBy("segment").cogroup(segments.groupBy("segment")).applyInArrow(answer, "_block long, segment long, levels binary")
+    schema = StructType([*docs.select(*others).schema.fields, StructField("of", StructType.fromDDL(MEASURES))])
+    return blocks.cogroup(answered.groupBy("_block")).applyInArrow(measure, schema)
+
+
+def score_texts(docs: DataFrame, model: Model, words: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add to each row of ``docs`` (text and others) its n_tokens, n_known,
+    base_score and score; the text itself is dropped."""
+    fits = model.segments * SEGMENT_BYTES <= BROADCAST_BYTES
     others = [name for name in docs.columns if name != "text"]
-    measured = stored(docs.select(*others, measure("text").alias("of")).withColumn("row", F.monotonically_increasing_id()))
+    measured = (measured_where_read if fits else measured_in_blocks)(docs, model, segments)
+    measured = stored(measured.withColumn("row", F.monotonically_increasing_id()))
     rare = measured.select("row", F.explode("of.rare").alias("word")).select("row", "word.*")
     n = F.coalesce("n", F.lit(0))
     joined = rare.join(words, "gram", "left").groupBy("row")
@@ -277,8 +343,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     held_out = remainder_of_id("doc_id", HELD_OUT_OF) == HELD_OUT
-    model, words = learn_model(docs.where(~held_out))
-    scored = score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model, words)
+    model, words, segments = learn_model(docs.where(~held_out))
+    scored = score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model, words, segments)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -245,6 +245,33 @@ def test_language_model_base_is_exact_and_pairs_help(docs, no_docs):
     assert language_model.score_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("sent_to_workers", [True, False])
+def test_language_model_knows_pairs_seen_once(spark, monkeypatch, sent_to_workers):
+    held_out = lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1
+    learned, (known, swapped) = [i for i in range(60) if not held_out(i)], [i for i in range(60) if held_out(i)][:2]
+    texts = {i: f"left{i} right{i} " + prose(i, 20) for i in learned}
+    texts |= {known: f"left{learned[0]} right{learned[0]}", swapped: f"right{learned[0]} left{learned[0]}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # Enough for several segments and blocks.
+    monkeypatch.setattr(language_model, "BYTES_PER_TOKEN", 1 << 10)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 200)
+    usual = {row.doc_id: row for row in language_model.score_documents(docs).collect()}
+    if not sent_to_workers:
+        monkeypatch.setattr(language_model, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(language_model, "FREQUENT_WORDS", 10)
+    rows = {row.doc_id: row for row in language_model.score_documents(docs).collect()}
+    assert rows[known].score > rows[swapped].score + 0.5
+    assert rows.keys() == usual.keys() == texts.keys()
+    assert all(row.base_score == pytest.approx(usual[i].base_score) and row.n_known == usual[i].n_known for i, row in rows.items())
+
+
+def test_language_model_scores_do_not_depend_on_where_its_filter_is(docs, monkeypatch):
+    scores = lambda: sorted((str(row.doc_id), row.n_tokens, round(row.score, 6)) for row in language_model.score_documents(docs).collect())
+    sent = scores()
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 0)
+    assert scores() == sent
+
+
 def test_quantised_counts_never_exceed_the_true_ones():
     import numpy as np
 
