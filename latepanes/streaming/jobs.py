@@ -19,12 +19,13 @@ landed and stops; otherwise the queries run on a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latepanes.functions.keys import idempotency_key
 from latepanes.functions.timestamps import format_bound
+from latepanes.operators import panes as pane_ops
 from latepanes.policy import WINDOW_SCOPE, WindowPolicy
 from latepanes.plans.totals_paths import confirmed_windowed
 from latepanes.sinks.upsert import UpsertSink
@@ -36,14 +37,18 @@ from latepanes.streaming.triggers import default_state_partitions, start_query
 STREAM_POLICY = WindowPolicy(dedup_scope=WINDOW_SCOPE)
 
 
-def _totals_rows(batch: DataFrame) -> DataFrame:
-    return batch.select(
+def _totals_columns() -> list[Column | str]:
+    return [
         idempotency_key("merchant_id", format_bound("window_start_us")).alias("idempotency_key"),
         "merchant_id",
         format_bound("window_start_us").alias("window_start"),
         format_bound("window_end_us").alias("window_end"),
         "total",
-    )
+    ]
+
+
+def _totals_rows(batch: DataFrame) -> DataFrame:
+    return batch.select(*_totals_columns())
 
 
 def _raised_totals(sink: UpsertSink, records: DataFrame) -> DataFrame:
@@ -152,32 +157,38 @@ class PaymentStreamJob:
         return start_query(writer, available_now, self.every, self.spark, self.partitions)
 
     def start_early_panes(self, available_now: bool = True) -> StreamingQuery:
-        """Provisional totals of windows that have not closed yet, emitted on
-        every trigger (every ``every`` of processing time): each micro-batch
-        appends the updated totals of windows whose end lies after the latest
-        arrival seen, labelled EARLY, to the early-pane log."""
+        """Provisional totals of windows before they close, labelled EARLY.
+
+        The panes are those of the batch job: one for each tick of arrival
+        time in which a record came, however long a micro-batch is.  A record
+        of an earlier tick than those already seen changes the totals after
+        it, and these panes are appended again with the new ``batch_id``.
+        """
         # No watermark here, so the classified files can be taken about one
         # upstream micro-batch (one file per shuffle partition) at a time.
         per_batch = self.partitions
-        totals = (
-            self.accepted_stream(per_batch)
-            .groupBy("merchant_id", "window_start_us", "window_end_us")
-            .agg(
-                F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"),
-                F.max("arrival_us").alias("last_arrival_us"),
-            )
-        )
-        early_path = self.path("early_panes")
+        early_path, ticks_path = self.path("early_panes"), self.path("early_ticks")
+        key = pane_ops.WINDOW_KEY
+        delay = self.policy.early_delay_seconds
+        tick = F.floor(F.col("arrival_us") / F.lit(delay * 1_000_000))
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            clock = batch.agg(F.max("last_arrival_us")).first()[0]
-            if clock is None:
-                return
-            _totals_rows(batch.where(F.col("window_end_us") > F.lit(clock))).withColumns(
-                {"batch_id": F.lit(batch_id).cast("long"), "pane_timing": F.lit("EARLY")}
+            own = f"{ticks_path}/batch={batch_id}"
+            sums = [F.min("arrival_us").alias("arrival_us"), F.sum("amount").alias("amount")]
+            in_time = batch.where(F.col("arrival_us") < F.col("window_end_us"))
+            in_time.groupBy(*key, "window_end_us", tick.alias("tick")).agg(*sums).write.mode("overwrite").parquet(own)
+            read = batch.sparkSession.read
+            changed = read.parquet(own).groupBy(*key).agg(F.min("arrival_us").alias("changed_us"))
+            so_far = read.parquet(ticks_path).where(F.col("batch") <= batch_id).join(changed, key, "left_semi")
+            panes = pane_ops.early_panes(so_far, delay).join(changed, key)
+            panes.where(F.col("tick_end_us") > F.col("changed_us")).select(
+                *_totals_columns(),
+                format_bound("tick_end_us").alias("tick_end"),
+                F.lit(batch_id).cast("long").alias("batch_id"),
+                F.lit(pane_ops.EARLY).alias("pane_timing"),
             ).write.mode("overwrite").parquet(f"{early_path}/batch={batch_id}")
 
-        writer = totals.writeStream.outputMode("update").foreachBatch(write).option(
+        writer = self.accepted_stream(per_batch).writeStream.foreachBatch(write).option(
             "checkpointLocation", self.checkpoint("early")
         )
         return start_query(writer, available_now, self.every, self.spark, self.partitions)

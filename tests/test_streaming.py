@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import at, payments_df, timed_rows
 from latepanes import schema
+from latepanes.functions.timestamps import format_bound
 from latepanes.operators import panes as pane_ops
 from latepanes.operators.classify import first_classified
 from latepanes.operators.typed import typed_records
@@ -76,6 +77,23 @@ def test_stream_totals_and_panes_equal_batch_after_restart(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
 
 
+def test_long_micro_batches_yield_every_early_pane(spark):
+    rows, root = _rows(), _root(spark)
+    job = jobs.PaymentStreamJob(spark, root)
+    # The second run brings records of ticks that the first has already passed.
+    for part in (rows[::2], rows[1::2]):
+        _land(spark, part, f"{root}/landing")
+        jobs.run(job.start_classify(f"{root}/landing"))
+        jobs.run(job.start_early_panes())
+    expected = pane_ops.early_panes(job.classified().where("accepted"))
+    latest = {}
+    for r in sorted(job.early_panes().collect(), key=lambda r: r.batch_id):
+        latest[r.merchant_id, r.window_start, r.tick_end] = r.total
+    bounds = [format_bound(c) for c in ("window_start_us", "tick_end_us")]
+    assert latest == {(m, w, t): total for m, w, t, total in expected.select("merchant_id", *bounds, "total").collect()}
+    assert len({key[:2] for key in latest}) == 16
+
+
 def test_retried_micro_batch_publishes_once(spark):
     from latepanes.sinks.upsert import UpsertSink
 
