@@ -31,7 +31,7 @@ from latepanes.plans.totals_paths import confirmed_windowed
 from latepanes.sinks.upsert import UpsertSink
 from latepanes.streaming.dedup import CLASSIFIED_SCHEMA, classify_stream
 from latepanes.streaming.panes import pane_stream
-from latepanes.streaming.source import DEFAULT_SLACK_SECONDS, payment_stream, quarantine_stream, typed_stream
+from latepanes.streaming.source import DEFAULT_SLACK_SECONDS, payment_stream, quarantine_stream, typed_stream, watermarked
 from latepanes.streaming.triggers import default_state_partitions, start_query
 
 STREAM_POLICY = WindowPolicy(dedup_scope=WINDOW_SCOPE)
@@ -194,11 +194,7 @@ class PaymentStreamJob:
         return start_query(writer, available_now, self.every, self.spark, self.partitions)
 
     def start_panes(self, available_now: bool = True) -> StreamingQuery:
-        classified = (
-            self.classified_stream()
-            .withColumn("arrival_ts", F.timestamp_micros("arrival_us"))
-            .withWatermark("arrival_ts", f"{self.slack} seconds")
-        )
+        classified = watermarked(self.classified_stream(), self.policy, self.slack)
         writer = (
             pane_stream(classified, self.policy)
             .writeStream.format("parquet")

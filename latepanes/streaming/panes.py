@@ -39,6 +39,8 @@ _LATE = ["merchant_id", "window_start_us", "arrival_us", "seq", "amount"]
 _OUT = ["merchant_id", "window_start_us", "window_end_us", "pane_index", "pane_timing", "total"]
 
 DEFAULT_BUCKETS = 256
+#: Column metadata by which Spark knows an event time.
+EVENT_TIME_KEY = "spark.watermarkDelayMs"
 
 
 def _ints(s: pd.Series) -> list[int]:
@@ -150,11 +152,16 @@ def pane_stream(classified: DataFrame, policy: WindowPolicy, buckets: int = DEFA
     Every record is passed in and only accepted ones are counted: a filter
     placed before the operator would be pushed below the watermark, and the
     records it removes would then not move the watermark on.
+
+    With an event-time timeout Spark drops rows whose event time is behind the
+    watermark.  The operator is therefore given a null event time, which never is;
+    the watermark itself follows ``arrival_ts`` below it.
     """
     ship_package(classified.sparkSession)
     bucket = F.pmod(F.xxhash64("merchant_id", "window_start_us"), F.lit(buckets)).alias("bucket")
+    never_behind = F.lit(None).cast("timestamp").alias("event_ts", metadata={EVENT_TIME_KEY: 0})
     return (
-        classified.select("merchant_id", "window_start_us", "arrival_us", "seq", "amount", "accepted", "arrival_ts", bucket)
+        classified.select("merchant_id", "window_start_us", "arrival_us", "seq", "amount", "accepted", never_behind, bucket)
         .groupBy("bucket")
         .applyInPandasWithState(
             _paner(policy.window_micros, policy.lateness_micros), PANE_SCHEMA, STATE_SCHEMA, "append",

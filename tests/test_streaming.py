@@ -77,6 +77,24 @@ def test_stream_totals_and_panes_equal_batch_after_restart(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
 
 
+def test_panes_hold_records_behind_the_watermark_and_after_a_far_future_time(spark):
+    batches = [
+        [(1, "a", "m", at(0), at(1), 1, "CONFIRMED"), (2, "b", "m", at(200), "2100-01-01T00:00:00Z", 2, "CONFIRMED")],
+        [(3, "c", "m", at(4000), at(4001), 4, "CONFIRMED")],
+        [(4, "d", "m", at(4002), at(4003), 8, "CONFIRMED"), (5, "e", "n", at(10), at(11), 16, "CONFIRMED")],
+        [(6, "end", "end", "2100-01-01T00:00:00Z", "2100-01-01T00:00:00Z", None, "END")],  # made up: closes every window
+    ]
+    root = _root(spark)
+    job = jobs.PaymentStreamJob(spark, root)
+    for batch in batches:
+        _land(spark, batch, f"{root}/landing")
+        jobs.run(job.start_classify(f"{root}/landing"))
+        jobs.run(job.start_panes())
+    expected = pane_ops.pane_history(job.classified().where("accepted"), early_delay_seconds=None)
+    cols = ["merchant_id", "window_start_us", "pane_index", "pane_timing", "total"]
+    assert sorted(map(tuple, job.panes().select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
 def test_long_micro_batches_yield_every_early_pane(spark):
     rows, root = _rows(), _root(spark)
     job = jobs.PaymentStreamJob(spark, root)
