@@ -31,8 +31,8 @@ RANKED = 10
 ITEM_BYTES_AT_ONCE = 8 << 20
 #: Words of documents that are counted at once.
 WORDS_AT_ONCE = 1 << 20
-#: Scores that are held at once.
-SCORES_AT_ONCE = 1 << 22
+#: Pairs of a class and an item's word that are held at once, at most.
+PAIRS_AT_ONCE = 1 << 21
 
 #: Share of the length measure, in percent, that follows a document's length.
 LENGTH_PERCENT = 90
@@ -157,7 +157,7 @@ def search_group(docs: DataFrame, texts: list[bytes], ranked: int) -> DataFrame:
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        best, at_once = Best(index.n_items, ranked), max(1, SCORES_AT_ONCE // index.n_items)
+        best, at_once = Best(index.n_items, ranked), max(1, PAIRS_AT_ONCE // max(index.n_items, len(index.items)))
         bags, measures, docs = [], [], []
         for batch in batches:
             for bag, m, doc_id, place in zip(*(batch[name].to_pylist() for name in ("bag", "m", "doc_id", "place"))):

@@ -55,7 +55,7 @@ def frames(spark, docs, items):
 
 
 def test_search_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(ranked_search, "SCORES_AT_ONCE", 40)
+    monkeypatch.setattr(ranked_search, "PAIRS_AT_ONCE", 40)
     docs, items = made_up()
     rows = ranked_search.search(*frames(spark, docs, items)).collect()
     assert Counter(map(tuple, rows)) == expected(docs, items)
