@@ -1,10 +1,10 @@
 """Packing of alike documents into one training sequence, by lexical retrieval.
 
 A document fills whole sequences as far as it can.  What is left of it shares a
-sequence with its neighbours: the rest of one document is the seed, an inverted
-index ranks the unused documents by BM25 over the seed's terms, and the best of
-them fill the window.  The last one is cut so that the window is full, and its
-other part seeds the next.
+sequence with its neighbours: it begins a window, an inverted index ranks the
+unused documents by BM25 over the window's first text, and the best of them fill
+the window.  The last one is cut so that the window is full, and its other part
+begins the next.
 
 The index is sharded.  Documents are sorted by a signature of their terms, so
 that alike ones lie close together, and dealt to range partitions, which a task
@@ -65,9 +65,11 @@ def tokenised(text: str, tokenizer_path: str, n_terms: int):
 
     def packed(texts: list[bytes]) -> pa.StructArray:
         sizes = np.array([len(ids) // 4 for ids in texts])
-        ids = np.frombuffer(b"".join(texts), "<u4").astype(np.int64)
-        keys, times = np.unique(np.repeat(np.arange(len(texts)), sizes) * n_terms + ids, return_counts=True)
-        of, terms = np.divmod(keys, n_terms)
+        # Narrow keys sort faster.
+        key = np.uint32 if len(texts) * n_terms < 1 << 32 else np.uint64
+        first = np.arange(len(texts), dtype=key) * key(n_terms)
+        keys, times = np.unique(np.repeat(first, sizes) + np.frombuffer(b"".join(texts), "<u4"), return_counts=True)
+        of, terms = np.divmod(keys, key(n_terms))
         ends = np.searchsorted(of, np.arange(len(texts)), "right")
         pairs = np.column_stack([terms, times]).astype("<u4").tobytes()
         bags = [pairs[start * 8 : end * 8] for start, end in zip([0, *ends], ends)]
@@ -134,21 +136,40 @@ class Shard:
         term, times, doc = term[used], times[used].astype(float), doc[used]
         size = np.array([doc["doc_tokens"] for doc in docs]) / statistics.mean_tokens
         damped = times + SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * size[doc])
-        order = np.argsort(term, kind="stable")
-        self.doc, self.weight = doc[order], (statistics.idf[term] * times * (SATURATION + 1) / damped)[order]
-        self.ends = np.searchsorted(term[order], np.arange(len(statistics.idf) + 1))
-
-    def scores(self, seed: dict) -> np.ndarray:
-        """BM25 of each document for the terms of ``seed``."""
-        terms = np.frombuffer(seed["terms"], "<u4")[::2]
-        spans = [slice(start, end) for start, end in zip(self.ends[terms], self.ends[terms + 1]) if start < end]
+        order, self.n_terms = np.argsort(term, kind="stable"), len(statistics.idf)
+        self.term, self.doc, self.weight = term[order], doc[order], (statistics.idf[term] * times * (SATURATION + 1) / damped)[order]
+        self.drop_used()
+
+    def drop_used(self) -> None:
+        """Take used documents out of the index."""
+        left = self.unused[self.doc]
+        self.term, self.doc, self.weight = self.term[left], self.doc[left], self.weight[left]
+        self.ends = np.searchsorted(self.term, np.arange(self.n_terms + 1))
+        self.held = self.left = int(self.unused.sum())
+        # Terms that many documents hold are kept as whole rows, which add up faster.
+        common = np.flatnonzero(np.diff(self.ends) > len(self.docs) // 16)
+        self.row_of = np.full(self.n_terms, -1)
+        self.row_of[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(self.docs)), np.float32)
+        row = self.row_of[self.term]
+        self.rows[row[row >= 0], self.doc[row >= 0]] = self.weight[row >= 0]
+
+    def scores(self, seed: bytes) -> np.ndarray:
+        """BM25 of each unused document for the terms among the ids of ``seed``."""
+        if self.left < self.held * 3 // 4:
+            self.drop_used()
+        terms = np.unique(np.frombuffer(seed, "<u4"))
+        row = self.row_of[terms]
+        total, terms = self.rows[row[row >= 0]].sum(axis=0), terms[row < 0]
+        spans = [slice(start, end) for start, end in zip(self.ends[terms].tolist(), self.ends[terms + 1].tolist()) if start < end]
         if not spans:
-            return np.zeros(len(self.docs))
+            return total
         doc, weight = (np.concatenate([values[span] for span in spans]) for values in (self.doc, self.weight))
-        return np.bincount(doc, weight, len(self.docs))
+        return total + np.bincount(doc, weight, len(self.docs))
 
     def take(self, at: int) -> dict:
         self.unused[at] = False
+        self.left -= 1
         return self.docs[at]
 
     def first_unused(self) -> int | None:
@@ -170,16 +191,17 @@ class Windows:
 
     def __init__(self, first_sequence: int):
         self.sequence = first_sequence
-        #: Parts (document, start, tokens) of the open window, its free tokens and its seed.
+        #: Parts (document, start, tokens) of the open window, its free tokens and
+        #: the ids it begins with.
         self.parts: list[tuple[dict, int, int]] = []
         self.free = SEQUENCE_TOKENS
-        self.seed: dict | None = None
+        self.seed: bytes | None = None
 
     def add(self, doc: dict, start: int) -> Iterator[tuple]:
-        """Place the rest of ``doc`` from ``start`` on; what doesn't fit seeds the next window."""
+        """Place the rest of ``doc`` from ``start`` on; what doesn't fit begins the next window."""
         tokens = len(doc["rest"]) // 4 - start
         placed = min(tokens, self.free)
-        self.seed = self.seed or doc
+        self.seed = self.seed or doc["rest"][4 * start :]
         self.parts.append((doc, start, placed))
         self.free -= placed
         if not self.free:

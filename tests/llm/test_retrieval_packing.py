@@ -80,8 +80,8 @@ def test_scores_equal_bm25():
     df = Counter(term for text in texts for term in set(text))
     idf = lambda term: max(math.log((4 - df[term] + 0.5) / (df[term] + 0.5)), 0)
     shard = retrieval_packing.Shard(docs, retrieval_packing.Statistics(np.array([idf(term) for term in range(7)]), 11 / 4))
-    for seed, text in zip(docs, texts):
-        for score, other in zip(shard.scores(seed), texts):
+    for text in texts:
+        for score, other in zip(shard.scores(np.array(text, "<u4").tobytes()), texts):
             parts = [(other.count(t), idf(t)) for t in set(text)]
             assert score == pytest.approx(sum(w * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(other) / (11 / 4))) for n, w in parts))
 
