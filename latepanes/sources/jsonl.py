@@ -116,18 +116,22 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("outcome") == MALFORMED).select("file_name", "line_no", "line", "problem")
 
 
-def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON-lines files of a folder and its subfolders as (file_name,
-    line_no, line).
+def file_lines(files: DataFrame, folder: str) -> DataFrame:
+    """(file_name, line_no, line) of landed files that Spark's text reader, batch or
+    stream, read whole from ``folder``; names are relative to it.
 
-    Each file is read whole (a landed file holds a bounded number of lines)
-    and split on newlines, so line numbers are exact; files are spread over
-    tasks.  A final newline does not start an extra line.
+    A landed file holds a bounded number of lines.  A final newline does not start
+    an extra line.
     """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
+    # Spark gives paths as URIs, in which spaces and other characters are escaped.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = folder.split("://")[-1].removeprefix("file:").rstrip("/") + "/"
+    name = F.substring_index(path, root, -1)
     body = F.regexp_replace("value", r"\r?\n\z", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    lines = files.select(name.alias("file_name"), F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of the JSON-lines files in a folder and its subfolders (see ``file_lines``)."""
+    return file_lines(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)

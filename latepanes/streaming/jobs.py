@@ -1,246 +1,79 @@
-"""Streaming jobs over the payment stream, restartable from checkpoints.
+"""Streaming jobs over landed payments, restartable from checkpoints.
 
-The pipeline is a chain of queries joined by Parquet tables in one folder:
+``PaymentStreamJob`` is one query: each micro-batch of landed records goes into
+the job's ledger (``streaming.ledger``), which fills the quarantine, the audit,
+the totals and, if asked for, the panes from the same records.  The checkpoint
+holds which files were read; a stopped job resumes with the batch that it had
+not finished, and that batch replaces what it had written.
 
-* ``classify``: landed payment files -> valid records -> stateful
-  window-scoped dedup -> the classified table (every valid record with its
-  flags and reason; the stream audit);
-* ``quarantine``: invalid records with their problem;
-* ``totals``: accepted records -> sum per merchant and window -> each
-  micro-batch adds its sums to the totals in the idempotent sink and logs the
-  attempt; optionally also appends them to an append-only sink;
-* ``panes``: accepted records -> labelled on-time and late panes.
-
-Every query checkpoints its offsets and state under ``_checkpoints``, and
-every sink write is idempotent per micro-batch, so a stopped job resumes
-without loss or double counting.  ``available_now=True`` processes what has
-landed and stops; otherwise the queries run on a processing-time trigger.
+``available_now=True`` processes what has landed and stops; otherwise a job runs
+on and takes up what lands meanwhile, every ten seconds by default.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latepanes.functions.keys import idempotency_key
-from latepanes.functions.timestamps import format_bound
-from latepanes.operators import panes as pane_ops
-from latepanes.policy import WINDOW_SCOPE, WindowPolicy
+from latepanes.operators.totals import window_totals
+from latepanes.operators.typed import typed_records
 from latepanes.plans.totals_paths import confirmed_windowed
-from latepanes.sinks.upsert import UpsertSink
-from latepanes.streaming.dedup import CLASSIFIED_SCHEMA, classify_stream
-from latepanes.streaming.panes import pane_stream
-from latepanes.streaming.source import DEFAULT_SLACK_SECONDS, payment_stream, quarantine_stream, typed_stream, watermarked
+from latepanes.policy import WindowPolicy
+from latepanes.sinks.timed import TimedTable
+from latepanes.sources.jsonl import MALFORMED, PARSED, parse_lines
+from latepanes.streaming.ingest import landed_lines_stream
+from latepanes.streaming.ledger import PART_SECONDS, STREAM_POLICY, WINDOW, PaymentLedger, totals_columns
+from latepanes.streaming.source import payment_stream
 from latepanes.streaming.triggers import default_state_partitions, start_query
 
-STREAM_POLICY = WindowPolicy(dedup_scope=WINDOW_SCOPE)
-
-
-def _totals_columns() -> list[Column | str]:
-    return [
-        idempotency_key("merchant_id", format_bound("window_start_us")).alias("idempotency_key"),
-        "merchant_id",
-        format_bound("window_start_us").alias("window_start"),
-        format_bound("window_end_us").alias("window_end"),
-        "total",
-    ]
-
+EVERY = "10 seconds"
 
-def _totals_rows(batch: DataFrame) -> DataFrame:
-    return batch.select(*_totals_columns())
 
-
-def _raised_totals(sink: UpsertSink, records: DataFrame) -> DataFrame:
-    """The totals in ``sink`` of the windows of ``records``, with their amounts added."""
-    amount = F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total")
-    rows = _totals_rows(records.groupBy("merchant_id", "window_start_us", "window_end_us").agg(amount))
-    stored = sink.read()
-    if stored is None:
-        return rows
-    before = stored.select("idempotency_key", F.col("total").alias("before"))
-    total = F.col("total") + F.coalesce("before", F.lit(0))
-    return rows.join(before, "idempotency_key", "left").withColumn("total", total).drop("before")
+def start_batches(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, every: str = EVERY
+) -> StreamingQuery:
+    """Hand each micro-batch of ``rows`` to ``write`` with its number."""
+    spark = rows.sparkSession
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return start_query(writer, available_now, every, spark, default_state_partitions(spark))
 
 
 class PaymentStreamJob:
-    """The streaming payment pipeline rooted at one folder."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        policy: WindowPolicy = STREAM_POLICY,
-        slack_seconds: int = DEFAULT_SLACK_SECONDS,
-        every: str = "10 seconds",
-        too_late_first: bool = False,
-        state_partitions: int | None = None,
-    ) -> None:
-        if policy.dedup_scope != WINDOW_SCOPE:
-            raise ValueError("the stream keeps dedup state per merchant and window")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.policy = policy
-        self.slack = slack_seconds
-        self.every = every
-        self.too_late_first = too_late_first
-        self.partitions = state_partitions or default_state_partitions(spark)
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
-
-    # -- queries ---------------------------------------------------------------
-
-    def start_classify(self, landing_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-        raw = payment_stream(self.spark, landing_dir, files_per_batch)
-        classified = classify_stream(typed_stream(raw, self.policy, self.slack), self.policy, self.too_late_first)
-        writer = (
-            classified.writeStream.format("parquet")
-            .option("path", self.path("classified"))
-            .option("checkpointLocation", self.checkpoint("classify"))
-            .outputMode("append")
-        )
-        return start_query(writer, available_now, self.every, self.spark, self.partitions)
-
-    def start_quarantine(self, landing_dir: str, available_now: bool = True) -> StreamingQuery:
-        writer = (
-            quarantine_stream(payment_stream(self.spark, landing_dir))
-            .writeStream.format("parquet")
-            .option("path", self.path("quarantine"))
-            .option("checkpointLocation", self.checkpoint("quarantine"))
-        )
-        return start_query(writer, available_now, self.every, self.spark, self.partitions)
-
-    def classified_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        # By default all landed classified files are read together: the files
-        # of one upstream micro-batch cover the same stretch of the log, so
-        # splitting them would let a watermark run ahead of rows still to
-        # come.  Queries without a watermark may read fewer files per batch.
-        reader = self.spark.readStream.schema(CLASSIFIED_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path("classified"))
-
-    def accepted_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return (
-            self.classified_stream(files_per_batch)
-            .where("accepted")
-            .withColumn("arrival_ts", F.timestamp_micros("arrival_us"))
-        )
-
-    def sink(self) -> UpsertSink:
-        return UpsertSink(self.spark, self.path("totals_sink"))
-
-    def start_totals(self, available_now: bool = True, append_sink: bool = False) -> StreamingQuery:
-        """Add each micro-batch's accepted amounts to the totals in the sink.
+    """The streaming payment job rooted at one folder; ``options`` are the ledger's."""
 
-        The stream holds no window state and needs no watermark, so no record
-        is too late for its total.  A batch that the sink has committed is
-        complete and is not added again.
-        """
-        sink = self.sink()
-        append_path = self.path("append_sink")
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if sink.has_committed(batch_id):
-                return
-            rows = _raised_totals(sink, batch)
-            if append_sink:
-                # Append-only: every emission adds rows, a retried batch too.
-                rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(append_path)
-            sink.publish(rows, batch_id)
+    def __init__(self, spark: SparkSession, root: str, policy: WindowPolicy = STREAM_POLICY, every: str = EVERY, **options) -> None:
+        self.spark, self.root, self.every = spark, root.rstrip("/"), every
+        self.ledger = PaymentLedger(spark, f"{self.root}/ledger", policy, **options)
 
-        writer = self.accepted_stream().writeStream.foreachBatch(write).option("checkpointLocation", self.checkpoint("totals"))
-        return start_query(writer, available_now, self.every, self.spark, self.partitions)
+    def start(self, landing_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+        """Read landed Parquet files of payment records, in the order they landed."""
+        payments = payment_stream(self.spark, landing_dir, files_per_batch)
+        return start_batches(payments, self.ledger.take, f"{self.root}/_checkpoint", available_now, self.every)
 
-    def start_early_panes(self, available_now: bool = True) -> StreamingQuery:
-        """Provisional totals of windows before they close, labelled EARLY.
+    def start_inbox(self, landing_dir: str, available_now: bool = False, files_per_batch: int = 1000) -> StreamingQuery:
+        """Read landed JSON-lines files; lines that are no payment go to ``malformed``.
 
-        The panes are those of the batch job: one for each tick of arrival
-        time in which a record came, however long a micro-batch is.  A record
-        of an earlier tick than those already seen changes the totals after
-        it, and these panes are appended again with the new ``batch_id``.
+        Files that land together are taken in the order of their names.
         """
-        # No watermark here, so the classified files can be taken about one
-        # upstream micro-batch (one file per shuffle partition) at a time.
-        per_batch = self.partitions
-        early_path, ticks_path = self.path("early_panes"), self.path("early_ticks")
-        key = pane_ops.WINDOW_KEY
-        delay = self.policy.early_delay_seconds
-        tick = F.floor(F.col("arrival_us") / F.lit(delay * 1_000_000))
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            own = f"{ticks_path}/batch={batch_id}"
-            sums = [F.min("arrival_us").alias("arrival_us"), F.sum("amount").alias("amount")]
-            in_time = batch.where(F.col("arrival_us") < F.col("window_end_us"))
-            in_time.groupBy(*key, "window_end_us", tick.alias("tick")).agg(*sums).write.mode("overwrite").parquet(own)
-            read = batch.sparkSession.read
-            changed = read.parquet(own).groupBy(*key).agg(F.min("arrival_us").alias("changed_us"))
-            so_far = read.parquet(ticks_path).where(F.col("batch") <= batch_id).join(changed, key, "left_semi")
-            panes = pane_ops.early_panes(so_far, delay).join(changed, key)
-            panes.where(F.col("tick_end_us") > F.col("changed_us")).select(
-                *_totals_columns(),
-                format_bound("tick_end_us").alias("tick_end"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                F.lit(pane_ops.EARLY).alias("pane_timing"),
-            ).write.mode("overwrite").parquet(f"{early_path}/batch={batch_id}")
-
-        writer = self.accepted_stream(per_batch).writeStream.foreachBatch(write).option(
-            "checkpointLocation", self.checkpoint("early")
-        )
-        return start_query(writer, available_now, self.every, self.spark, self.partitions)
-
-    def start_panes(self, available_now: bool = True) -> StreamingQuery:
-        classified = watermarked(self.classified_stream(), self.policy, self.slack)
-        writer = (
-            pane_stream(classified, self.policy)
-            .writeStream.format("parquet")
-            .option("path", self.path("panes"))
-            .option("checkpointLocation", self.checkpoint("panes"))
-            .outputMode("append")
-        )
-        return start_query(writer, available_now, self.every, self.spark, self.partitions)
-
-    # -- results ---------------------------------------------------------------
-
-    def classified(self) -> DataFrame:
-        return self.spark.read.schema(CLASSIFIED_SCHEMA).parquet(self.path("classified"))
-
-    def totals(self) -> DataFrame:
-        return self.sink().read().select("idempotency_key", "merchant_id", "window_start", "window_end", "total")
-
-    def panes(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("panes"))
+        malformed = f"{self.root}/malformed"
 
-    def appended(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("append_sink"))
+        def take(lines: DataFrame, batch_id: int) -> None:
+            parsed = parse_lines(lines)
+            bad = parsed.where(F.col("outcome") == MALFORMED).select("file_name", "line_no", "line", "problem")
+            bad.write.mode("overwrite").parquet(f"{malformed}/batch={batch_id}")
+            payments = parsed.where(F.col("outcome") == PARSED).withColumnsRenamed({"file_name": "source", "line_no": "seq"})
+            self.ledger.take(payments.drop("line", "outcome", "problem"), batch_id)
 
-    def early_panes(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("early_panes")).drop("batch")
+        lines = landed_lines_stream(self.spark, landing_dir, files_per_batch)
+        return start_batches(lines, take, f"{self.root}/_checkpoint", available_now, self.every)
 
-    def dedup_state_sizes(self, batches: int) -> DataFrame:
-        """Live dedup keys held after each micro-batch, read back from the
-        classify query's state store: they rise with new windows and fall as
-        windows pass their horizon."""
-        parts = []
-        for b in range(batches):
-            state = (
-                self.spark.read.format("statestore")
-                .option("batchId", b)
-                .load(self.checkpoint("classify"))
-            )
-            parts.append(
-                state.select(F.lit(b).cast("long").alias("batch_id"), F.size("value.groupState.merchant_id").alias("keys")).groupBy(
-                    "batch_id"
-                ).agg(F.count(F.lit(1)).alias("buckets"), F.coalesce(F.sum("keys"), F.lit(0)).cast("long").alias("live_keys"))
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def load_history(self, history: DataFrame) -> None:
+        """Total the past in one batch run, before the stream first starts.  The
+        stream then knows the payments it held."""
+        self.ledger.take(history, -1)
 
 
 def run(*queries: StreamingQuery) -> None:
@@ -251,21 +84,41 @@ def run(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
+class StreamTotals:
+    """Totals per merchant and window that a stream adds to or replaces."""
+
+    def __init__(self, spark: SparkSession, path: str, window_seconds: int = 60) -> None:
+        self.window_seconds = window_seconds
+        self.table = TimedTable(spark, path, "merchant_id string, window_start_us long, total long", WINDOW)
+
+    def write(self, totals: DataFrame, batch_id: int, add: bool) -> None:
+        """Write the totals of a micro-batch; with ``add`` onto those before it."""
+        part = F.floor(F.col("window_start_us") / (PART_SECONDS * 1_000_000))
+        totals = totals.select(*WINDOW, "total", part.alias("part")).persist()
+        parts = [row.part for row in totals.select("part").distinct().collect()]
+        if add:
+            before = self.table.read(parts, batch_id).select(*WINDOW, F.col("total").alias("before"))
+            raised = F.col("total") + F.coalesce("before", F.lit(0))
+            self.table.write(totals.join(before, WINDOW, "left").withColumn("total", raised), batch_id, parts)
+        else:
+            self.table.write(totals, batch_id, parts)
+        totals.unpersist()
+
+    def read(self) -> DataFrame:
+        end = F.col("window_start_us") + self.window_seconds * 1_000_000
+        return self.table.read().withColumn("window_end_us", end).select(*totals_columns())
+
+
 def start_plain_totals(
     spark: SparkSession, landing_dir: str, root: str, window_seconds: int = 60, available_now: bool = True
 ) -> StreamingQuery:
     """Plain confirmed totals on the stream: no dedup and no lateness test, so a
-    window never closes.  Each micro-batch adds its sums to the totals in the
-    sink, and the stream itself holds no state."""
+    window never closes.  Each micro-batch adds its sums to ``root``/totals, and
+    the stream itself holds no state."""
+    totals = StreamTotals(spark, f"{root}/totals", window_seconds)
     records = confirmed_windowed(payment_stream(spark, landing_dir), window_seconds)
-    sink = UpsertSink(spark, f"{root}/plain_sink")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not sink.has_committed(batch_id):
-            sink.publish(_raised_totals(sink, batch), batch_id)
-
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/plain")
-    return start_query(writer, available_now, "10 seconds", spark, default_state_partitions(spark))
+    write = lambda batch, batch_id: totals.write(window_totals(batch, window_seconds), batch_id, add=True)
+    return start_batches(records, write, f"{root}/_checkpoint", available_now)
 
 
 def start_watermark_totals(
@@ -273,27 +126,20 @@ def start_watermark_totals(
 ) -> StreamingQuery:
     """Confirmed totals in which Spark's event-time watermark, held back by the
     allowed lateness, drops late records (instead of each record's own
-    arrival time deciding)."""
-    raw = payment_stream(spark, landing_dir)
-    from latepanes.operators.typed import typed_records
-
-    typed = typed_records(raw, policy.window_seconds).withColumn("event_ts", F.timestamp_micros("event_us"))
-    totals = (
+    arrival time deciding).  ``dropped_rows`` counts them."""
+    typed = typed_records(payment_stream(spark, landing_dir), policy.window_seconds)
+    summed = (
         typed.where(F.col("status") == "CONFIRMED")
+        .withColumn("event_ts", F.timestamp_micros("event_us"))
         .withWatermark("event_ts", f"{policy.allowed_lateness_seconds} seconds")
         .groupBy("merchant_id", F.window("event_ts", f"{policy.window_seconds} seconds").alias("w"))
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"))
-        .select(
-            "merchant_id",
-            F.unix_micros(F.col("w.start")).alias("window_start_us"),
-            F.unix_micros(F.col("w.end")).alias("window_end_us"),
-            "total",
-        )
+        .select("merchant_id", F.unix_micros(F.col("w.start")).alias("window_start_us"), "total")
     )
-    sink = UpsertSink(spark, f"{root}/watermark_sink")
+    totals = StreamTotals(spark, f"{root}/totals", policy.window_seconds)
     writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: sink.publish(_totals_rows(batch), batch_id))
-        .option("checkpointLocation", f"{root}/_checkpoints/watermark")
+        summed.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: totals.write(batch, batch_id, add=False))
+        .option("checkpointLocation", f"{root}/_checkpoint")
     )
-    return start_query(writer, available_now, "10 seconds", spark, default_state_partitions(spark))
+    return start_query(writer, available_now, EVERY, spark, default_state_partitions(spark))

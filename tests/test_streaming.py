@@ -1,8 +1,8 @@
-"""The streaming pipeline against the batch jobs, including a restart."""
+"""The streaming job against the batch jobs: restarts, late copies, level cost."""
 
-import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import at, payments_df, timed_rows
@@ -12,13 +12,17 @@ from latepanes.operators import panes as pane_ops
 from latepanes.operators.classify import first_classified
 from latepanes.operators.typed import typed_records
 from latepanes.plans.flagship import totals_for_policy
-from latepanes.policy import WindowPolicy
+from latepanes.plans.totals_paths import plain_totals
+from latepanes.session import scratch_root
+from latepanes.sinks.timed import TimedTable
 from latepanes.streaming import jobs
+from latepanes.streaming.ledger import PaymentLedger
 
-POLICY = WindowPolicy(dedup_scope="window")
+POLICY = jobs.STREAM_POLICY
+PANE = ["merchant_id", "window_start_us", "pane_index", "pane_timing", "total"]
 
 
-def _rows():
+def made_up():
     """A log in arrival order, as the ingestion log is written."""
     events = []
     for minute in range(8):
@@ -34,126 +38,143 @@ def _rows():
     return sorted(timed_rows(rows), key=lambda r: r[0])
 
 
-def _land(spark, rows, folder):
+def land(spark, rows, folder):
     spark.createDataFrame(rows, schema.PAYMENTS).coalesce(1).write.mode("append").parquet(folder)
 
 
-def _root(spark):
-    from latepanes.session import scratch_root
-
+def new_root(spark):
     return f"{scratch_root(spark)}/stream-test-{uuid.uuid4().hex[:8]}"
 
 
-def test_stream_totals_and_panes_equal_batch_after_restart(spark):
-    rows = _rows()
-    # Invalid records go to quarantine, not into the totals.
-    rows.append((10_000, "bad", "m0", "2026-07-24T13:00:05+00:00", at(6), 5, "CONFIRMED"))
-    root = _root(spark)
-    landing = f"{root}/landing"
-    half = len(rows) // 2
-    _land(spark, rows[:half], landing)
-    job = jobs.PaymentStreamJob(spark, root)
-    jobs.run(job.start_classify(landing), job.start_quarantine(landing))
-    jobs.run(job.start_totals())
-    # Stop, land the rest, and restart from the checkpoints.
-    _land(spark, rows[half:], landing)
-    end = [(20_000, "end", "end", "2100-01-01T00:00:00Z", "2100-01-01T00:00:00Z", None, "END")]  # made up: closes every window
-    _land(spark, end, landing)
-    job = jobs.PaymentStreamJob(spark, root)
-    jobs.run(job.start_classify(landing), job.start_quarantine(landing))
-    jobs.run(job.start_totals(), job.start_panes())
+def totals_of(ledger):
+    return {(r.merchant_id, r.window_start): r.total for r in ledger.window_totals().collect()}
 
-    raw = payments_df(spark, rows)
-    batch = {(r.merchant_id, r.window_start): r.total for r in totals_for_policy(raw, POLICY).collect()}
-    stream = {(r.merchant_id, r.window_start): r.total for r in job.totals().collect()}
-    assert stream == batch
-    assert job.classified().where(F.col("seq") < 20_000).count() == len(rows) - 1
-    assert spark.read.parquet(job.path("quarantine")).count() == 1
 
-    accepted = first_classified(typed_records(raw, 60), POLICY).where("accepted")
-    expected = pane_ops.pane_history(accepted, early_delay_seconds=None)
-    got = job.panes()
-    cols = ["merchant_id", "window_start_us", "pane_index", "pane_timing", "total"]
-    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+def batch_totals(spark, rows):
+    return {(r.merchant_id, r.window_start): r.total for r in totals_for_policy(payments_df(spark, rows), POLICY).collect()}
 
 
-def test_panes_hold_records_behind_the_watermark_and_after_a_far_future_time(spark):
-    batches = [
-        [(1, "a", "m", at(0), at(1), 1, "CONFIRMED"), (2, "b", "m", at(200), "2100-01-01T00:00:00Z", 2, "CONFIRMED")],
-        [(3, "c", "m", at(4000), at(4001), 4, "CONFIRMED")],
-        [(4, "d", "m", at(4002), at(4003), 8, "CONFIRMED"), (5, "e", "n", at(10), at(11), 16, "CONFIRMED")],
-        [(6, "end", "end", "2100-01-01T00:00:00Z", "2100-01-01T00:00:00Z", None, "END")],  # made up: closes every window
-    ]
-    root = _root(spark)
-    job = jobs.PaymentStreamJob(spark, root)
-    for batch in batches:
-        _land(spark, batch, f"{root}/landing")
-        jobs.run(job.start_classify(f"{root}/landing"))
-        jobs.run(job.start_panes())
-    expected = pane_ops.pane_history(job.classified().where("accepted"), early_delay_seconds=None)
-    cols = ["merchant_id", "window_start_us", "pane_index", "pane_timing", "total"]
-    assert sorted(map(tuple, job.panes().select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+def sorted_rows(df, *columns):
+    return sorted(map(tuple, df.select(*columns).collect()))
 
 
-def test_long_micro_batches_yield_every_early_pane(spark):
-    rows, root = _rows(), _root(spark)
-    job = jobs.PaymentStreamJob(spark, root)
-    # The second run brings records of ticks that the first has already passed.
-    for part in (rows[::2], rows[1::2]):
-        _land(spark, part, f"{root}/landing")
-        jobs.run(job.start_classify(f"{root}/landing"))
-        jobs.run(job.start_early_panes())
-    expected = pane_ops.early_panes(job.classified().where("accepted"))
-    latest = {}
-    for r in sorted(job.early_panes().collect(), key=lambda r: r.batch_id):
-        latest[r.merchant_id, r.window_start, r.tick_end] = r.total
-    bounds = [format_bound(c) for c in ("window_start_us", "tick_end_us")]
-    assert latest == {(m, w, t): total for m, w, t, total in expected.select("merchant_id", *bounds, "total").collect()}
-    assert len({key[:2] for key in latest}) == 16
+def batch_panes(spark, rows):
+    accepted = first_classified(typed_records(payments_df(spark, rows), 60), POLICY).where("accepted")
+    return sorted_rows(pane_ops.pane_history(accepted, early_delay_seconds=None), *PANE)
+
 
+def test_all_tables_equal_batch_after_a_restart(spark):
+    invalid = (10_000, "bad", "m0", "2026-07-24T13:00:05+00:00", at(6), 5, "CONFIRMED")
+    rows, root = [*made_up(), invalid], new_root(spark)
+    for part in (rows[:30], rows[30:]):
+        land(spark, part, f"{root}/landing")
+        job = jobs.PaymentStreamJob(spark, root, keep_panes=True, keep_appended=True)
+        jobs.run(job.start(f"{root}/landing"))
+    ledger = job.ledger
+    ledger.finish()
+    assert totals_of(ledger) == batch_totals(spark, rows)
+    assert ledger.records.read().count() == len(rows) - 1
+    assert [r.problem for r in ledger.quarantine().collect()] == ["bad_event_time"]
+    assert sorted_rows(ledger.panes.read(), *PANE) == batch_panes(spark, rows)
+    logged = ["idempotency_key", "total"]
+    assert sorted_rows(ledger.attempts(), *logged) == sorted_rows(spark.read.parquet(ledger.path("appended")), *logged)
 
-def test_retried_micro_batch_publishes_once(spark):
-    from latepanes.sinks.upsert import UpsertSink
 
-    sink = UpsertSink(spark, f"{_root(spark)}/sink")
-    df = spark.createDataFrame([("m|w", "m", "w", "e", 5)], "idempotency_key string, merchant_id string, window_start string, window_end string, total long")
-    sink.publish(df, 3)
-    sink.publish(df, 3)
-    assert sink.read().count() == 1
-    assert sorted(r.attempt for r in sink.attempts().collect()) == [1, 2]
-    assert os.path.isdir(sink.data_path.removeprefix("file:"))
+def test_a_batch_taken_again_changes_nothing(spark):
+    rows, ledger = made_up(), PaymentLedger(spark, new_root(spark), keep_panes=True)
+    for batch_id, part in enumerate([rows[:25], rows[25:]]):
+        for _ in range(2):
+            ledger.take(payments_df(spark, part), batch_id)
+    ledger.finish()
+    assert totals_of(ledger) == batch_totals(spark, rows)
+    assert sorted_rows(ledger.panes.read(), *PANE) == batch_panes(spark, rows)
+    assert {(r.batch, r.attempt) for r in ledger.attempts().collect()} == {(0, 1), (0, 2), (1, 1), (1, 2)}
 
 
-def test_records_behind_others_and_far_future_times_are_all_counted(spark):
-    """A record far behind the newest, and wrong times far ahead, cost no payment."""
+def test_a_copy_or_a_new_payment_read_hours_later(spark):
+    """Both after the window's horizon: the copy is a duplicate, the new one counts
+    and goes on from the window's last pane."""
     batches = [
-        [(1, "a", "m", at(0), at(1), 1, "CONFIRMED"), (2, "b", "m", at(200), at(210), 2, "CONFIRMED")],
-        [(3, "c", "m", at(100), at(107), 4, "CONFIRMED"), (4, "d", "m", at(205), "2100-01-01T00:00:00Z", 8, "CONFIRMED")],
-        [(5, "e", "m", "2100-01-01T00:00:00Z", at(220), 16, "CONFIRMED"), (6, "a", "m", at(0), at(2), 1, "CONFIRMED")],
-        [(7, "f", "m", at(215), at(221), 32, "CONFIRMED"), (8, "b", "m", at(200), at(211), 2, "CONFIRMED")],
+        [(1, "a", "m", at(0), at(1), 10, "CONFIRMED"), (2, "b", "m", at(200), "2100-01-01T00:00:00Z", 2, "CONFIRMED")],
+        [(3, "c", "m", at(40_000), at(40_001), 4, "CONFIRMED")],
+        [(4, "a", "m", at(0), at(2), 10, "CONFIRMED"), (5, "d", "m", at(5), at(70), 1, "CONFIRMED")],
+        [(6, "a", "m", at(0), at(3), 10, "CONFIRMED"), (7, "e", "m", at(6), at(7), 5, "CONFIRMED")],
     ]
-    root = _root(spark)
+    ledger = PaymentLedger(spark, new_root(spark), keep_panes=True)
+    for batch_id, batch in enumerate(batches):
+        ledger.take(payments_df(spark, batch), batch_id)
+    ledger.finish()
+    assert totals_of(ledger) == batch_totals(spark, [row for batch in batches for row in batch])
+    reasons = {r.seq: r.reason for r in ledger.records.read().collect()}
+    assert reasons[4] == reasons[6] == "duplicate" and reasons[5] == reasons[7] == "accepted"
+    first = [row[2:] for row in sorted_rows(ledger.panes.read().where(F.col("window_end_us") == F.unix_micros(F.lit(at(60)).cast("timestamp"))), *PANE)]
+    assert first == [(0, "ON_TIME", 10), (1, "LATE", 11), (2, "LATE", 16)]
+
+
+def test_a_too_late_record_uses_up_its_id_for_the_audit_but_not_for_dedup(spark):
+    rows = [(1, "a", "m", at(0), at(300), 1, "CONFIRMED"), (2, "a", "m", at(0), at(1), 2, "CONFIRMED"), (3, "a", "m", at(0), at(2), 3, "PENDING")]
+    for batches in ([rows], [[row] for row in rows]):
+        ledger = PaymentLedger(spark, new_root(spark))
+        for batch_id, batch in enumerate(batches):
+            ledger.take(payments_df(spark, batch), batch_id)
+        flags = sorted_rows(ledger.records.read(), "seq", "reason", "passed")
+        assert flags == [(1, "too_late", False), (2, "duplicate", True), (3, "duplicate", False)]
+        assert totals_of(ledger) == {}
+
+
+@pytest.mark.parametrize("cut", [1, 33])
+def test_history_hands_its_payments_to_the_stream(spark, cut):
+    rows, root = made_up(), new_root(spark)
     job = jobs.PaymentStreamJob(spark, root)
-    for batch in batches:
-        _land(spark, batch, f"{root}/landing")
-        jobs.run(job.start_classify(f"{root}/landing"))
-        jobs.run(job.start_totals())
-    rows = [row for batch in batches for row in batch]
-    whole = totals_for_policy(payments_df(spark, rows), POLICY)
-    assert {(r.window_start, r.total) for r in job.totals().collect()} == {(r.window_start, r.total) for r in whole.collect()}
-    assert job.classified().count() == len(rows)
+    job.load_history(payments_df(spark, rows[:cut]))
+    for part in (rows[cut : cut + 9], rows[cut + 9 :]):
+        land(spark, part, f"{root}/landing")
+        jobs.run(jobs.PaymentStreamJob(spark, root).start(f"{root}/landing"))
+    assert totals_of(job.ledger) == batch_totals(spark, rows)
+    history = {(r.merchant_id, r.window_start): r.total for r in job.ledger.window_totals(before=0).collect()}
+    assert history == batch_totals(spark, rows[:cut])
+
+
+def test_live_ids_fall_once_windows_pass_their_horizon(spark):
+    ledger = PaymentLedger(spark, new_root(spark), slack_seconds=0)
+    # Window 0-60 is past its horizon once the log has reached second 180.
+    for batch_id, (event, arrival) in enumerate([(0, 1), (10, 100), (150, 179), (160, 180), (200, 201)]):
+        ledger.take(payments_df(spark, timed_rows([(batch_id, f"p{batch_id}", "m", event, arrival, 1, "CONFIRMED")])), batch_id)
+    assert sorted_rows(ledger.live_ids(), "batch_id", "live_ids") == [(0, 1), (1, 2), (2, 3), (3, 2), (4, 3)]
+
+
+def test_files_read_for_a_batch_stay_few_over_many_batches(spark):
+    table = TimedTable(spark, new_root(spark), "k string, v long", ["k"], most_batches=5)
+    files = []
+    for batch_id in range(30):
+        rows = spark.createDataFrame([("a", batch_id, 0), (f"k{batch_id}", 1, 0), ("b", batch_id, batch_id)], "k string, v long, part long")
+        table.write(rows, batch_id, [0, batch_id])
+        files.append(len(table.read([0], batch_id + 1).inputFiles()))
+    assert max(files) <= 7 and files[-1] <= 7
+    newest = {r.k: r.v for r in table.read([0]).collect()}
+    assert newest == {"a": 29, "b": 0} | {f"k{i}": 1 for i in range(30)}
+    assert table.read([0], before=11).where("k = 'a'").first().v == 10
 
 
-def test_plain_totals_over_several_runs_equal_batch_and_hold_no_state(spark):
-    from latepanes.plans.totals_paths import plain_totals
-    from latepanes.sinks.upsert import UpsertSink
+def test_long_micro_batches_yield_every_early_pane(spark):
+    rows, ledger = made_up(), PaymentLedger(spark, new_root(spark), keep_early=True)
+    # The second batch brings records of ticks that the first has already passed.
+    for batch_id, part in enumerate([rows[::2], rows[1::2]]):
+        ledger.take(payments_df(spark, part), batch_id)
+    latest = {}
+    for r in ledger.early.read().orderBy("batch").collect():
+        latest[r.merchant_id, r.window_start_us, r.tick_end_us] = r.total
+    expected = pane_ops.early_panes(ledger.records.read().where("accepted"))
+    assert latest == {(r.merchant_id, r.window_start_us, r.tick_end_us): r.total for r in expected.collect()}
+    assert len({key[:2] for key in latest}) == 16
 
-    rows, root = _rows(), _root(spark)
+
+def test_plain_totals_over_several_runs_equal_batch_and_hold_no_state(spark):
+    rows, root = made_up(), new_root(spark)
     for part in (rows[:20], rows[20:21], rows[21:]):
-        _land(spark, part, f"{root}/landing")
+        land(spark, part, f"{root}/landing")
         query = jobs.start_plain_totals(spark, f"{root}/landing", root)
         jobs.run(query)
         assert not query.lastProgress["stateOperators"]
-    key = lambda r: (r.merchant_id, r.window_start, r.window_end, r.total)
-    got = UpsertSink(spark, f"{root}/plain_sink").read()
-    assert sorted(map(key, got.collect())) == sorted(map(key, plain_totals(payments_df(spark, rows)).collect()))
+    columns = ["merchant_id", "window_start", "window_end", "total"]
+    assert sorted_rows(jobs.StreamTotals(spark, f"{root}/totals").read(), *columns) == sorted_rows(plain_totals(payments_df(spark, rows)), *columns)
