@@ -45,6 +45,8 @@ BLOCK_TOKENS = 1 << 21
 #: A power of two.
 SEGMENT_BYTES = 1 << 18
 HASHES = 3
+#: What tells n-grams of one segment apart; the bits above choose the segment.
+LOCAL_BITS = 40
 #: Each level of a count is this much larger than the one before.
 LEVEL_FACTOR = 2.0
 MAX_LEVELS = 32
@@ -77,17 +79,16 @@ def preceding(tokens: np.ndarray) -> np.ndarray:
     return np.concatenate([tokens[-1:], tokens[:-1]])
 
 
-def gram_counts(docs: DataFrame, words: int) -> DataFrame:
-    """(gram, n) for the n-grams of ``docs`` of 1 or 2 words, summed within each
-    task first."""
+def counted_grams(docs: DataFrame, words: int, schema: str, packed: Callable[[np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
+    """The n-grams of ``docs`` of 1 or 2 words with their counts, summed within each
+    task first, as the rows that ``packed`` makes of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def summed() -> pa.RecordBatch:
-            tokens = np.concatenate(held) if held else np.zeros(0, np.uint64)
-            gram, n = np.unique(tokens if words == 1 else pairs(tokens, preceding(tokens)), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
+            tokens = np.concatenate(held)
+            return packed(*np.unique(tokens if words == 1 else pairs(tokens, preceding(tokens)), return_counts=True))
 
         for batch in batches:
             for tokens in hashed_texts(batch.column(0)):
@@ -96,9 +97,16 @@ def gram_counts(docs: DataFrame, words: int) -> DataFrame:
                 if size >= TOKENS_AT_ONCE:
                     yield summed()
                     held, size = [], 0
-        yield summed()
+        if held:
+            yield summed()
 
-    return docs.select("text").mapInArrow(count, "gram long, n long")
+    return docs.select("text").mapInArrow(count, schema)
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(gram, n) of each word of ``docs``."""
+    rows = lambda grams, counts: pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
+    return counted_grams(docs, 1, "gram long, n long", rows).groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def levels_of(counts: np.ndarray) -> np.ndarray:
@@ -113,41 +121,80 @@ def counts_of(levels: np.ndarray) -> np.ndarray:
 
 def bit_positions(grams: np.ndarray, level: np.ndarray | int, turn: int) -> np.ndarray:
     """The bit within its segment that a hash function sets for a gram's level."""
-    mixed = (grams ^ (np.asarray(level, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))) * MIX
+    local = grams & np.uint64((1 << LOCAL_BITS) - 1)
+    mixed = (local ^ (np.asarray(level, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))) * MIX
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9 + 2 * turn)
     return (mixed >> np.uint64(20)) & np.uint64(8 * SEGMENT_BYTES - 1)
 
 
 def segment_of(grams: np.ndarray, segments: int) -> np.ndarray:
-    """The segment that holds each gram, as Spark's pmod finds it for the signed number."""
-    return np.mod(grams.view(np.int64), np.int64(segments))
+    """The segment that holds each gram."""
+    return ((grams >> np.uint64(LOCAL_BITS)) % np.uint64(segments)).astype(np.int64)
+
+
+PACKED = "segment long, grams binary, counts binary"
+
+
+def packed_by_segment(grams: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatch:
+    """A PACKED row for each segment, with LOCAL_BITS for each gram and 32 bits for
+    its count."""
+    segment = segment_of(grams, segments)
+    order = np.argsort(segment, kind="stable")
+    ends = np.flatnonzero(np.diff(segment[order], append=-1)) + 1
+    spans = [*zip([0, *ends], ends)]
+    local = grams[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : LOCAL_BITS // 8]
+    parts = [[data[a:b].tobytes() for a, b in spans] for data in (local, counts[order].astype("<u4"))]
+    return pa.RecordBatch.from_arrays([pa.array(segment[order][ends - 1]), *(pa.array(part, pa.binary()) for part in parts)], ["segment", "grams", "counts"])
 
 
-def filter_segments(words: DataFrame, pairs: DataFrame, segments: int) -> DataFrame:
-    """(segment, bits) of the filter over all words and pairs.
+def unpacked(grams: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of one segment, and the sums of their counts."""
+    local = np.frombuffer(b"".join(grams), np.uint8).reshape(-1, LOCAL_BITS // 8)
+    whole = np.zeros((len(local), 8), np.uint8)
+    whole[:, : LOCAL_BITS // 8] = local
+    found, of = np.unique(whole.view("<u8").ravel(), return_inverse=True)
+    return found, np.bincount(of, np.frombuffer(b"".join(counts), "<u4"), len(found)).astype(np.int64)
+
+
+def filter_segments(words: DataFrame, docs: DataFrame, segments: int) -> DataFrame:
+    """(segment, bits) of the filter over all ``words`` and the word pairs of ``docs``.
 
     A gram's bits lie in one segment, and one task fills a segment whole, so
     that only finished segments travel.
     """
 
+    def filled(segment: int, grams: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
+        bits = np.zeros(SEGMENT_BYTES, np.uint8)
+        found, n = unpacked(grams, counts)
+        levels = levels_of(n)
+        for level in range(1, int(levels.max()) + 1):
+            for turn in range(HASHES):
+                at = bit_positions(found[levels >= level], level, turn)
+                np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+        return pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([bits.tobytes()])], ["segment", "bits"])
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled: dict[int, np.ndarray] = {}
+        segment, grams, counts = None, [], []
         for batch in batches:
-            segment, gram, n = (column.to_numpy() for column in batch.columns)
-            order = np.argsort(segment, kind="stable")
-            ends = np.flatnonzero(np.diff(segment[order], append=-1)) + 1
-            for own in np.split(order, ends[:-1]) if len(order) else []:
-                bits = filled.setdefault(int(segment[own[0]]), np.zeros(SEGMENT_BYTES, np.uint8))
-                grams, levels = gram[own].view(np.uint64), levels_of(n[own])
-                for level in range(1, int(levels.max()) + 1):
-                    for turn in range(HASHES):
-                        at = bit_positions(grams[levels >= level], level, turn)
-                        np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
-        for segment, bits in filled.items():
-            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([bits.tobytes()])], ["segment", "bits"])
-
-    dealt = words.unionByName(pairs).withColumn("segment", F.pmod("gram", F.lit(segments))).repartition("segment")
-    return dealt.groupBy("segment", "gram").agg(F.sum("n").alias("n")).mapInArrow(fill, "segment long, bits binary")
+            for own, gram, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if own != segment and grams:
+                    yield filled(segment, grams, counts)
+                    grams, counts = [], []
+                segment = own
+                grams.append(gram)
+                counts.append(n)
+        if grams:
+            yield filled(segment, grams, counts)
+
+    def pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                gram, n = (column.to_numpy() for column in batch.columns)
+                yield packed_by_segment(gram.view(np.uint64), n, segments)
+
+    of_pairs = counted_grams(docs, 2, PACKED, lambda grams, counts: packed_by_segment(grams, counts, segments))
+    packed = words.select("gram", "n").mapInArrow(pack_words, PACKED).unionByName(of_pairs)
+    return packed.repartition("segment").sortWithinPartitions("segment").mapInArrow(fill, "segment long, bits binary")
 
 
 def probed(bits: np.ndarray, starts: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -196,7 +243,7 @@ class Model:
 def learn_model(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
     """The model of all texts of ``docs``, the exact (gram, n) of its words, and
     the segments of its filter, which holds every word and pair of the texts."""
-    words = stored(gram_counts(docs, 1).groupBy("gram").agg(F.sum("n").alias("n")))
+    words = stored(word_counts(docs))
     # Groups of about equal counts, to choose how many are frequent.
     group = F.floor(4 * F.log2("n")).alias("group")
     sizes = words.groupBy(group).agg(F.count("*").alias("words"), F.sum("n").alias("tokens"), F.min("n").alias("least")).collect()
@@ -212,7 +259,7 @@ def learn_model(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
     order = np.argsort(gram)
     segments = max(1, math.ceil(total * BYTES_PER_TOKEN / SEGMENT_BYTES))
     model = Model(gram[order], frequent["n"].to_numpy()[order], total, distinct, segments)
-    return model, words, filter_segments(words, gram_counts(docs, 2), segments)
+    return model, words, filter_segments(words, docs, segments)
 
 
 MEASURES = "n_tokens: long, n_known: long, log_counts: double, score: double, rare: array<struct<gram: long, times: long>>"

@@ -57,6 +57,14 @@ def space_separated(text: bytes) -> list[str]:
     return words if "" not in words else [word[1:] for word in WORD.findall(" " + whole)]
 
 
+def count_of(text: bytes, memory: WordMemory) -> int:
+    """A text's tokens.  One that holds the sign by which the model marks spaces goes
+    through it whole, as the sign joins with real spaces."""
+    if SPACE.encode() in text:
+        return memory.encode(text.decode(errors="replace"))
+    return sum(memory.values_of(space_separated(text)))
+
+
 @cache
 def word_counts(model_path: str, single: tuple[str, ...]) -> WordMemory:
     """One memory for each worker process and model."""
@@ -75,7 +83,7 @@ def token_count(text: str, model_path: str):
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memory = word_counts(model_path, single)
         for batch in batches:
-            yield pa.array([sum(memory.values_of(space_separated(text))) for text in utf8(batch)], pa.int64())
+            yield pa.array([count_of(text, memory) for text in utf8(batch)], pa.int64())
 
     return count(text)
 

@@ -73,6 +73,16 @@ def test_token_counts_equal_the_library(docs, no_docs):
     assert token_counts.count_tokens(no_docs, path).count() == 0
 
 
+def test_token_counts_next_to_the_sign_for_spaces(spark):
+    import sentencepiece
+
+    path, draw = tokenizer(token_counts.MODEL_FILE), random.Random(8)
+    texts = ["▁  ", " ▁", "▁▁ a"] + ["".join(draw.choice("▁ ab\n") for _ in range(draw.randint(1, 12))) for _ in range(3000)]
+    rows = token_counts.count_tokens(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), path).collect()
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [row.n_tokens for row in sorted(rows)] == [len(ids) for ids in model.encode(texts)]
+
+
 def test_packing_is_an_exact_round_trip_without_gaps(docs, no_docs):
     import numpy as np
     from tokenizers import Tokenizer
