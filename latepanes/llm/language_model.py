@@ -54,7 +54,7 @@ MAX_LEVELS = 32
 #: word's own frequency.
 PAIR_WEIGHT = 0.1
 
-TOKENS_AT_ONCE = 1 << 22
+TOKENS_AT_ONCE = 1 << 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 #: Gives the filter's level of each gram.
@@ -288,7 +288,7 @@ def measures(texts: pa.Array | pa.ChunkedArray, model: Model, level: Levels) ->
     for tokens in hashed_texts(texts):
         held.append(tokens)
         size += len(tokens)
-        if size >= TOKENS_AT_ONCE // 8:
+        if size >= TOKENS_AT_ONCE // 4:
             add(held)
             held, size = [], 0
     if held:
