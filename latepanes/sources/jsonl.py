@@ -18,7 +18,7 @@ JSON value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latepanes.schema import LINE_PAYMENT
@@ -116,22 +116,33 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("outcome") == MALFORMED).select("file_name", "line_no", "line", "problem")
 
 
-def file_lines(files: DataFrame, folder: str) -> DataFrame:
-    """(file_name, line_no, line) of landed files that Spark's text reader, batch or
-    stream, read whole from ``folder``; names are relative to it.
+#: Where each line of a landed file was read: its file, and the block of the file.
+PLACE = ["_metadata.file_path", "_metadata.file_block_start", "value"]
 
-    A landed file holds a bounded number of lines.  A final newline does not start
-    an extra line.
+
+def numbered_lines(read: DataFrame, folder: str) -> DataFrame:
+    """(file_name, line_no, line) of the PLACE columns of text files in ``folder``;
+    names are relative to it.
+
+    A large file is read in blocks by many tasks.  Lines are counted per block, and
+    the sum of the blocks before it gives each block its first number.  ``read``
+    must give the same partitions whenever it is read.
     """
     # Spark gives paths as URIs, in which spaces and other characters are escaped.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
     root = folder.split("://")[-1].removeprefix("file:").rstrip("/") + "/"
-    name = F.substring_index(path, root, -1)
-    body = F.regexp_replace("value", r"\r?\n\z", "")
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    lines = read.withColumn("row", F.monotonically_increasing_id())
+    block = ["file_path", "file_block_start"]
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy(*block).agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    starts = starts.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))).drop("lines")
+    return lines.join(starts, block).select(
+        F.substring_index(path, root, -1).alias("file_name"),
+        (F.col("before") + F.col("row") - F.col("first") + 1).alias("line_no"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines of the JSON-lines files in a folder and its subfolders (see ``file_lines``)."""
-    return file_lines(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
+    """Raw lines of the JSON-lines files in a folder and its subfolders."""
+    return numbered_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(*PLACE), folder)

@@ -14,16 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from latepanes.operators.totals import window_totals
+from latepanes import schema
+from latepanes.functions.timestamps import format_bound
 from latepanes.operators.typed import typed_records
 from latepanes.plans.totals_paths import confirmed_windowed
 from latepanes.policy import WindowPolicy
 from latepanes.sinks.timed import TimedTable
-from latepanes.sources.jsonl import MALFORMED, PARSED, parse_lines
+from latepanes.sources.jsonl import MALFORMED, PARSED, numbered_lines, parse_lines
 from latepanes.streaming.ingest import landed_lines_stream
 from latepanes.streaming.ledger import PART_SECONDS, STREAM_POLICY, WINDOW, PaymentLedger, totals_columns
 from latepanes.streaming.source import payment_stream
@@ -61,7 +62,7 @@ class PaymentStreamJob:
         malformed = f"{self.root}/malformed"
 
         def take(lines: DataFrame, batch_id: int) -> None:
-            parsed = parse_lines(lines)
+            parsed = parse_lines(numbered_lines(lines, landing_dir))
             bad = parsed.where(F.col("outcome") == MALFORMED).select("file_name", "line_no", "line", "problem")
             bad.write.mode("overwrite").parquet(f"{malformed}/batch={batch_id}")
             payments = parsed.where(F.col("outcome") == PARSED).withColumnsRenamed({"file_name": "source", "line_no": "seq"})
@@ -84,29 +85,35 @@ def run(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
+def sums() -> list[Column]:
+    """What a total is made of; null amounts add nothing."""
+    return [F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"), F.count("*").alias("payments")]
+
+
 class StreamTotals:
-    """Totals per merchant and window that a stream adds to or replaces."""
+    """Totals per merchant and window, and the number of payments in each, that a
+    stream adds to or replaces."""
 
     def __init__(self, spark: SparkSession, path: str, window_seconds: int = 60) -> None:
         self.window_seconds = window_seconds
-        self.table = TimedTable(spark, path, "merchant_id string, window_start_us long, total long", WINDOW)
+        self.table = TimedTable(spark, path, "merchant_id string, window_start_us long, total long, payments long", WINDOW)
 
     def write(self, totals: DataFrame, batch_id: int, add: bool) -> None:
         """Write the totals of a micro-batch; with ``add`` onto those before it."""
         part = F.floor(F.col("window_start_us") / (PART_SECONDS * 1_000_000))
-        totals = totals.select(*WINDOW, "total", part.alias("part")).persist()
+        totals = totals.select(*WINDOW, "total", "payments", part.alias("part")).persist()
         parts = [row.part for row in totals.select("part").distinct().collect()]
+        raised = totals
         if add:
-            before = self.table.read(parts, batch_id).select(*WINDOW, F.col("total").alias("before"))
-            raised = F.col("total") + F.coalesce("before", F.lit(0))
-            self.table.write(totals.join(before, WINDOW, "left").withColumn("total", raised), batch_id, parts)
-        else:
-            self.table.write(totals, batch_id, parts)
+            before = self.table.read(parts, batch_id).select(*WINDOW, F.struct("total", "payments").alias("before"))
+            raise_by = {name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in ("total", "payments")}
+            raised = totals.join(before, WINDOW, "left").withColumns(raise_by)
+        self.table.write(raised, batch_id, parts)
         totals.unpersist()
 
     def read(self) -> DataFrame:
         end = F.col("window_start_us") + self.window_seconds * 1_000_000
-        return self.table.read().withColumn("window_end_us", end).select(*totals_columns())
+        return self.table.read().withColumn("window_end_us", end).select(*totals_columns(), "payments")
 
 
 def start_plain_totals(
@@ -117,7 +124,7 @@ def start_plain_totals(
     the stream itself holds no state."""
     totals = StreamTotals(spark, f"{root}/totals", window_seconds)
     records = confirmed_windowed(payment_stream(spark, landing_dir), window_seconds)
-    write = lambda batch, batch_id: totals.write(window_totals(batch, window_seconds), batch_id, add=True)
+    write = lambda batch, batch_id: totals.write(batch.groupBy(*WINDOW).agg(*sums()), batch_id, add=True)
     return start_batches(records, write, f"{root}/_checkpoint", available_now)
 
 
@@ -125,16 +132,16 @@ def start_watermark_totals(
     spark: SparkSession, landing_dir: str, root: str, policy: WindowPolicy = STREAM_POLICY, available_now: bool = True
 ) -> StreamingQuery:
     """Confirmed totals in which Spark's event-time watermark, held back by the
-    allowed lateness, drops late records (instead of each record's own
-    arrival time deciding).  ``dropped_rows`` counts them."""
+    allowed lateness, drops late records (instead of each record's own arrival
+    time deciding).  ``dropped_payments`` accounts for them."""
     typed = typed_records(payment_stream(spark, landing_dir), policy.window_seconds)
     summed = (
         typed.where(F.col("status") == "CONFIRMED")
         .withColumn("event_ts", F.timestamp_micros("event_us"))
         .withWatermark("event_ts", f"{policy.allowed_lateness_seconds} seconds")
         .groupBy("merchant_id", F.window("event_ts", f"{policy.window_seconds} seconds").alias("w"))
-        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"))
-        .select("merchant_id", F.unix_micros(F.col("w.start")).alias("window_start_us"), "total")
+        .agg(*sums())
+        .select("merchant_id", F.unix_micros(F.col("w.start")).alias("window_start_us"), "total", "payments")
     )
     totals = StreamTotals(spark, f"{root}/totals", policy.window_seconds)
     writer = (
@@ -143,3 +150,18 @@ def start_watermark_totals(
         .option("checkpointLocation", f"{root}/_checkpoint")
     )
     return start_query(writer, available_now, EVERY, spark, default_state_partitions(spark))
+
+
+def dropped_payments(spark: SparkSession, landing_dir: str, root: str, policy: WindowPolicy = STREAM_POLICY) -> DataFrame:
+    """(merchant_id, window_start, landed, counted, dropped) of each window from which
+    ``start_watermark_totals`` dropped payments; those that landed are either
+    counted or dropped."""
+    landed = typed_records(spark.read.schema(schema.PAYMENTS).parquet(landing_dir), policy.window_seconds)
+    per_window = landed.where(F.col("status") == "CONFIRMED").groupBy(*WINDOW).agg(F.count("*").alias("landed"))
+    start = format_bound("window_start_us").alias("window_start")
+    counted = StreamTotals(spark, f"{root}/totals", policy.window_seconds).read()
+    joined = per_window.select("merchant_id", start, "landed").join(
+        counted.select("merchant_id", "window_start", F.col("payments").alias("counted")), ["merchant_id", "window_start"], "left"
+    )
+    joined = joined.withColumn("counted", F.coalesce("counted", F.lit(0)))
+    return joined.withColumn("dropped", F.col("landed") - F.col("counted")).where("dropped > 0")

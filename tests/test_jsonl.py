@@ -1,4 +1,6 @@
-from latepanes.sources.jsonl import parse_lines
+from pyspark.sql import functions as F
+
+from latepanes.sources.jsonl import parse_lines, read_landed_files
 
 
 def test_line_rules(spark):
@@ -35,3 +37,18 @@ def test_line_rules(spark):
     assert got[1].amount == 12 and got[5].amount == -40 and got[6].amount == 42655 and got[7].amount == -2
     assert got[12].amount is None and got[12].status == "CONFIRMED" and got[15].amount == 7
     assert got[16].event_id == " m " and got[16].merchant_id == "é" and got[17].amount == 1000
+
+
+def test_a_large_file_is_read_by_many_tasks_with_exact_line_numbers(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "one small.jsonl").write_text("first\r\n\nthird")
+    (tmp_path / "in" / "large.jsonl").write_text("".join(f"line {i} {'x' * (i % 90)}\n" for i in range(1, 5001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    lines = read_landed_files(spark, str(tmp_path))
+    found = lines.withColumn("task", F.spark_partition_id()).collect()
+    assert spark.read.text(str(tmp_path), recursiveFileLookup=True).rdd.getNumPartitions() > 5
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    large = sorted((r.line_no, r.line.split(" ")[1]) for r in found if r.file_name == "in/large.jsonl")
+    assert large == [(i, str(i)) for i in range(1, 5001)]
+    assert sorted((r.line_no, r.line) for r in found if r.file_name == "in/one small.jsonl") == [(1, "first"), (2, ""), (3, "third")]

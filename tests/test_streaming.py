@@ -14,6 +14,7 @@ from latepanes.operators.typed import typed_records
 from latepanes.plans.flagship import totals_for_policy
 from latepanes.plans.totals_paths import plain_totals
 from latepanes.session import scratch_root
+from latepanes.sinks.panes import PaneSinks
 from latepanes.sinks.timed import TimedTable
 from latepanes.streaming import jobs
 from latepanes.streaming.ledger import PaymentLedger
@@ -178,3 +179,53 @@ def test_plain_totals_over_several_runs_equal_batch_and_hold_no_state(spark):
         assert not query.lastProgress["stateOperators"]
     columns = ["merchant_id", "window_start", "window_end", "total"]
     assert sorted_rows(jobs.StreamTotals(spark, f"{root}/totals").read(), *columns) == sorted_rows(plain_totals(payments_df(spark, rows)), *columns)
+
+
+def test_payments_behind_the_watermark_are_accounted_for(spark):
+    root = new_root(spark)
+    batches = [[(0, "a", 1), (1, "b", 2000)], [(2, "c", 2001)], [(3, "d", 5), (4, "e", 2002), (5, "f", 8)], [(6, "g", 9), (7, "h", 2100)]]
+    for batch in batches:
+        land(spark, timed_rows([(seq, event, "m", second, second, 1, "CONFIRMED") for seq, event, second in batch]), f"{root}/landing")
+        jobs.run(jobs.start_watermark_totals(spark, f"{root}/landing", root))
+    dropped = jobs.dropped_payments(spark, f"{root}/landing", root).collect()
+    assert [(r.landed, r.counted, r.dropped) for r in dropped] == [(4, 1, 3)]
+    counted = jobs.StreamTotals(spark, f"{root}/totals").read().agg(F.sum("payments")).first()[0]
+    assert counted + 3 == sum(map(len, batches))
+
+
+def test_inbox_files_count_in_the_order_of_their_names_whatever_they_are_called(spark, tmp_path):
+    line = lambda event, status, amount: (
+        f'{{"event_id": "{event}", "merchant_id": "m", "event_time": "{at(1)}", "arrival_time": "{at(2)}", "status": "{status}", "amount": {amount}}}'
+    )
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    # The second file was written first, but its name comes last.
+    (inbox / "b é+1.jsonl").write_text(line("x", "CONFIRMED", 5) + "\n\n" + line("y", "CONFIRMED", 7) + "\r\nnot json\n")
+    (inbox / "a.jsonl").write_text(line("x", "PENDING", 5))
+    job = jobs.PaymentStreamJob(spark, new_root(spark))
+    query = job.start_inbox(str(inbox))
+    query.processAllAvailable()
+    (inbox / "c.jsonl").write_text(line("z", "CONFIRMED", 100) + "\n" + line("y", "CONFIRMED", 7) + "\n")
+    query.processAllAvailable()
+    query.stop()
+    assert list(totals_of(job.ledger).values()) == [107]
+    assert sorted_rows(job.ledger.records.read(), "source", "seq", "reason") == [
+        ("a.jsonl", 1, "not_confirmed"), ("b é+1.jsonl", 1, "duplicate"), ("b é+1.jsonl", 3, "accepted"),
+        ("c.jsonl", 1, "accepted"), ("c.jsonl", 2, "duplicate"),
+    ]
+    malformed = spark.read.parquet(f"{job.root}/malformed").collect()
+    assert [(r.file_name, r.line_no, r.line) for r in malformed] == [("b é+1.jsonl", 4, "not json")]
+
+
+def test_panes_reach_both_sinks_and_every_attempt_is_logged(spark):
+    sinks = PaneSinks(spark, new_root(spark))
+    ledger = PaymentLedger(spark, new_root(spark), deliver=sinks.deliver)
+    rows = made_up()
+    for batch_id, part in enumerate([rows[:25], rows[25:]]):
+        ledger.take(payments_df(spark, part), batch_id)
+    ledger.finish()
+    panes = sorted_rows(ledger.all_panes(), "merchant_id", "window_start", "pane_index", "total")
+    logged = sorted_rows(sinks.log(), "idempotency_key", "pane_index", "total", "operation", "attempt")
+    assert logged == sorted((f"{m}|{w}", i, total, op, n) for m, w, i, total in panes for op in ("UPSERT", "POST") for n in (1, 2))
+    assert sinks.appended().count() == 2 * len(panes)
+    assert {(r.merchant_id, r.window_start): r.total for r in sinks.upserted.read().collect()} == totals_of(ledger)
