@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from latepanes.llm.common import table, utf8
 from latepanes.session import ship_package
 
-#: Elements whose content is never text of the page.
-UNSEEN = "script style head noscript template svg iframe object select textarea button canvas audio video math"
+#: Elements whose content is raw text, up to their end tag, and never text of the page.
+UNSEEN = "script style title textarea iframe"
+#: Others whose content isn't either.  Without an end tag they end with their parent.
+HIDDEN = frozenset("noscript template svg object select button canvas audio video math".split())
 #: Elements that begin and end a block.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -34,7 +36,8 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset(
     "article aside blockquote body details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split()
 )
-#: Elements, and words in class, id and role, that surround an article.
+#: Elements, classes, ids and roles that surround an article.  They also count as
+#: the last word of a longer name, such as site-footer.
 AROUND = frozenset(
     "aside dialog footer form menu nav ad ads advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus masthead modal navbar "
@@ -42,17 +45,22 @@ AROUND = frozenset(
     "respond search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 #: Those that hold one.  A header is around the article unless it is inside.
-ARTICLE = frozenset("article main articlebody entry post story".split())
+ARTICLE = frozenset(
+    "article main articlebody entry post story article-body article-content entry-content main-content post-body "
+    "post-content story-body".split()
+)
 
+#: Quotes count only where a value begins.
+ATTRIBUTES = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<unseen>{'|'.join(UNSEEN.split())})\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=unseen)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
+    rf"|<(?P<unseen>{'|'.join(UNSEEN.split())})\b{ATTRIBUTES}>.*?(?:</(?P=unseen)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<attributes>{ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 PLACE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-NOT_A_WORD = re.compile(r"[^a-z]+")
+LAST_WORD = re.compile(r"[^-_]*\Z")
 
 #: Features of a block: words and link density (links' share of the words) of
 #: the block, the one before and the one after; in an article; around one.
@@ -162,9 +170,10 @@ def place_of(tag: str, attributes: str, parent: tuple[bool, bool]) -> tuple[bool
     in_article, around = parent
     names = {tag}
     for values in PLACE.findall(attributes):
-        names.update(NOT_A_WORD.split("".join(values).lower()))
+        names.update("".join(values).lower().split())
     if tag not in ("body", "article", "main"):
-        around = around or not names.isdisjoint(AROUND) or ("header" in names and not in_article)
+        ends = names | {LAST_WORD.search(name)[0] for name in names}
+        around = around or not ends.isdisjoint(AROUND) or ("header" in ends and not in_article)
     return in_article or not names.isdisjoint(ARTICLE), around
 
 
@@ -176,6 +185,9 @@ def blocks_of(page: str) -> Iterator[Block]:
     link_parts: list[str] = []
     in_link = False
     at = 0
+    #: The hidden element that is open, and the elements open in it.
+    hidden: str | None = None
+    inside: list[str] = []
 
     def finished() -> Iterator[Block]:
         words = html.unescape("".join(parts)).split()
@@ -185,13 +197,31 @@ def blocks_of(page: str) -> Iterator[Block]:
         link_parts.clear()
 
     for markup in MARKUP.finditer(page):
-        if markup.start() > at:
+        if markup.start() > at and not hidden:
             parts.append(page[at : markup.start()])
             if in_link:
                 link_parts.append(parts[-1])
         at = markup.end()
         tag = (markup["tag"] or "").lower()
-        if tag == "a":
+        if hidden:
+            if not markup["end"]:
+                if tag in CONTAINERS:
+                    inside.append(tag)
+                continue
+            if tag in inside:
+                inside.remove(tag)
+                continue
+            if tag == hidden:
+                hidden = None
+                continue
+            if all(tag != name for name, _ in open_containers):
+                continue
+            # The end of a parent.
+            hidden = None
+        if tag in HIDDEN:
+            if not markup["end"] and not markup["attributes"].endswith("/"):
+                hidden, inside = tag, []
+        elif tag == "a":
             in_link = not markup["end"]
         elif tag == "br":
             parts.append(" ")
@@ -208,7 +238,8 @@ def blocks_of(page: str) -> Iterator[Block]:
                     name, place = open_containers.pop()
                     if name == tag:
                         break
-    parts.append(page[at:])
+    if not hidden:
+        parts.append(page[at:])
     yield from finished()
 
 

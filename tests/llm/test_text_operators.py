@@ -355,3 +355,21 @@ def test_page_text(spark):
     texts = {row.page_id: (row.text, row.n_chars) for row in html_text.extract_text(docs).collect()}
     expected = "A & B\nFirst long paragraph of several words.\nShort."
     assert texts == {0: (expected, len(expected)), 1: ("", 0), 2: ("", 0), 3: ("", 0), 4: ("cut off", 7)}
+
+
+@pytest.mark.parametrize(
+    "page,expected",
+    [
+        ("<html><head><title>T</title><meta charset=utf-8><body><p>{0}</p>", "{0}"),  # no end of the head
+        ("<title>T</title><p>{0}<script>x = '<p>'</script></p><p>{1}", "{0}\n{1}"),
+        ("<div><p>{0}</p><div><button>Buy</div><p>{1}</p></div>", "{0}\n{1}"),  # no end of the button
+        ("<p>{0} <button><div>Buy</div> now</button>{1}</p>", "{0} {1}"),
+        ('<div class="post comments-open"><p>{0}</p></div>', "{0}"),
+        ('<div class="entry-content share-ready"><p>{0}</p></div><div class="post-comments"><p>{1}</p></div>', "{0}"),
+        ("<p title=don't>{0}</p><p title='a > b'>{1}</p>", "{0}\n{1}"),
+        ('<ul><li><a href="/">Home</a><li><a href="/n">All news</a></ul><div><p>{0}</p><p>{1}</p></div>', "{0}\n{1}"),
+    ],
+)
+def test_main_text_of_ordinary_pages(page, expected):
+    texts = [prose(7, 60), prose(8, 45)]
+    assert html_text.main_text(page.format(*texts), html_text.grow_tree(html_text.LABELLED_BLOCKS)) == expected.format(*texts)
