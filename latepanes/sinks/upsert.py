@@ -79,13 +79,15 @@ class UpsertSink:
         """Write one batch atomically and idempotently (see module doc)."""
         require_key_fields(df, self.key_fields)
         attempt = self.next_attempt(batch_id)
-        rows = df.withColumn("_batch_id", F.lit(batch_id).cast("long"))
+        # Kept for both writes, so that it is computed once.
+        rows = df.withColumn("_batch_id", F.lit(batch_id).cast("long")).persist()
         rows.withColumns({"attempt": F.lit(attempt), "operation": F.lit(operation)}).write.mode("append").parquet(
             self.attempts_path
         )
         folder = f"batch={batch_id}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.data_path}/{folder}")
         self._mark("commits", COMMITS, (batch_id, attempt, folder))
+        rows.unpersist()
 
     def _newest_snapshot(self) -> tuple[int, str] | None:
         row = self._table("snapshots", SNAPSHOTS).orderBy(F.desc("upto"), F.desc("folder")).first()
