@@ -86,13 +86,17 @@ def late_panes(accepted: DataFrame, bucket_micros: int = 1_000, earlier: DataFra
     return ranked.select(*WINDOW_KEY, "window_end_us", "seq", "arrival_us", "late_rank", pane_index, "total")
 
 
+def tick_end(early_delay_seconds: int) -> F.Column:
+    """The end of the tick in which a record arrived."""
+    e = F.lit(early_delay_seconds * 1_000_000)
+    return F.col("arrival_us") - F.pmod(F.col("arrival_us"), e) + e
+
+
 def early_panes(accepted: DataFrame, early_delay_seconds: int = 10) -> DataFrame:
     """One pane per tick end t < window end with an arrival in [t - E, t):
     merchant_id, window bounds, tick_end_us, total (arrivals before t)."""
-    e = early_delay_seconds * 1_000_000
     before = accepted.where(F.col("arrival_us") < F.col("window_end_us"))
-    tick_end = F.col("arrival_us") - F.pmod(F.col("arrival_us"), F.lit(e)) + F.lit(e)
-    ticks = before.groupBy(*WINDOW_KEY, "window_end_us", tick_end.alias("tick_end_us")).agg(
+    ticks = before.groupBy(*WINDOW_KEY, "window_end_us", tick_end(early_delay_seconds).alias("tick_end_us")).agg(
         _nz(F.sum("amount")).alias("tick_sum")
     )
     order = Window.partitionBy(*WINDOW_KEY).orderBy("tick_end_us").rowsBetween(
@@ -104,6 +108,36 @@ def early_panes(accepted: DataFrame, early_delay_seconds: int = 10) -> DataFrame
     return with_total.where(F.col("tick_end_us") < F.col("window_end_us")).drop("tick_sum")
 
 
+def count_panes(accepted: DataFrame, early_delay_seconds: int | None = 10) -> DataFrame:
+    """One row: windows, early_panes, on_time_panes, late_panes, and the amounts
+    on_time_amount and final_amount.
+
+    Panes are counted without their running totals, so two sums do: one per tick
+    of a window, and one per window.
+    """
+    in_time = F.col("arrival_us") < F.col("window_end_us")
+    tick = tick_end(early_delay_seconds) if early_delay_seconds else F.lit(None).cast("long")
+    early = in_time & F.coalesce(tick < F.col("window_end_us"), F.lit(False))
+    money = F.sum(F.col("amount").cast("decimal(38,0)"))
+    ticks = accepted.groupBy(*WINDOW_KEY, in_time.alias("in_time"), F.when(early, tick).alias("early_tick")).agg(
+        F.count("*").alias("records"), money.alias("amount")
+    )
+    windows = ticks.groupBy(*WINDOW_KEY).agg(
+        F.count("early_tick").alias("early"),
+        F.bool_or("in_time").cast("long").alias("on_time"),
+        F.sum(F.when(~F.col("in_time"), F.col("records"))).alias("late"),
+        F.sum(F.when(F.col("in_time"), F.col("amount"))).alias("known"),
+        F.sum("amount").alias("final"),
+    )
+    sums = {"early_panes": "early", "on_time_panes": "on_time", "late_panes": "late"}
+    amounts = {"on_time_amount": "known", "final_amount": "final"}
+    return windows.agg(
+        F.count("*").alias("windows"),
+        *[_nz(F.sum(column)).alias(name) for name, column in sums.items()],
+        *[_nz(F.sum(column)).cast("decimal(38,0)").alias(name) for name, column in amounts.items()],
+    )
+
+
 def pane_history(accepted: DataFrame, early_delay_seconds: int | None = 10) -> DataFrame:
     """All panes per merchant and window in order, numbered from 0:
     merchant_id, window bounds, pane_index, pane_timing, total.

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latepanes.functions.timestamps import format_bound
 from latepanes.operators.classify import first_classified
 from latepanes.operators.dedup import first_records
+from latepanes.operators.panes import count_panes
 from latepanes.operators.totals import format_totals, window_totals
 from latepanes.operators.typed import typed_records, with_window
 from latepanes.operators.validate import valid_records
@@ -56,12 +58,12 @@ def policy_from_row(row) -> WindowPolicy:
     )
 
 
-def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audited totals under every valid window policy, side by side.
+def accepted_by_policy(spark: SparkSession, data_dir: str) -> list[tuple[Row, DataFrame]]:
+    """Each valid row of the policy table, with the records its policy accepts.
 
     The policy table is a small configuration table (one row per named
     policy); it is read on the driver and each valid policy becomes one
-    totals plan over the payment log.  Invalid policies are logged and
+    plan over the payment log.  Invalid policies are logged and
     skipped without failing the run.
     """
     policies = common.policies(spark, data_dir)
@@ -83,25 +85,45 @@ def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         first_path
     )
     firsts = spark.read.parquet(first_path)
-    parts = []
+    accepted = []
     for row in valid.orderBy("policy_id").collect():
         policy = policy_from_row(row)
         source = parsed
         if policy.deduplicate and policy.dedup_scope == MERCHANT_SCOPE:
             source, policy = firsts, replace(policy, deduplicate=False)
         typed = with_window(source, policy.window_seconds)
-        accepted = first_classified(typed, policy).where("accepted")
-        parts.append(
-            format_totals(window_totals(accepted, policy.window_seconds)).select(
-                F.lit(row["policy_id"]).alias("policy_id"), "*"
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], "policy_id string, " + WINDOW_TOTAL.toDDL())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        accepted.append((row, first_classified(typed, policy).where("accepted")))
+    return accepted
+
+
+def _side_by_side(spark: SparkSession, results: list[tuple[Row, DataFrame]], columns: str) -> DataFrame:
+    """One table of the policies' results, each row with its policy_id."""
+    named = [df.select(F.lit(row["policy_id"]).alias("policy_id"), "*") for row, df in results]
+    return reduce(DataFrame.unionByName, named) if named else spark.createDataFrame([], f"policy_id string, {columns}")
+
+
+def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audited totals under every valid window policy, side by side."""
+    totals = [
+        (row, format_totals(window_totals(accepted, row["window_seconds"])))
+        for row, accepted in accepted_by_policy(spark, data_dir)
+    ]
+    return _side_by_side(spark, totals, WINDOW_TOTAL.toDDL())
+
+
+def policy_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each valid window policy costs and gives: the panes it writes, and how
+    much of the confirmed money is known when windows close."""
+    counts = [
+        (row, count_panes(accepted, row["early_delay_seconds"] if (row["early_delay_seconds"] or 0) > 0 else None))
+        for row, accepted in accepted_by_policy(spark, data_dir)
+    ]
+    return _side_by_side(
+        spark,
+        counts,
+        "windows long, early_panes long, on_time_panes long, late_panes long, "
+        "on_time_amount decimal(38,0), final_amount decimal(38,0)",
+    )
 
 
 # -- lateness per merchant -----------------------------------------------------
@@ -226,10 +248,11 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
-LATENESS_SWEEP_SQL = "WITH " + valid_cte() + f""",
+_SWEEP = "WITH " + valid_cte() + """,
 pol AS (
   SELECT policy_id, CAST(window_seconds AS BIGINT) * 1000000 AS w,
          CAST(allowed_lateness_seconds AS BIGINT) * 1000000 AS lat, deduplicate,
+         CASE WHEN early_delay_seconds > 0 THEN CAST(early_delay_seconds AS BIGINT) * 1000000 END AS e,
          coalesce(dedup_scope, '') = 'window' AS by_window
   FROM policies WHERE window_seconds > 0 AND allowed_lateness_seconds >= 0
 ),
@@ -242,12 +265,25 @@ pf AS (
                  ELSE row_number() OVER (PARTITION BY policy_id, merchant_id, event_id,
                                          CASE WHEN by_window THEN ws END ORDER BY seq) > 1 END AS duplicate
   FROM pw
-)
+),
+acc AS (
+  SELECT * FROM pf WHERE NOT duplicate AND arrival_us <= ws + w + lat AND status IS NOT DISTINCT FROM 'CONFIRMED'
+)"""
+
+LATENESS_SWEEP_SQL = _SWEEP + f"""
 SELECT policy_id, merchant_id, {bound_sql('ws')} AS window_start, {bound_sql('ws + w')} AS window_end,
        CAST(coalesce(sum(amount), 0) AS BIGINT) AS total
-FROM pf
-WHERE NOT duplicate AND arrival_us <= ws + w + lat AND status IS NOT DISTINCT FROM 'CONFIRMED'
-GROUP BY policy_id, merchant_id, ws, w"""
+FROM acc GROUP BY policy_id, merchant_id, ws, w"""
+
+POLICY_TRADEOFFS_SQL = _SWEEP + """,
+t AS (SELECT *, arrival_us < ws + w AS in_time, arrival_us - (((arrival_us % e) + e) % e) + e AS tick FROM acc)
+SELECT pol.policy_id, count(DISTINCT (merchant_id, ws)) FILTER (WHERE merchant_id IS NOT NULL) AS windows,
+  count(DISTINCT (merchant_id, ws, tick)) FILTER (WHERE tick < ws + t.w) AS early_panes,
+  count(DISTINCT (merchant_id, ws)) FILTER (WHERE in_time) AS on_time_panes,
+  count(*) FILTER (WHERE NOT in_time) AS late_panes,
+  CAST(coalesce(sum(amount) FILTER (WHERE in_time), 0) AS DECIMAL(38,0)) AS on_time_amount,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(38,0)) AS final_amount
+FROM pol LEFT JOIN t USING (policy_id) GROUP BY pol.policy_id"""
 
 LATENESS_FOR_TARGET_SQL = "WITH " + classified_cte() + """,
 f AS (SELECT merchant_id, greatest(CAST(ceil((arrival_us - we) / 1000000.0) AS BIGINT), 0) AS need

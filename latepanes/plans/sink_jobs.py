@@ -17,6 +17,7 @@ from latepanes.sinks.deliveries import (
     keyed,
     max_attempt_per_pane,
     newest_per_key,
+    stored_changes,
 )
 from latepanes.sinks.upsert import UpsertSink
 
@@ -52,6 +53,12 @@ def sink_as_of_batch(spark: SparkSession, data_dir: str, batch_id: int | None =
     return newest_per_key(deliveries.where(F.col("batch_id") <= F.lit(batch_id)))
 
 
+def sink_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a stored total.  Panes hold the whole total so far, so a
+    ledger that adds up must add these changes and not the panes."""
+    return stored_changes(_keyed(spark, data_dir))
+
+
 def conflicting_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panes whose retried deliveries disagree on the total."""
     return (
@@ -124,6 +131,18 @@ SINK_UPSERT_SQL = _NEWEST + """
 SELECT idempotency_key, merchant_id, window_start, window_end, total, batch_id, pane_index, pane_timing
 FROM n WHERE rn = 1"""
 
+# Every instant's stored row is looked up among all deliveries up to then.
+SINK_CHANGE_FEED_SQL = _KEYED + """,
+i AS (SELECT DISTINCT idempotency_key, delivered_at AS changed_at FROM d),
+s AS (SELECT i.idempotency_key, changed_at, total,
+        row_number() OVER (PARTITION BY i.idempotency_key, changed_at
+          ORDER BY batch_id DESC, pane_index DESC, delivered_at DESC, total DESC NULLS LAST) AS rn
+      FROM i JOIN d ON d.idempotency_key = i.idempotency_key AND d.delivered_at <= i.changed_at),
+c AS (SELECT *, lag(total) OVER k AS previous_total, row_number() OVER k AS n FROM s WHERE rn = 1
+      WINDOW k AS (PARTITION BY idempotency_key ORDER BY changed_at))
+SELECT idempotency_key, changed_at, previous_total, total, coalesce(total, 0) - coalesce(previous_total, 0) AS change
+FROM c WHERE n = 1 OR total IS DISTINCT FROM previous_total"""
+
 SINK_APPEND_SQL = _KEYED + """
 SELECT idempotency_key, merchant_id, window_start, window_end, total, batch_id, pane_index, pane_timing, delivered_at
 FROM d"""

@@ -46,6 +46,38 @@ def newest_per_key(keyed_deliveries: DataFrame) -> DataFrame:
     )
 
 
+def stored_changes(keyed_deliveries: DataFrame) -> DataFrame:
+    """When the idempotent sink's total of a key changed, and by how much:
+    idempotency_key, changed_at, previous_total, total, change.
+
+    Deliveries of the same instant act together.  The stored row only ever moves
+    to a newer delivery, so it is a running maximum: over a key's hours first, then
+    over the instants of one hour, so a key's deliveries never meet in one task.
+    """
+    newest = F.max(F.struct("batch_id", "pane_index", "delivered_at", "total")).alias("newest")
+    hour = F.date_trunc("hour", F.col("delivered_at")).alias("hour")
+    instants = keyed_deliveries.groupBy("idempotency_key", "delivered_at", hour).agg(newest)
+    earlier = (Window.unboundedPreceding, -1)
+    by_hour = Window.partitionBy("idempotency_key").orderBy("hour").rowsBetween(*earlier)
+    hours = instants.groupBy("idempotency_key", "hour").agg(F.max("newest").alias("newest")).select(
+        "idempotency_key", "hour", F.max("newest").over(by_hour).alias("hours_before")
+    )
+    in_hour = Window.partitionBy("idempotency_key", "hour").orderBy("delivered_at").rowsBetween(*earlier)
+    states = (
+        instants.join(hours, ["idempotency_key", "hour"])
+        .withColumn("before", F.greatest("hours_before", F.max("newest").over(in_hour)))
+        .withColumn("after", F.greatest("before", "newest"))
+    )
+    previous, total, zero = F.col("before.total"), F.col("after.total"), F.lit(0)
+    return states.where(F.col("before").isNull() | ~previous.eqNullSafe(total)).select(
+        "idempotency_key",
+        F.col("delivered_at").alias("changed_at"),
+        previous.alias("previous_total"),
+        total.alias("total"),
+        (F.coalesce(total, zero) - F.coalesce(previous, zero)).alias("change"),
+    )
+
+
 def append_view(keyed_deliveries: DataFrame) -> DataFrame:
     """The append-only sink: every delivery is a row, retries included."""
     return keyed_deliveries.select(*SINK_COLUMNS, "delivered_at")

@@ -21,7 +21,7 @@ CASES = [
     (lateness_reports, "lateness_sweep"), (lateness_reports, "lateness_for_target"),
     (lateness_reports, "too_late_amounts"), (lateness_reports, "late_revisions"),
     (lateness_reports, "clock_skew_events"), (lateness_reports, "merchant_lateness_profile"),
-    (lateness_reports, "revision_impact"),
+    (lateness_reports, "revision_impact"), (lateness_reports, "policy_tradeoffs"),
     (audit_reports, "rejected_events"), (audit_reports, "window_reason_counts"),
     (audit_reports, "merchant_reason_counts"), (audit_reports, "hourly_audit_counts"),
     (audit_reports, "merchant_daily_totals"), (audit_reports, "status_profile"), (skew_reports, "hot_key_profile"),
@@ -29,6 +29,7 @@ CASES = [
     (panes, "panes_on_time"), (panes, "panes_late"), (panes, "panes_early"), (panes, "pane_history"),
     (sink_jobs, "sink_upsert"), (sink_jobs, "sink_append"), (sink_jobs, "sink_attempt_log"),
     (sink_jobs, "conflicting_retries"), (sink_jobs, "retry_summary"), (sink_jobs, "retry_inflation"),
+    (sink_jobs, "sink_change_feed"),
 ]
 TABLES = ["payments", "payment_lines", "result_deliveries", "policies"]
 
