@@ -20,9 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latepanes import schema
 from latepanes.functions.timestamps import format_bound
+from latepanes.operators.classify import accepted_records
+from latepanes.operators.totals import window_totals
 from latepanes.operators.typed import typed_records
 from latepanes.plans.totals_paths import confirmed_windowed
-from latepanes.policy import WindowPolicy
+from latepanes.policy import DEFAULT_POLICY, WindowPolicy
 from latepanes.sinks.timed import TimedTable
 from latepanes.sources.jsonl import MALFORMED, PARSED, numbered_lines, parse_lines
 from latepanes.streaming.ingest import landed_lines_stream
@@ -76,6 +78,14 @@ class PaymentStreamJob:
         stream then knows the payments it held."""
         self.ledger.take(history, -1)
 
+    def correct_totals(self, payments: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+        """Nightly correction: the stream knows a repeated payment only within its
+        window, so one resent into another minute counts twice until the totals of
+        the whole log (``payments``, all that the stream has read) replace its own.
+        Returns the corrections (see the ledger)."""
+        accepted = accepted_records(typed_records(payments, policy.window_seconds), policy)
+        return self.ledger.correct_totals(window_totals(accepted, policy.window_seconds))
+
 
 def run(*queries: StreamingQuery) -> None:
     """Wait for available-now queries to finish, raising the first failure."""

@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import at, payments_df, timed_rows
+from conftest import at, bound, payments_df, timed_rows
 from latepanes import schema
 from latepanes.functions.timestamps import format_bound
 from latepanes.operators import panes as pane_ops
@@ -229,3 +229,37 @@ def test_panes_reach_both_sinks_and_every_attempt_is_logged(spark):
     assert logged == sorted((f"{m}|{w}", i, total, op, n) for m, w, i, total in panes for op in ("UPSERT", "POST") for n in (1, 2))
     assert sinks.appended().count() == 2 * len(panes)
     assert {(r.merchant_id, r.window_start): r.total for r in sinks.upserted.read().collect()} == totals_of(ledger)
+
+
+def test_corrected_totals_stand_until_new_payments_raise_them(spark):
+    # p1 is resent into the next minute, p2 into one that has nothing else.
+    first = timed_rows([
+        (1, "p1", "m", 5, 6, 10, "CONFIRMED"), (2, "p1", "m", 65, 66, 10, "CONFIRMED"), (3, "p3", "m", 70, 71, 5, "CONFIRMED"),
+        (4, "p2", "m", 8, 9, 7, "CONFIRMED"), (5, "p2", "m", 125, 126, 7, "CONFIRMED"),
+    ])
+    more = timed_rows([(6, "p4", "m", 80, 81, 1, "CONFIRMED"), (7, "p5", "m", 130, 131, 2, "CONFIRMED")])
+    job = jobs.PaymentStreamJob(spark, new_root(spark))
+    job.ledger.take(payments_df(spark, first), 0)
+    log = payments_df(spark, first)
+    fixed = sorted_rows(job.correct_totals(log), "stream_total", "corrected_total")
+    assert sorted(fixed, key=str) == [(15, 5), (7, None)]
+    corrected = {("m", bound(0)): 17, ("m", bound(60)): 5}
+    assert totals_of(job.ledger) == corrected
+    assert job.correct_totals(log).isEmpty()
+    job.ledger.take(payments_df(spark, first), 0)  # the batch from before is taken again
+    assert totals_of(job.ledger) == corrected
+    job.ledger.take(payments_df(spark, more), 1)
+    assert totals_of(job.ledger) == {("m", bound(0)): 17, ("m", bound(60)): 6, ("m", bound(120)): 2}
+    assert job.correct_totals(payments_df(spark, [*first, *more])).isEmpty()
+
+
+def test_corrections_outlive_the_gathering_of_batches(spark):
+    table = TimedTable(spark, new_root(spark), "k string, v long", ["k"], most_batches=2)
+    rows = lambda *pairs: spark.createDataFrame([(*pair, 0) for pair in pairs], "k string, v long, part long")
+    table.write(rows(("a", 1), ("b", 1), ("c", 1)), 0, [0])
+    table.correct(rows(("a", 50), ("b", None)).withColumn("removed", F.col("v").isNull()), 0, 1)
+    table.correct(rows(("a", 60)).withColumn("removed", F.lit(False)), 0, 2)
+    for batch in range(1, 5):
+        table.write(rows(("c", batch + 1)), batch, [0])
+        assert sorted_rows(table.read(), "k", "v") == [("a", 60), ("c", batch + 1)]
+    assert sorted_rows(table.read(before=0), "k", "v") == []
