@@ -2,9 +2,10 @@
 
 Test items and documents are reduced to the same words: lower-case ASCII
 letters, digits and everything outside ASCII.  Every run of ten item words is
-a window.  The windows of all items go to every worker as a hash set;
-documents are scanned window by window with a rolling hash, and each hash hit
-is verified word by word, so a hash collision never marks a clean document.
+a window.  The words of all items go to every worker, which makes a hash set
+of their windows; documents are scanned window by window with a rolling hash, and
+each hash hit is verified word by word, so a hash collision never marks a clean
+document.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,16 +45,6 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(TO_WORDS).split()
 
 
-def item_windows(items: list[tuple[str | None, bytes]], size: int) -> dict[tuple[bytes, ...], set[str]]:
-    """The items that hold each window; an item of fewer words is one window."""
-    windows: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
-    for item, text in items:
-        words = words_of(text)
-        for i in range(max(1, len(words) - size + 1) if words else 0):
-            windows[tuple(words[i : i + size])].update([] if item is None else [item])
-    return dict(windows)
-
-
 def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` word hashes."""
     total = words[: len(words) - size + 1].copy()
@@ -66,42 +59,78 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 class WindowIndex:
-    """Finds the windows of test items in lists of words."""
+    """Finds the windows of test items in lists of words.
 
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]]):
-        self.windows = windows
-        self.slots: dict[int, np.ndarray] = {}
-        for window in windows:
-            slots = self.slots.setdefault(len(window), np.zeros(SLOTS, bool))
-            slots[rolling_hashes(word_hashes(list(window)), len(window)) >> np.uint64(42)] = True
+    ``text`` has the words of one item in each line, and ``names`` the items' ids.
+    An item of fewer than ``size`` words is one window.  Windows are kept as sorted
+    hashes with their places in ``text``, twelve bytes each.
+    """
 
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str]]]:
+    def __init__(self, text: bytes, names: list[str | None], size: int):
+        self.text, self.names = text, names
+        self.lines, self.windows = np.zeros(len(names), np.int64), {}
+        found: dict[int, list] = defaultdict(list)
+        at = 0
+        for number in range(len(names)):
+            end = text.index(b"\n", at)
+            words = text[at:end].split()
+            hashes = rolling_hashes(word_hashes(words), min(size, len(words)))
+            starts = at + np.cumsum([0, *(len(word) + 1 for word in words[: len(hashes) - 1])])
+            found[min(size, len(words))].append((hashes, starts.astype(np.uint32)))
+            self.lines[number], at = at, end + 1
+        for length in list(found):
+            hashes, starts = map(np.concatenate, zip(*found.pop(length)))
+            order = np.argsort(hashes)
+            slots = np.zeros(SLOTS, bool)
+            slots[hashes >> np.uint64(42)] = True
+            self.windows[length] = slots, hashes[order], starts[order]
+        self.items_of = lru_cache(4096)(self._items_of)
+
+    def _items_of(self, window: bytes, length: int, value: np.uint64) -> frozenset[str] | None:
+        """The items that hold a window with this hash; None if its words differ
+        from those of every such item."""
+        _, hashes, starts = self.windows[length]
+        first, last = np.searchsorted(hashes, value), np.searchsorted(hashes, value, "right")
+        same = [at for at in starts[first:last].tolist() if self.text[at : at + len(window) + 1].rstrip() == window]
+        numbers = np.unique(np.searchsorted(self.lines, same, "right") - 1)
+        return frozenset(self.names[n] for n in numbers if self.names[n] is not None) if same else None
+
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, int, frozenset[str]]]:
         """(start, words, items) of each occurrence."""
-        hashes = word_hashes(words)
-        for size, slots in self.slots.items():
-            if len(words) >= size:
-                for start in np.flatnonzero(slots[rolling_hashes(hashes, size) >> np.uint64(42)]).tolist():
-                    items = self.windows.get(tuple(words[start : start + size]))
+        own = word_hashes(words)
+        for length, (slots, hashes, _) in self.windows.items():
+            if len(words) >= length:
+                runs = rolling_hashes(own, length)
+                maybe = np.flatnonzero(slots[runs >> np.uint64(42)])
+                near = np.minimum(np.searchsorted(hashes, runs[maybe]), len(hashes) - 1)
+                for start in maybe[hashes[near] == runs[maybe]].tolist():
+                    items = self.items_of(b" ".join(words[start : start + length]), length, runs[start])
                     if items is not None:
-                        yield start, size, items
+                        yield start, length, items
+
+
+@lru_cache(1)
+def window_index(shared: Broadcast, size: int) -> WindowIndex:
+    """Built once in each worker process, which keeps it for its next tasks."""
+    return WindowIndex(*shared.value, size)
 
 
-def judge(index: WindowIndex, texts: Iterator[bytes]) -> Iterator[tuple[int, int, set[str]]]:
+def judge(index: WindowIndex, texts: Iterator[bytes]) -> Iterator[tuple[int, int, frozenset[str]]]:
     """(words, hit words, items) of each text.  Short texts are searched together."""
     words: list[bytes] = []
     sizes: list[int] = []
 
-    def search() -> Iterator[tuple[int, int, set[str]]]:
+    def search() -> Iterator[tuple[int, int, frozenset[str]]]:
         ends = np.cumsum(sizes)
-        found: dict[int, tuple[set[int], set[str]]] = defaultdict(lambda: (set(), set()))
+        found: dict[int, tuple[set[int], set[frozenset[str]]]] = defaultdict(lambda: (set(), set()))
         for start, size, items in index.find(words):
             at = int(np.searchsorted(ends, start, "right"))
             if start + size <= ends[at]:
                 found[at][0].update(range(start, start + size))
-                found[at][1].update(items)
+                found[at][1].add(items)
         for at, size in enumerate(sizes):
             hit, items = found.get(at, ((), set()))
-            yield size, len(hit), items
+            yield size, len(hit), frozenset().union(*items)
 
     for text in texts:
         own = words_of(text)
@@ -125,12 +154,16 @@ def benchmark_hits(text: str, benchmark: DataFrame, size: int = WINDOW_WORDS):
     volume = used.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     if volume > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark holds {volume} bytes of text; run it in parts of at most {MAX_BENCHMARK_BYTES}")
-    windows = item_windows([(row.item, row.text.encode()) for row in used.toLocalIterator()], size)
-    shared = benchmark.sparkSession.sparkContext.broadcast(windows)
+    names, lines = [], []
+    for row in used.toLocalIterator():
+        if words := words_of(row.text.encode()):
+            names.append(row.item)
+            lines.append(b" ".join(words) + b"\n")
+    shared = benchmark.sparkSession.sparkContext.broadcast((b"".join(lines), names))
 
     @F.arrow_udf(RESULT)
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = WindowIndex(shared.value)
+        index = window_index(shared, size)
         for batch in batches:
             rows = []
             for n_words, n_hit, items in judge(index, utf8(batch)):

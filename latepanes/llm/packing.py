@@ -41,12 +41,13 @@ END_OF_DOCUMENT = bytes(4)
 @dataclass(frozen=True)
 class Capacity:
     """What a sequence holds.  Documents and attention cost default to the most
-    that the tokens allow, so that they bind only when set."""
+    that the tokens allow: they then rule out no sequence, but still weigh in the
+    choice of one."""
 
     tokens: int = SEQUENCE_TOKENS
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
     fit: str = "norm"
 
     def limits(self) -> np.ndarray:

@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from latepanes.llm import (
@@ -177,6 +178,38 @@ def test_long_chains_of_links_are_one_component(spark):
     assert len({roots[i] for i in range(301)}) == 1 and roots[1000] == roots[1001] != roots[0]
 
 
+def test_packing_equals_best_fit_one_by_one():
+    draw = random.Random(8)
+    pieces = Counter(draw.randint(1, 100) for _ in range(800))
+    capacity = packing.Capacity(tokens=100)
+    limits = capacity.limits().tolist()
+    left: list[list[int]] = []
+    for length in sorted(pieces.elements(), reverse=True):
+        needs = [length, 1, length**2]
+        after = [[a - b for a, b in zip(own, needs)] for own in left]
+        fitting = [i for i, own in enumerate(after) if min(own) >= 0]
+        if fitting:
+            at = min(fitting, key=lambda i: sum((a / b) ** 2 for a, b in zip(after[i], limits)))
+            left[at] = after[at]
+        else:
+            left.append([a - b for a, b in zip(limits, needs)])
+    held: dict[int, list[int]] = {}
+    places = packing.plan_places(pieces, capacity).tolist()
+    for length, number, first, each, _ in places:
+        end = min((n for l, n, *_ in places if l == length and n > number), default=pieces[length])
+        for i in range(end - number):
+            held.setdefault(first + i // each, []).append(length)
+    assert sorted([100 - sum(own), 100 - len(own), 10_000 - sum(l * l for l in own)] for own in held.values()) == sorted(left)
+
+
+def test_a_window_is_found_by_its_words_and_not_only_by_its_hash(monkeypatch):
+    monkeypatch.setattr(decontamination, "word_hashes", lambda words: np.array([len(word) for word in words], np.uint64))
+    index = decontamination.WindowIndex(b"one two six\none two\nred two six\nlonger\n", ["a", "b", "c", None], 3)
+    find = lambda text: sorted((start, size, sorted(items)) for start, size, items in index.find(text.split()))
+    assert find(b"x one two six") == [(1, 2, ["b"]), (1, 3, ["a"])]
+    assert find(b"ten two six one twos longer") == [(5, 1, [])]
+
+
 def test_decontamination_equals_brute_force(spark, docs, no_docs):
     item = " ".join(WORD.findall(TEXTS[7])[50:75])
     items = [(1, item), (1, item), (10, "WORD"), (2, None), (3, "?!"), (None, TEXTS[5]), (4, prose(99, 30))]
