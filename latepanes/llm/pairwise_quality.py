@@ -9,7 +9,8 @@ of poor documents among the labelled ones.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
@@ -17,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latepanes.llm.common import remainder_of_id, table, utf8
+from latepanes.llm.common import remainder_of_id, stored, table, utf8
 from latepanes.session import ship_package
 
-#: Labelled rows of each class that the model is fitted on, drawn by a hash of
-#: their ids, and preference pairs made from them.
-MAX_LABELLED = 5_000
+#: Preference pairs that a small set of labelled rows gives; a larger one gives at
+#: least one for each row.
 PAIRS = 50_000
+#: Rows of the rarer class that a group of labelled rows has; pairs are made in groups.
+GROUP = 5_000
+#: Scores that are sorted at once to find the threshold.
+SORTED = 10_000
 SEED = 17
 #: The probability that a score at the threshold gets.
 THRESHOLD = 0.3
@@ -83,53 +87,105 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(shifted, -500, 500)))
 
 
-def fit_ranking(values: np.ndarray, better: np.ndarray, share_of_poor: float, pairs: int = PAIRS) -> Ranking:
-    """Fit by Newton's method on random pairs of a better and a poorer row.
+def preference_pairs(values: np.ndarray, better: np.ndarray, times: int) -> np.ndarray:
+    """Feature differences of pairs of a better and a poorer row; each row is in
+    ``times`` pairs at least."""
+    draw, sides = np.random.default_rng(SEED), []
+    rows = max(better.sum(), (~better).sum())
+    for side in (better, ~better):
+        turns = [np.resize(draw.permutation(np.flatnonzero(side)), rows) for _ in range(times)]
+        sides.append(values[np.concatenate(turns)])
+    return sides[0] - sides[1]
 
-    Without rows of both kinds there is nothing to prefer: all weights are
-    zero and every document scores the same.
-    """
-    if better.all() or not better.any():
-        width = len(FEATURES)
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), -3.0 if better.any() else 3.0)
-    centre, scale = values.mean(axis=0), values.std(axis=0) + 1e-9
-    known = np.clip((values - centre) / scale, -5, 5)
-    draw = np.random.default_rng(SEED)
-    winners = known[draw.choice(np.flatnonzero(better), pairs)]
-    differences = winners - known[draw.choice(np.flatnonzero(~better), pairs)]
-    weights, penalty = np.zeros(known.shape[1]), 1e-3 * pairs
+
+def summed(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of what ``measure`` makes of each group's features and labels."""
+
+    def of_group(group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc_id")
+        values = group["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+        sums = measure(values, group["quality"].to_numpy() == 1)
+        return pa.table({"at": np.arange(sums.size), "value": sums.ravel().astype(float)})
+
+    sums = rows.groupBy("group").applyInArrow(of_group, "at long, value double").groupBy("at").agg(F.sum("value").alias("value"))
+    return np.array([row.value for row in sorted(sums.collect())])
+
+
+def fit_weights(rows: DataFrame, centre: np.ndarray, scale: np.ndarray, times: int) -> np.ndarray:
+    """Newton's method on the pairs of all groups."""
+    width = len(FEATURES)
+    weights = np.zeros(width)
     for _ in range(25):
-        losing = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        gradient = differences.T @ losing - penalty * weights
-        curvature = (differences * (losing * (1 - losing))[:, None]).T @ differences + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        weights += step
+
+        def slopes(values: np.ndarray, better: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            if better.all() or not better.any():
+                return np.zeros((width + 1, width + 1))
+            differences = preference_pairs(np.clip((values - centre) / scale, -5, 5), better, times)
+            losing = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
+            sums = np.zeros((width + 1, width + 1))
+            sums[0, 0], sums[0, 1:] = len(differences), differences.T @ losing
+            sums[1:, 1:] = (differences * (losing * (1 - losing))[:, None]).T @ differences
+            return sums
+
+        sums = summed(rows, slopes).reshape(width + 1, width + 1)
+        penalty = 1e-3 * max(1, sums[0, 0])
+        step = np.linalg.solve(sums[1:, 1:] + penalty * np.eye(width), sums[0, 1:] - penalty * weights)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    scores = known @ weights
-    # A quantile over both classes, each weighted to its share among all labels.
-    order = np.argsort(scores)
-    mass = np.where(better, (1 - share_of_poor) / better.sum(), share_of_poor / (~better).sum())[order].cumsum()
-    at = min(int(np.searchsorted(mass, share_of_poor + 1e-9)), len(order) - 1)
-    return Ranking(centre, scale, weights, float((scores[order[max(0, at - 1)]] + scores[order[at]]) / 2))
-
-
-def learn_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Ranking:
-    """Fit on labelled documents outside the held-out fifth.
+    return weights
+
+
+def smallest(scores: DataFrame, places: tuple[int, int]) -> list[float]:
+    """The scores at two neighbouring ``places`` (from 0) of their order, found by
+    counting ever narrower ranges."""
+    found = []
+    for place in places:
+        rest = scores
+        while True:
+            lo, hi, count = rest.agg(F.min("score"), F.max("score"), F.count("*")).first()
+            if count <= SORTED or lo == hi:
+                found.append(lo if lo == hi else sorted(row.score for row in rest.collect())[place])
+                break
+            span = F.floor((F.col("score") - lo) / (hi - lo) * 1000)
+            for row in sorted(rest.groupBy(span.alias("span")).count().collect()):
+                if place < row["count"]:
+                    break
+                place -= row["count"]
+            rest = rest.where(span == row.span)
+    return found
+
+
+def learn_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Fit on all labelled documents outside the held-out fifth.
 
     ``labels`` has doc_id and quality, 1 for good and 0 for poor; other and
-    null values are left out.  At most ``max_labelled`` of each class are used.
+    null values are left out.  Without rows of both kinds there is nothing to
+    prefer: all weights are zero and every document scores the same.
     """
     ship_package(docs.sparkSession)
     usable = labels.where(F.col("quality").isin(0, 1) & (remainder_of_id("doc_id", HELD_OUT_OF) != 0))
     usable = usable.select("doc_id", "quality").distinct()
-    counts = {row.quality: row["count"] for row in usable.groupBy("quality").count().collect()}
-    drawn = [usable.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(max_labelled) for q in (0, 1)]
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    rows = sample.select(text_features("text").alias("values"), "quality").toArrow()
-    values = np.array(rows["values"].to_pylist(), float).reshape(-1, len(FEATURES))
-    share_of_poor = counts.get(0, 0) / max(1, sum(counts.values()))
-    return fit_ranking(values, np.array(rows["quality"].to_pylist(), int) == 1, share_of_poor)
+    # Features are taken where texts are read, so that no text is shuffled.
+    rows = stored(docs.select("doc_id", text_features("text").alias("values")).join(usable, "doc_id"))
+    counts = {row.quality: row["count"] for row in rows.groupBy("quality").count().collect()}
+    poor, good, width = counts.get(0, 0), counts.get(1, 0), len(FEATURES)
+    if not poor or not good:
+        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), -3.0 if good else 3.0)
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, min(poor, good) // GROUP)))
+    rows = stored(rows.withColumn("group", group).repartition("group"))
+    moments = [F.struct(F.avg(F.col("values")[i]).alias("mean"), F.stddev_pop(F.col("values")[i]).alias("sd")) for i in range(width)]
+    centre, scale = np.array(rows.agg(F.array(*moments)).first()[0], float).T
+    scale = scale + 1e-9
+    weights = fit_weights(rows, centre, scale, max(1, round(PAIRS / max(poor, good))))
+    fitted = Ranking(centre, scale, weights, 0.0)
+
+    @F.arrow_udf("double")
+    def raw(values: pa.Array) -> pa.Array:
+        return pa.array(fitted.raw(values.flatten().to_numpy().reshape(-1, width)))
+
+    # As many labelled rows lie below the threshold as are poor.
+    return replace(fitted, threshold=float(np.mean(smallest(stored(rows.select(raw("values").alias("score"))), (poor - 1, poor)))))
 
 
 def text_features(text: str):

@@ -263,6 +263,17 @@ def test_ranking_finds_poor_held_out_documents(spark, data_root):
     assert sum(row.predicted == row.quality for row in rows) >= 0.95 * len(rows) > 0
 
 
+def test_every_labelled_document_takes_part_in_the_ranking(spark, monkeypatch):
+    better = np.arange(12_000) % 3 > 0
+    # Ids as features show which rows were paired.
+    ids = np.stack([np.where(better, np.arange(12_000), 0), np.where(better, 0, np.arange(12_000))], axis=1)
+    won, lost = np.abs(pairwise_quality.preference_pairs(ids, better, 1)).T
+    assert {*won, *lost} == {*range(12_000)}
+    monkeypatch.setattr(pairwise_quality, "SORTED", 10)
+    scores = spark.range(5_000).selectExpr("pow(id, 3) AS score")
+    assert pairwise_quality.smallest(scores, (1_233, 1_234)) == [1_233**3, 1_234**3]
+
+
 def test_ranking_without_labels_keeps_every_document(docs):
     labels = docs.select("doc_id").withColumnRenamed("doc_id", "doc_id").selectExpr("doc_id", "CAST(NULL AS INT) AS quality")
     ranking = pairwise_quality.learn_ranking(docs, labels)
