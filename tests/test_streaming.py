@@ -15,7 +15,7 @@ from latepanes.plans.flagship import totals_for_policy
 from latepanes.plans.totals_paths import plain_totals
 from latepanes.session import scratch_root
 from latepanes.sinks.panes import PaneSinks
-from latepanes.sinks.timed import TimedTable
+from latepanes.sinks.timed import TimedLog, TimedTable
 from latepanes.streaming import jobs
 from latepanes.streaming.ledger import PaymentLedger
 
@@ -181,6 +181,32 @@ def test_plain_totals_over_several_runs_equal_batch_and_hold_no_state(spark):
     assert sorted_rows(jobs.StreamTotals(spark, f"{root}/totals").read(), *columns) == sorted_rows(plain_totals(payments_df(spark, rows)), *columns)
 
 
+def test_plain_totals_take_files_that_landed_together_in_one_batch(spark):
+    rows, root = made_up(), new_root(spark)
+    for start in range(0, len(rows), 20):
+        land(spark, rows[start : start + 20], f"{root}/landing")
+    query = jobs.start_plain_totals(spark, f"{root}/landing", root, files_per_batch=10)
+    jobs.run(query)
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+
+
+def test_a_batch_shuffles_its_records_once(spark, monkeypatch):
+    plans, write = [], TimedLog.write
+
+    def noted(log, rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(log, rows, *args)
+        files = [name for name in log.read().inputFiles() if "/records/" in name]
+        assert len(files) <= 2
+
+    monkeypatch.setattr(TimedLog, "write", noted)
+    ledger = PaymentLedger(spark, new_root(spark))
+    for batch_id, part in enumerate([made_up()[:25], made_up()[25:]]):
+        ledger.take(payments_df(spark, part), batch_id)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+    assert totals_of(ledger) == batch_totals(spark, made_up())
+
+
 def test_payments_behind_the_watermark_are_accounted_for(spark):
     root = new_root(spark)
     batches = [[(0, "a", 1), (1, "b", 2000)], [(2, "c", 2001)], [(3, "d", 5), (4, "e", 2002), (5, "f", 8)], [(6, "g", 9), (7, "h", 2100)]]
