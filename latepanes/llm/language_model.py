@@ -302,7 +302,8 @@ def measures(texts: pa.Array | pa.ChunkedArray, model: Model, level: Levels) ->
 def measured_where_read(docs: DataFrame, model: Model, segments: DataFrame) -> DataFrame:
     """``docs`` with the measures of each text as ``of``; every worker gets the filter."""
     bits = np.zeros((model.segments, SEGMENT_BYTES), np.uint8)
-    for row in segments.collect():
+    # A few segments at a time, so that the submitting process holds the filter once.
+    for row in stored(segments).toLocalIterator():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast((model, bits.ravel()))
 
