@@ -78,12 +78,11 @@ def accepted_by_policy(spark: SparkSession, data_dir: str) -> list[tuple[Row, Da
         "seq", "merchant_id", "event_id", "event_us", "arrival_us", "amount", "status"
     )
     staged = new_scratch_dir(spark, "sweep-input")
-    narrow.write.mode("overwrite").parquet(staged)
+    narrow.write.mode("overwrite").option("compression", "zstd").parquet(staged)
     parsed = spark.read.parquet(staged)
     first_path = new_scratch_dir(spark, "sweep-firsts")
-    first_records(parsed, ["merchant_id", "event_id"], ["seq"], ["event_us", "arrival_us", "amount", "status"]).write.parquet(
-        first_path
-    )
+    found = first_records(parsed, ["merchant_id", "event_id"], ["seq"], ["event_us", "arrival_us", "amount", "status"])
+    found.write.option("compression", "zstd").parquet(first_path)
     firsts = spark.read.parquet(first_path)
     accepted = []
     for row in valid.orderBy("policy_id").collect():
