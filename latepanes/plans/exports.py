@@ -125,7 +125,7 @@ def build_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     malformed_lines(common.payment_lines(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/malformed_lines")
     manifest = None
     for name, job in jobs.items():
-        job(spark, data_dir).write.mode("overwrite").parquet(f"{out}/{name}")
+        job(spark, data_dir).write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/{name}")
         row = table_summary(spark.read.parquet(f"{out}/{name}"), name)
         manifest = row if manifest is None else manifest.union(row)
     return manifest
