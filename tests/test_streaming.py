@@ -13,7 +13,7 @@ from latepanes.operators.classify import first_classified
 from latepanes.operators.typed import typed_records
 from latepanes.plans.flagship import totals_for_policy
 from latepanes.plans.totals_paths import plain_totals
-from latepanes.session import scratch_root
+from latepanes.session import scratch_root, subfolders
 from latepanes.sinks.panes import PaneSinks
 from latepanes.sinks.timed import TimedLog, TimedTable
 from latepanes.streaming import jobs
@@ -207,6 +207,15 @@ def test_a_batch_shuffles_its_records_once(spark, monkeypatch):
     assert totals_of(ledger) == batch_totals(spark, made_up())
 
 
+def test_a_batch_is_stored_once_and_its_payments_come_back_as_read(spark):
+    ledger = PaymentLedger(spark, new_root(spark))
+    times = [("2026-07-24 13:00Z", "2026-07-24T13:00:00.50Z"), ("2026-07-24T13:00:07Z", "2026-07-24 13:00:07.000001Z"), ("0000-02-29T23:59Z",) * 2]
+    rows = [(n, f"p{n}", "m", event, arrival, None, None) for n, (event, arrival) in enumerate(times)]
+    ledger.take(payments_df(spark, rows), 0)
+    assert not subfolders(spark, ledger.path("staging")) and "event_time" not in ledger.records.read().columns
+    assert [tuple(r)[:7] for r in ledger.passed().orderBy("seq").collect()] == rows
+
+
 def test_payments_behind_the_watermark_are_accounted_for(spark):
     root = new_root(spark)
     batches = [[(0, "a", 1), (1, "b", 2000)], [(2, "c", 2001)], [(3, "d", 5), (4, "e", 2002), (5, "f", 8)], [(6, "g", 9), (7, "h", 2100)]]
