@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from latepanes.functions.keys import idempotency_key
 from latepanes.functions.timestamps import format_bound
 from latepanes.sinks.deliveries import UPSERT
-from latepanes.sinks.timed import TimedTable
+from latepanes.sinks.timed import FEW_PARTS, TimedTable
 
 POST = "POST"
 ROW = "idempotency_key string, merchant_id string, window_start string, window_end string, pane_index int, pane_timing string, total long"
@@ -37,13 +37,16 @@ class PaneSinks:
         rows = panes.select(*columns, "part")
         parts = [row.part for row in rows.select("part").distinct().collect()]
         names = [c for c in rows.columns if c not in ("idempotency_key", "part")]
-        last = rows.groupBy("idempotency_key", "part").agg(F.max_by(F.struct(*names), "pane_index").alias("last"))
+        # Kept for all attempts, so that it is computed once.
+        last = rows.groupBy("idempotency_key", "part").agg(F.max_by(F.struct(*names), "pane_index").alias("last")).persist()
         operations = F.explode(F.array(F.lit(UPSERT), F.lit(POST))).alias("operation")
+        write = lambda rows, name: rows.drop("part").write.mode("overwrite").option("compression", "zstd").parquet(f"{self.path}/{name}")
         for attempt in range(1, self.attempts + 1):
             folder = f"batch={batch_id}/attempt={attempt}"
-            rows.select("*", operations).drop("part").write.mode("overwrite").parquet(f"{self.path}/log/{folder}")
-            self.upserted.write(last.select("idempotency_key", "last.*", "part"), batch_id, parts)
-            rows.drop("part").write.mode("overwrite").parquet(f"{self.path}/appended/{folder}")
+            write(rows.select("*", operations), f"log/{folder}")
+            self.upserted.write(last.select("idempotency_key", "last.*", "part"), batch_id, parts, gather=len(parts) > FEW_PARTS)
+            write(rows, f"appended/{folder}")
+        last.unpersist()
 
     def log(self) -> DataFrame:
         """One row for each pane, sink and attempt."""

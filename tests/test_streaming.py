@@ -14,6 +14,7 @@ from latepanes.operators.typed import typed_records
 from latepanes.plans.flagship import totals_for_policy
 from latepanes.plans.totals_paths import plain_totals
 from latepanes.session import scratch_root, subfolders
+from latepanes.sinks import timed
 from latepanes.sinks.panes import PaneSinks
 from latepanes.sinks.timed import TimedLog, TimedTable
 from latepanes.streaming import jobs
@@ -216,6 +217,22 @@ def test_a_batch_is_stored_once_and_its_payments_come_back_as_read(spark):
     assert [tuple(r)[:7] for r in ledger.passed().orderBy("seq").collect()] == rows
 
 
+def test_panes_are_written_by_the_tasks_that_hold_them(spark, monkeypatch):
+    gathered, write_parts = [], timed.write_parts
+
+    def noted(rows, path, by=("part", "batch"), gather=True):
+        gathered.append(gather)
+        write_parts(rows, path, by, gather)
+
+    monkeypatch.setattr(timed, "write_parts", noted)
+    sinks = PaneSinks(spark, new_root(spark))
+    ledger = PaymentLedger(spark, new_root(spark), keep_early=True, deliver=sinks.deliver)
+    ledger.take(payments_df(spark, made_up()), 0)
+    ledger.finish()
+    assert gathered and not any(gathered)
+    assert {(r.merchant_id, r.window_start): r.total for r in sinks.upserted.read().collect()} == totals_of(ledger)
+
+
 def test_payments_behind_the_watermark_are_accounted_for(spark):
     root = new_root(spark)
     batches = [[(0, "a", 1), (1, "b", 2000)], [(2, "c", 2001)], [(3, "d", 5), (4, "e", 2002), (5, "f", 8)], [(6, "g", 9), (7, "h", 2100)]]
