@@ -1,5 +1,6 @@
 """The streaming job against the batch jobs: restarts, late copies, level cost."""
 
+import re
 import uuid
 
 import pytest
@@ -233,6 +234,47 @@ def test_panes_are_written_by_the_tasks_that_hold_them(spark, monkeypatch):
     assert {(r.merchant_id, r.window_start): r.total for r in sinks.upserted.read().collect()} == totals_of(ledger)
 
 
+def shuffles(df):
+    """The shuffles of a plan that joins without broadcasting, each counted once."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    previous = df.sparkSession.conf.get(threshold)
+    df.sparkSession.conf.set(threshold, "-1")
+    try:
+        plan = df.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        df.sparkSession.conf.set(threshold, previous)
+    return plan.count("Exchange hashpartitioning")
+
+
+def test_stored_rows_are_shuffled_once_to_be_joined_by_key(spark):
+    table = TimedTable(spark, new_root(spark), "k string, v long", ["k"])
+    for batch_id in range(2):
+        table.write(spark.createDataFrame([("a", batch_id, 0), ("b", 5, 1)], "k string, v long, part long"), batch_id, [0, 1])
+    other = table.read().groupBy("k").agg(F.max("v").alias("most"))
+    joined = table.read().join(other, "k")
+    assert shuffles(joined) == 2
+    assert sorted_rows(joined, "k", "v", "most") == [("a", 1, 1), ("b", 5, 5)]
+
+
+def test_on_time_panes_are_joined_by_window_without_another_shuffle(spark):
+    accepted = first_classified(typed_records(payments_df(spark, made_up()), 60), POLICY).where("accepted")
+    panes = pane_ops.on_time_panes(accepted)
+    other = panes.select("merchant_id", "window_start_us", F.col("total").alias("other"))
+    assert shuffles(panes.join(other, ["merchant_id", "window_start_us"])) == 2 * shuffles(panes)
+
+
+def test_a_window_s_records_are_stored_together(spark, monkeypatch):
+    plans, write = [], TimedLog.write
+
+    def noted(log, rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(log, rows, *args)
+
+    monkeypatch.setattr(TimedLog, "write", noted)
+    PaymentLedger(spark, new_root(spark)).take(payments_df(spark, made_up()), 0)
+    assert [re.findall(r"Exchange hashpartitioning\(merchant_id#\d+, window_start_us#\d+L, \d+\)", plan) != [] for plan in plans] == [True]
+
+
 def test_payments_behind_the_watermark_are_accounted_for(spark):
     root = new_root(spark)
     batches = [[(0, "a", 1), (1, "b", 2000)], [(2, "c", 2001)], [(3, "d", 5), (4, "e", 2002), (5, "f", 8)], [(6, "g", 9), (7, "h", 2100)]]
